@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the tables as views named after them and computes the
+result independently of the Spark plans, so tests can compare the two.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}

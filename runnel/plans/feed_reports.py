@@ -375,3 +375,648 @@ def distinct_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: fl
     runs = kept_device_runs(spark, tables_dir, delay_seconds).filter(F.col("final"))
     return P.all_runs(runs, DEVICE, value="value").select("device_id", "start_pos", "end_pos", "value")
 
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# the functions above return; tests compare each function with it.
+
+RUN_START_POSITIONS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+
+SELECT seq, device_id, pos, prev_pos, run_start FROM rr
+"""
+
+REPEAT_PREDICATE_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+
+SELECT seq, device_id, pos, prev_pos FROM rr
+WHERE pos > 1 AND prev_pos >= prev_run_start
+"""
+
+DISTINCT_RUNS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, seq, unnest(generate_series(run_start, pos)) AS i FROM rr)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos, a.seq AS start_seq, m.seq AS end_seq,
+       m.pos - m.i + 1 AS length
+FROM m JOIN rr a ON a.device_id = m.device_id AND a.pos = m.i
+"""
+
+FOLLOWED_RUNS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, seq, next_seq, unnest(generate_series(run_start, pos - 1)) AS i
+      FROM rr WHERE pos < n AND run_start <= pos - 1)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos, a.seq AS start_seq, m.seq AS end_seq,
+       m.next_seq, m.pos - m.i + 1 AS length
+FROM m JOIN rr a ON a.device_id = m.device_id AND a.pos = m.i
+"""
+
+SKIP_TO_START_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, unnest(generate_series(run_start, least(pos, last_run_start))) AS i FROM rr)
+SELECT device_id, i AS start_pos, pos AS end_pos, pos - i + 1 AS length FROM m
+"""
+
+SKIP_TO_MIDDLE_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+
+SELECT device_id, pos AS start_pos, pos + 1 AS end_pos, seq AS start_seq, next_seq AS end_seq
+FROM rr WHERE pos + 1 < n AND value <> next_value
+"""
+
+BOUNDED_DISTINCT_RUNS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, unnest(generate_series(greatest(run_start, pos - 4), pos)) AS i FROM rr)
+SELECT device_id, i AS start_pos, pos AS end_pos, pos - i + 1 AS length FROM m
+"""
+
+LONGEST_RUNS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+l AS (SELECT device_id, run_start, pos FROM rr WHERE next_run_start IS NULL OR next_run_start > run_start)
+SELECT l.device_id, l.run_start AS start_pos, l.pos AS end_pos, l.pos - l.run_start + 1 AS length,
+       string_agg(a.value, ':' ORDER BY a.pos) AS value
+FROM l JOIN rr a ON a.device_id = l.device_id AND a.pos BETWEEN l.run_start AND l.pos
+GROUP BY l.device_id, l.run_start, l.pos
+"""
+
+GROUP_UNTIL_DUPLICATE_DROP_THROUGH_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+l AS (SELECT device_id, run_start, pos, next_run_start IS NOT NULL AS closed
+      FROM rr WHERE next_run_start IS NULL OR next_run_start > run_start),
+g AS (
+    SELECT l.device_id, l.pos AS end_pos, l.closed, string_agg(a.value, ':' ORDER BY a.pos) AS value
+    FROM l JOIN rr a ON a.device_id = l.device_id AND a.pos BETWEEN l.run_start AND l.pos
+    GROUP BY l.device_id, l.run_start, l.pos, l.closed
+)
+SELECT device_id, row_number() OVER (PARTITION BY device_id ORDER BY end_pos) AS group_no,
+       end_pos, closed, value
+FROM g
+"""
+
+RUN_MATCH_COUNTS_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+
+SELECT device_id,
+    max(n) AS n_events,
+    sum(pos - run_start + 1) AS n_distinct_runs,
+    sum(CASE WHEN pos < n THEN pos - run_start ELSE 0 END) AS n_followed_runs,
+    sum(least(pos, last_run_start) - run_start + 1) AS n_skip_to_start,
+    sum(CASE WHEN pos + 1 < n AND value <> next_value THEN 1 ELSE 0 END) AS n_skip_to_middle,
+    max(pos - run_start + 1) AS max_run
+FROM rr GROUP BY device_id
+"""
+
+MATCH_SELECT_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos - 1)) AS i
+      FROM rr WHERE pos < n AND run_start <= pos - 1)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
+       'Evaluated these states ' || string_agg(a.value, ':' ORDER BY a.pos) AS value
+FROM m JOIN rr a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
+GROUP BY m.device_id, m.i, m.pos
+"""
+
+MATCH_FLAT_SELECT_SQL = """
+WITH 
+e AS (
+    SELECT DISTINCT seq, device_id, ts, value
+    FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos
+    FROM e
+),
+q AS (
+    SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos
+    FROM p
+),
+r AS (
+    SELECT *,
+        1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+        count(*) OVER (PARTITION BY device_id) AS n,
+        lead(seq) OVER (PARTITION BY device_id ORDER BY pos) AS next_seq,
+        lead(value) OVER (PARTITION BY device_id ORDER BY pos) AS next_value
+    FROM q
+),
+rr AS (
+    SELECT *,
+        max(run_start) OVER (PARTITION BY device_id) AS last_run_start,
+        lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start,
+        lag(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS prev_run_start
+    FROM r
+)
+,
+m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos - 1)) AS i
+      FROM rr WHERE pos < n AND run_start <= pos - 1)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos, 'Evaluated these states ' || a.value AS value
+FROM m JOIN rr a ON a.device_id = m.device_id AND a.pos = m.i
+"""
+
+LENGTH_TIEBREAK_SQL = """
+WITH e AS (
+    SELECT DISTINCT seq, device_id, ts, value FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+)
+SELECT seq, device_id, ts, value,
+       row_number() OVER (PARTITION BY device_id ORDER BY ts, length(value) DESC, seq) AS rank
+FROM e
+"""
+
+ORDERED_CONCAT_SQL = """
+WITH e AS (
+    SELECT DISTINCT seq, device_id, ts, value FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+)
+SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_items,
+       string_agg(value, '' ORDER BY ts, seq) AS value
+FROM e GROUP BY device_id, CAST(timezone('UTC', ts) AS DATE)
+"""
+
+DEVICE_WINDOW_CONCAT_SQL = """
+WITH e AS (
+    SELECT DISTINCT seq, device_id, ts, value FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+)
+SELECT device_id, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, to_timestamp(floor(epoch_us(ts) / 10000000) * 10) + INTERVAL 10 SECOND AS window_end,
+       count(*) AS n_items, string_agg(value, '' ORDER BY ts, seq) AS value
+FROM e GROUP BY device_id, to_timestamp(floor(epoch_us(ts) / 10000000) * 10)
+"""
+
+CONCAT_ROLLUP_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, value FROM status_events WHERE value IS NOT NULL)
+SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS window_start, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n_items, string_agg(value, '' ORDER BY ts, seq) AS value
+FROM e GROUP BY to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600)
+"""
+
+INGESTION_TIME_WINDOW_CONCAT_SQL = """
+WITH e AS (SELECT DISTINCT seq, arrived_at, value FROM status_events WHERE value IS NOT NULL)
+SELECT to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10) AS window_start,
+       to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10) + INTERVAL 10 SECOND AS window_end,
+       count(*) AS n_items, string_agg(value, '' ORDER BY arrived_at, seq) AS value
+FROM e GROUP BY to_timestamp(floor(epoch_us(arrived_at) / 10000000) * 10)
+"""
+
+STATUS_FEED_INGEST_SQL = """
+WITH e AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 600000000 AS final_wm FROM e)
+
+SELECT e.seq, e.device_id, e.ts, e.value, e.batch_no,
+       coalesce(epoch_us(e.ts) < bw.wm_before, false) AS late
+FROM e JOIN bw USING (batch_no)
+"""
+
+WATERMARK_CLOSE_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, value, batch_no FROM status_events),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 0 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 0 AS final_wm FROM e)
+,
+k AS (
+    SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS window_start FROM e JOIN bw USING (batch_no)
+    WHERE NOT coalesce(epoch_us(to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600)) + 3600000000 <= bw.wm_before, false)
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_events
+FROM k, fw
+WHERE epoch_us(window_start) + 3600000000 <= fw.final_wm
+GROUP BY window_start
+"""
+
+WATERMARK_DROPPED_ROWS_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, value, batch_no FROM status_events WHERE value IS NOT NULL),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 0 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 0 AS final_wm FROM e)
+
+SELECT to_timestamp(floor(epoch_us(ts) / 10000000) * 10) AS window_start, count(*) AS n_dropped,
+       min(batch_no) AS first_batch, max(batch_no) AS last_batch
+FROM e JOIN bw USING (batch_no)
+WHERE epoch_us(to_timestamp(floor(epoch_us(ts) / 10000000) * 10)) + 10000000 <= bw.wm_before
+GROUP BY to_timestamp(floor(epoch_us(ts) / 10000000) * 10)
+"""
+
+WINDOW_CONCAT_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, value, batch_no FROM status_events WHERE value IS NOT NULL),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 0 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 0 AS final_wm FROM e)
+,
+fb AS (SELECT min(batch_no) AS b FROM e),
+fts AS (SELECT min(ts) AS t FROM e WHERE batch_no = (SELECT b FROM fb)),
+items AS (
+    SELECT ts, batch_no, 1 AS kind, NULL::INTEGER AS pos, seq, value FROM e
+    UNION ALL
+    SELECT (SELECT t FROM fts), (SELECT b FROM fb), 0, pos, NULL::BIGINT, value
+    FROM seed_messages WHERE job_name = 'window_concat'
+),
+k AS (
+    SELECT i.*, to_timestamp(floor(epoch_us(i.ts) / 10000000) * 10) AS window_start FROM items i JOIN bw USING (batch_no)
+    WHERE NOT coalesce(epoch_us(to_timestamp(floor(epoch_us(i.ts) / 10000000) * 10)) + 10000000 <= bw.wm_before, false)
+)
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS n_items,
+       string_agg(value, '' ORDER BY ts, kind, pos, seq) AS value
+FROM k, fw
+WHERE epoch_us(window_start) + 10000000 <= fw.final_wm
+GROUP BY window_start
+"""
+
+FOLLOWED_RUNS_STREAM_SQL = """
+WITH s AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events
+           WHERE device_id IS NOT NULL AND value IS NOT NULL),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM s GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 600000000 AS final_wm FROM s)
+,
+e AS (SELECT s.* FROM s JOIN bw USING (batch_no) WHERE NOT coalesce(epoch_us(s.ts) < bw.wm_before, false)),
+p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos FROM e),
+q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos FROM p),
+r AS (SELECT *, 1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
+             lead(ts) OVER (PARTITION BY device_id ORDER BY pos) AS next_ts
+      FROM q),
+m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos - 1)) AS i FROM r, fw
+      WHERE next_ts IS NOT NULL AND epoch_us(next_ts) <= fw.final_wm AND run_start <= pos - 1)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
+       'Evaluated these states ' || string_agg(a.value, ':' ORDER BY a.pos) AS value
+FROM m JOIN r a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
+GROUP BY m.device_id, m.i, m.pos
+"""
+
+DISTINCT_RUNS_STREAM_SQL = """
+WITH s AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events
+           WHERE device_id IS NOT NULL AND value IS NOT NULL),
+
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM s GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
+    FROM bt
+),
+fw AS (SELECT max(epoch_us(ts)) - 600000000 AS final_wm FROM s)
+,
+e AS (SELECT s.* FROM s JOIN bw USING (batch_no) WHERE NOT coalesce(epoch_us(s.ts) < bw.wm_before, false)),
+p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos FROM e),
+q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos FROM p),
+r AS (SELECT *, 1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start
+      FROM q),
+m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos)) AS i FROM r, fw
+      WHERE epoch_us(ts) <= fw.final_wm)
+SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
+       'Evaluated these states ' || string_agg(a.value, ':' ORDER BY a.pos) AS value
+FROM m JOIN r a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
+GROUP BY m.device_id, m.i, m.pos
+"""

@@ -64,3 +64,16 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
 def committed_offsets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-offsets table after merging every commit."""
     return merge_commits(None, read_table(spark, tables_dir, "consumer_commits"))
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# the functions above return; tests compare each function with it.
+
+COMMITTED_OFFSETS_UPSERT_SQL = """
+SELECT group_id, topic, partition, committed_offset, commit_ts, commit_id, metadata
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                 ORDER BY commit_ts DESC, commit_id DESC) AS rn
+    FROM consumer_commits
+) WHERE rn = 1
+"""

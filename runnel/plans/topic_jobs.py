@@ -200,3 +200,14 @@ def window_concat_wallclock(spark: SparkSession, tables_dir: str, topic: str = M
     return window_concat(items, "read_at", seconds, ["_kind", "arrival"]).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# the functions above return; tests compare each function with it.
+
+GLOBAL_POSITIONS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log WHERE topic = 'svc.status')
+SELECT topic, partition, "offset", timestamp,
+       row_number() OVER (ORDER BY timestamp, partition, "offset") AS pos
+FROM o
+"""

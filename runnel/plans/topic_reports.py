@@ -296,3 +296,212 @@ def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         topic_records(spark, tables_dir, None, []),
         read_table(spark, tables_dir, "partition_snapshots"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views named after them) stating what
+# the functions above return; tests compare each function with it.
+
+ARCHIVE_DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", timestamp, timestampType, headers FROM topic_log
+"""
+
+LITERAL_SOURCE_SQL = """
+SELECT job_name, pos, value FROM seed_messages
+"""
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+WITH 
+rec AS (SELECT DISTINCT * FROM topic_log)
+
+SELECT t.topic, t.partition, t.n_rows, r.n_records, t.n_rows - r.n_records AS n_copies,
+       r.min_offset, r.max_offset, r.max_offset - r.min_offset + 1 - r.n_records AS n_missing,
+       r.n_delete_markers, r.min_timestamp, r.max_timestamp
+FROM (SELECT topic, partition, count(*) AS n_rows FROM topic_log GROUP BY topic, partition) t
+JOIN (SELECT topic, partition, count(*) AS n_records, min("offset") AS min_offset, max("offset") AS max_offset,
+             count(*) FILTER (WHERE value IS NULL) AS n_delete_markers,
+             min(timestamp) AS min_timestamp, max(timestamp) AS max_timestamp
+      FROM rec GROUP BY topic, partition) r
+USING (topic, partition)
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_log),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS a FROM o)
+SELECT topic, partition, a + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - a - 1 AS n_missing
+FROM l WHERE a IS NOT NULL AND "offset" > a + 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log),
+l AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead FROM o)
+SELECT topic, partition, "offset", timestamp,
+       CAST(floor((epoch_us(ahead) - epoch_us(timestamp)) / 1000) AS BIGINT) AS lateness_ms
+FROM l WHERE epoch_us(ahead) - epoch_us(timestamp) > 60000000
+"""
+
+KEY_DISTRIBUTION_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset", key FROM topic_log),
+k AS (SELECT topic, key, count(*) AS n_records, count(DISTINCT partition) AS n_partitions
+      FROM o GROUP BY topic, key)
+SELECT topic, key, n_records, n_records / sum(n_records) OVER (PARTITION BY topic) AS share, n_partitions
+FROM k
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset", key, value, timestamp FROM topic_log)
+SELECT topic, partition, key, timestamp, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS n_copies
+FROM o GROUP BY topic, partition, key, value, timestamp HAVING count(*) >= 2
+"""
+
+TUMBLING_WINDOW_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log WHERE topic = 'svc.status')
+SELECT to_timestamp(floor(epoch_us(timestamp) / 10000000) * 10) AS window_start, to_timestamp(floor(epoch_us(timestamp) / 10000000) * 10) + INTERVAL 10 SECOND AS window_end,
+       count(*) AS n_records
+FROM o GROUP BY to_timestamp(floor(epoch_us(timestamp) / 10000000) * 10)
+"""
+
+START_EARLIEST_SQL = """
+WITH 
+bounds AS (
+    SELECT topic, partition,
+        coalesce(
+            arg_min(log_start_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-07 03:00:00+00'),
+            arg_max(log_start_offset, snapshot_ts)) AS log_start_offset,
+        coalesce(
+            arg_min(end_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-07 03:00:00+00'),
+            arg_max(end_offset, snapshot_ts)) AS end_offset
+    FROM partition_snapshots
+    GROUP BY topic, partition
+)
+,
+o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log WHERE topic = 'svc.status')
+SELECT o.topic, o.partition, o."offset", o.timestamp
+FROM o LEFT JOIN bounds b USING (topic, partition)
+WHERE b.log_start_offset IS NULL OR o."offset" >= b.log_start_offset
+"""
+
+START_LATEST_SQL = """
+WITH 
+bounds AS (
+    SELECT topic, partition,
+        coalesce(
+            arg_min(log_start_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-06 09:00:00+00'),
+            arg_max(log_start_offset, snapshot_ts)) AS log_start_offset,
+        coalesce(
+            arg_min(end_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-06 09:00:00+00'),
+            arg_max(end_offset, snapshot_ts)) AS end_offset
+    FROM partition_snapshots
+    GROUP BY topic, partition
+)
+,
+o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log WHERE topic = 'svc.status')
+SELECT o.topic, o.partition, o."offset", o.timestamp
+FROM o LEFT JOIN bounds b USING (topic, partition)
+WHERE b.end_offset IS NULL OR o."offset" >= b.end_offset
+"""
+
+START_COMMITTED_SQL = """
+WITH 
+bounds AS (
+    SELECT topic, partition,
+        coalesce(
+            arg_min(log_start_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-05 14:05:00+00'),
+            arg_max(log_start_offset, snapshot_ts)) AS log_start_offset,
+        coalesce(
+            arg_min(end_offset, snapshot_ts) FILTER (WHERE snapshot_ts >= TIMESTAMPTZ '2026-03-05 14:05:00+00'),
+            arg_max(end_offset, snapshot_ts)) AS end_offset
+    FROM partition_snapshots
+    GROUP BY topic, partition
+)
+,
+c AS (
+    SELECT topic, partition, arg_max(committed_offset, (commit_ts, commit_id)) AS committed_offset
+    FROM consumer_commits
+    WHERE group_id = 'grp-upper' AND commit_ts <= TIMESTAMPTZ '2026-03-05 14:05:00+00'
+    GROUP BY topic, partition
+),
+o AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_log
+      WHERE topic IN ('svc.status', 'svc.status.replay')),
+s AS (
+    SELECT o.*,
+        CASE
+            WHEN b.end_offset IS NULL AND c.committed_offset IS NULL THEN NULL
+            WHEN c.committed_offset IS NULL THEN b.end_offset
+            WHEN b.log_start_offset IS NULL THEN c.committed_offset
+            ELSE greatest(c.committed_offset, b.log_start_offset)
+        END AS start_offset
+    FROM o LEFT JOIN bounds b USING (topic, partition) LEFT JOIN c USING (topic, partition)
+)
+SELECT topic, partition, "offset", timestamp FROM s
+WHERE start_offset IS NULL OR "offset" >= start_offset
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pairs AS (
+    SELECT c.group_id, s.topic, s.partition, s.snapshot_ts, s.end_offset,
+           arg_max(c.committed_offset, (c.commit_ts, c.commit_id)) AS committed_offset
+    FROM partition_snapshots s
+    JOIN consumer_commits c
+      ON c.topic = s.topic AND c.partition = s.partition AND c.commit_ts <= s.snapshot_ts
+    GROUP BY c.group_id, s.topic, s.partition, s.snapshot_ts, s.end_offset, s.snapshot_id
+)
+SELECT group_id, topic, partition, snapshot_ts, committed_offset, end_offset,
+       end_offset - committed_offset AS lag
+FROM pairs
+"""
+
+OFFSET_RESETS_SQL = """
+WITH l AS (
+    SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, partition
+                                          ORDER BY commit_ts, commit_id) AS previous_offset
+    FROM consumer_commits
+)
+SELECT commit_id, group_id, topic, partition, commit_ts, previous_offset, committed_offset,
+       previous_offset - committed_offset AS rewind
+FROM l WHERE committed_offset < previous_offset
+"""
+
+RUN_READ_RANGES_SQL = """
+WITH rp AS (
+    SELECT r.run_id, r.job_name, r.group_id, r.start_mode, r.started_at, r.stopped_at, p.topic, p.partition
+    FROM (SELECT *, unnest(input_topics) AS topic FROM job_runs) r
+    JOIN (SELECT DISTINCT topic, partition FROM partition_snapshots) p USING (topic)
+),
+sb AS (
+    SELECT rp.run_id, rp.topic, rp.partition,
+        coalesce(arg_min(s.log_start_offset, s.snapshot_ts) FILTER (WHERE s.snapshot_ts >= rp.started_at),
+                 arg_max(s.log_start_offset, s.snapshot_ts)) AS log_start_offset,
+        coalesce(arg_min(s.end_offset, s.snapshot_ts) FILTER (WHERE s.snapshot_ts >= rp.started_at),
+                 arg_max(s.end_offset, s.snapshot_ts)) AS end_offset,
+        coalesce(arg_min(s.end_offset, s.snapshot_ts)
+                     FILTER (WHERE rp.stopped_at IS NOT NULL AND s.snapshot_ts >= rp.stopped_at),
+                 arg_max(s.end_offset, s.snapshot_ts)) AS to_offset
+    FROM rp JOIN partition_snapshots s USING (topic, partition)
+    GROUP BY rp.run_id, rp.topic, rp.partition
+),
+cm AS (
+    SELECT rp.run_id, rp.topic, rp.partition,
+           arg_max(c.committed_offset, (c.commit_ts, c.commit_id)) AS committed_offset
+    FROM rp JOIN consumer_commits c
+      ON c.group_id = rp.group_id AND c.topic = rp.topic AND c.partition = rp.partition
+     AND c.commit_ts <= rp.started_at
+    GROUP BY rp.run_id, rp.topic, rp.partition
+),
+rg AS (
+    SELECT rp.run_id, rp.topic, rp.partition,
+        CASE rp.start_mode
+            WHEN 'earliest' THEN sb.log_start_offset
+            WHEN 'latest' THEN sb.end_offset
+            ELSE greatest(coalesce(cm.committed_offset, sb.end_offset), sb.log_start_offset)
+        END AS from_offset,
+        sb.to_offset
+    FROM rp JOIN sb USING (run_id, topic, partition) LEFT JOIN cm USING (run_id, topic, partition)
+),
+o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_log)
+SELECT rg.run_id, rg.topic, rg.partition, rg.from_offset, rg.to_offset,
+       (SELECT count(*) FROM o WHERE o.topic = rg.topic AND o.partition = rg.partition
+          AND o."offset" >= rg.from_offset AND o."offset" < rg.to_offset) AS n_records
+FROM rg
+"""

@@ -226,15 +226,21 @@ def window_size_quantiles(
     )
 
 
-def approx_distinct_keys_per_hour(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC, rsd: float = 0.01) -> DataFrame:
-    """Per hour: exact record count and the HyperLogLog++ estimate of distinct keys."""
+def approx_distinct_keys_per_hour(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC, lg_k: int = 14) -> DataFrame:
+    """Per hour: exact record count and a HyperLogLog estimate of distinct keys.
+
+    The DataSketches HLL sketch keeps exact coupon lists while a group is
+    small and switches to ``2**lg_k`` registers (about 1.04 / 2**(lg_k/2)
+    relative error) beyond; sketches merge map-side, so a hot hour costs a
+    fixed amount of memory. Null keys are not counted.
+    """
     recs = topic_records(spark, tables_dir, [topic], ["timestamp", "key"])
     return (
         recs.withColumn("hour_start", epoch_window_start("timestamp", 3600))
         .groupBy("hour_start")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n_records"),
-            F.approx_count_distinct("key", rsd).cast("long").alias("n_keys"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)), F.lit(0)).cast("long").alias("n_keys"),
         )
     )
 

@@ -332,17 +332,16 @@ def stream_window_items(rows: DataFrame, literals: DataFrame) -> DataFrame:
     return feed_items.unionByName(lits)
 
 
-def window_concat_stream(
-    spark: SparkSession, tables_dir: str, seconds: int = 10, delay_seconds: float = 0.0
+def closed_windows(
+    rows: DataFrame, literals: DataFrame, seconds: int = 10, delay_seconds: float = 0.0
 ) -> DataFrame:
-    """The closed windows a streaming run of the window job appends, computed from all batches.
+    """Closed windows a streaming window job appends, from all of its batches at once.
 
+    ``rows``: distinct feed rows with a value (``seq, ts, value, batch_no``).
     Late rows (window closed by the previous batch's watermark) are dropped;
     windows still open after the last batch are not emitted.
     """
-    rows = _valued_events(spark, tables_dir)
-    seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
-    items = with_watermark_before(stream_window_items(rows, seeds), delay_seconds, basis=rows)
+    items = with_watermark_before(stream_window_items(rows, literals), delay_seconds, basis=rows)
     items = items.withColumn("window_start", epoch_window_start("ts", seconds)).withColumn(
         "window_end", window_end("window_start", seconds)
     )
@@ -353,29 +352,57 @@ def window_concat_stream(
     )
 
 
-def kept_device_runs(spark: SparkSession, tables_dir: str, delay_seconds: float) -> DataFrame:
-    """Device runs over the events a streaming run keeps, with ``final``: ts at most the final watermark."""
-    rows = keyed_events(feed(spark, tables_dir))
+def window_concat_stream(
+    spark: SparkSession, tables_dir: str, seconds: int = 10, delay_seconds: float = 0.0
+) -> DataFrame:
+    """The closed windows a streaming run of the window job appends over the whole feed."""
+    seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
+    return closed_windows(_valued_events(spark, tables_dir), seeds, seconds, delay_seconds)
+
+
+def window_concat_restart(
+    spark: SparkSession, tables_dir: str, seconds: int = 10, delay_seconds: float = 0.0
+) -> DataFrame:
+    """What all runs of a stopped and restarted window job write together: the
+    closed windows of one uninterrupted run (state, watermark and seen ids are
+    checkpointed, so stops do not change them)."""
+    return window_concat_stream(spark, tables_dir, seconds, delay_seconds)
+
+
+def kept_runs(rows: DataFrame, delay_seconds: float) -> DataFrame:
+    """Device runs over the events a streaming run keeps, with ``final``: ts at most the final watermark.
+
+    ``rows``: distinct keyed feed rows (``seq, device_id, ts, value, batch_no``).
+    """
     flagged = with_watermark_before(rows, delay_seconds)
     kept = flagged.filter(~is_late("ts")).select("seq", "device_id", "ts", "value")
     runs = sequence_runs(kept, DEVICE, DEVICE_ORDER, "value")
     return runs.withColumn("final", F.unix_micros("ts") <= _final_watermark_us(rows, delay_seconds))
 
 
-def followed_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Followed-run matches a streaming run emits: those whose following event is final."""
-    runs = kept_device_runs(spark, tables_dir, delay_seconds)
-    return P.followed_runs(runs, DEVICE, value="value", next_ok="final").select(
+def released_followed_runs(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
+    """Followed-run matches a streaming run releases: those whose following event is final."""
+    return P.followed_runs(kept_runs(rows, delay_seconds), DEVICE, value="value", next_ok="final").select(
         "device_id", "start_pos", "end_pos", "value"
     )
 
 
-def distinct_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Duplicate-free runs a streaming run emits: those whose last event is final."""
-    runs = kept_device_runs(spark, tables_dir, delay_seconds).filter(F.col("final"))
+def released_distinct_runs(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
+    """Duplicate-free runs a streaming run releases: those whose last event is final."""
+    runs = kept_runs(rows, delay_seconds).filter(F.col("final"))
     return P.all_runs(runs, DEVICE, value="value").select("device_id", "start_pos", "end_pos", "value")
 
 
+def followed_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
+    """Followed-run matches a streaming run over the whole feed emits."""
+    return released_followed_runs(keyed_events(feed(spark, tables_dir)), delay_seconds)
+
+
+def distinct_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
+    """Duplicate-free runs a streaming run over the whole feed emits."""
+    return released_distinct_runs(keyed_events(feed(spark, tables_dir)), delay_seconds)
+
+
 # Reference SQL (DuckDB dialect, tables as views named after them) stating what
 # the functions above return; tests compare each function with it.
 

@@ -50,7 +50,7 @@ def with_context(
     span: int,
     *,
     lead: Sequence[str] = (),
-    chunk_rows: int = 1_000_000,
+    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Add ``ctx_<c>`` arrays holding column ``c`` at positions ``pos - span + 1 .. pos``.
 
@@ -120,7 +120,7 @@ def all_runs(
     seq: str | None = None,
     prefix: str = STATES_PREFIX,
     span: int | None = None,
-    chunk_rows: int = 1_000_000,
+    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Every duplicate-free run ``(start_pos, end_pos)``, optionally bounded.
 
@@ -162,7 +162,7 @@ def followed_runs(
     next_ok: str | None = None,
     prefix: str = STATES_PREFIX,
     span: int | None = None,
-    chunk_rows: int = 1_000_000,
+    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Runs of two or more events that a further event of the key follows.
 
@@ -231,7 +231,7 @@ def longest_runs(
     value: str | None = None,
     separator_prefix: str = "",
     span: int | None = None,
-    chunk_rows: int = 1_000_000,
+    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """The maximal runs: ``(run_start(j), j)`` where the next event starts a later run.
 

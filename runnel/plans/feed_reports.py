@@ -19,7 +19,7 @@ from runnel.operators import patterns as P
 from runnel.operators.windows import ordered_concat_agg, rollup_concat, window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
 from runnel.session import ship_package
-from runnel.sources.feed import distinct_events, is_late, keyed_events, window_is_late, with_watermark_before
+from runnel.sources.feed import EVENT_COLUMNS, distinct_events, is_late, keyed_events, window_is_late, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
 
@@ -34,8 +34,8 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_runs(spark: SparkSession, tables_dir: str, **tuning) -> DataFrame:
     """Keyed events with ``pos``, ``prev_pos`` and ``run_start`` per device."""
-    ev = keyed_events(feed(spark, tables_dir)).select("seq", "device_id", "ts", "value")
-    return sequence_runs(ev, DEVICE, DEVICE_ORDER, "value", **tuning)
+    ev = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    return sequence_runs(ev.select("seq", "device_id", "ts", "value"), DEVICE, DEVICE_ORDER, "value", distinct=True, **tuning)
 
 
 # ---------------------------------------------------------------- ingest
@@ -43,7 +43,7 @@ def device_runs(spark: SparkSession, tables_dir: str, **tuning) -> DataFrame:
 
 def status_feed_ingest(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
     """Distinct feed rows with a flag for rows below the previous batch's watermark."""
-    rows = distinct_events(feed(spark, tables_dir))
+    rows = distinct_events(feed(spark, tables_dir), EVENT_COLUMNS)
     flagged = with_watermark_before(rows, delay_seconds)
     return flagged.select("seq", "device_id", "ts", "value", "batch_no", is_late("ts").alias("late"))
 
@@ -57,7 +57,7 @@ def late_rows_per_batch(ingested: DataFrame) -> DataFrame:
 
 def uppercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct feed message upper-cased (full Unicode mapping)."""
-    return distinct_events(feed(spark, tables_dir)).select("seq", upper_text("value").alias("value"))
+    return distinct_events(feed(spark, tables_dir), ("value",)).select("seq", upper_text("value").alias("value"))
 
 
 # ---------------------------------------------------------------- patterns
@@ -134,9 +134,9 @@ def match_flat_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def length_tiebreak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device events ranked by time, longer messages first on equal timestamps."""
-    ev = keyed_events(feed(spark, tables_dir)).select("seq", "device_id", "ts", "value")
-    ev = ev.withColumn("_neg_len", -F.char_length("value"))
-    ranked = sequence_positions(ev, DEVICE, ["ts", "_neg_len", "seq"])
+    ev = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    ev = ev.select("seq", "device_id", "ts", "value").withColumn("_neg_len", -F.char_length("value"))
+    ranked = sequence_positions(ev, DEVICE, ["ts", "_neg_len", "seq"], distinct=True)
     return ranked.select("seq", "device_id", "ts", "value", F.col("pos").alias("rank"))
 
 
@@ -261,7 +261,7 @@ def device_window_concat(spark: SparkSession, tables_dir: str, seconds: int = 10
 
 
 def _valued_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_events(feed(spark, tables_dir).filter(F.col("value").isNotNull()))
+    return distinct_events(feed(spark, tables_dir).filter(F.col("value").isNotNull()), ("ts", "value", "batch_no", "arrived_at"))
 
 
 def concat_rollup(spark: SparkSession, tables_dir: str, fine_seconds: int = 10, coarse_seconds: int = 3600) -> DataFrame:
@@ -286,7 +286,7 @@ def _final_watermark_us(rows: DataFrame, delay_seconds: float):
 
 def watermark_close(spark: SparkSession, tables_dir: str, seconds: int = 3600, delay_seconds: float = 0.0) -> DataFrame:
     """Events per hourly window, each window once the watermark passed its end; late rows dropped."""
-    rows = distinct_events(feed(spark, tables_dir))
+    rows = distinct_events(feed(spark, tables_dir), ("ts", "batch_no"))
     wm = with_watermark_before(rows, delay_seconds)
     wm = wm.withColumn("window_start", epoch_window_start("ts", seconds)).withColumn(
         "window_end", window_end("window_start", seconds)

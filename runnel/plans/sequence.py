@@ -136,13 +136,17 @@ def sequence_runs(
     chunk_rows: int = 2_000_000,
     max_hot_keys: int = 1024,
     max_slices_per_key: int = 1024,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos``, ``prev_pos`` and ``run_start`` (all bigint) per key.
 
     ``keys`` names the columns that identify a sequence (empty: one global
     sequence); they must not be null. ``order`` must be a total order within
     a key and starts with the timestamp used to slice hot keys. ``value`` is
-    compared exactly and must not be null.
+    compared exactly and must not be null. With ``distinct`` identical rows
+    (redelivered copies) count once; they are removed inside the same
+    exchange the window functions use, so deduplication costs no extra
+    shuffle.
     """
     keys = list(keys)
     order = list(order)
@@ -154,10 +158,14 @@ def sequence_runs(
 
     hot_table = hot_keys(df, keys, order[0], chunk_rows, max_hot_keys, max_slices_per_key)
     if hot_table is None:
+        if distinct:
+            df = df.repartition(*keys).distinct()
         out = _simple_runs(df, keys, order, value)
         return out.drop(_GLOBAL_KEY) if drop_key else out
     x = _slices(df, keys, order[0], hot_table)
     by_slice = [*keys, SLICE]
+    if distinct:
+        x = x.repartition(*by_slice).distinct()
     w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
     w_value = Window.partitionBy(*by_slice, value).orderBy(*_order(order))
     x = x.withColumn("_lpos", F.row_number().over(w_slice)).withColumn(
@@ -248,11 +256,13 @@ def sequence_positions(
     chunk_rows: int = 2_000_000,
     max_hot_keys: int = 1024,
     max_slices_per_key: int = 1024,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (1..n per key, bigint) in the given total order.
 
     Uses the same hot-key slicing as :func:`sequence_runs`, so one key never
-    lands in a single task; null values are allowed here.
+    lands in a single task; null values are allowed here. ``distinct``
+    removes identical rows inside the engine's exchange.
     """
     keys = list(keys)
     order = list(order)
@@ -263,11 +273,15 @@ def sequence_positions(
         drop_key = True
     hot_table = hot_keys(df, keys, order[0], chunk_rows, max_hot_keys, max_slices_per_key)
     if hot_table is None:
+        if distinct:
+            df = df.repartition(*keys).distinct()
         w = Window.partitionBy(*keys).orderBy(*_order(order))
         out = df.withColumn("pos", F.row_number().over(w).cast("long"))
         return out.drop(_GLOBAL_KEY) if drop_key else out
     x = _slices(df, keys, order[0], hot_table)
     by_slice = [*keys, SLICE]
+    if distinct:
+        x = x.repartition(*by_slice).distinct()
     w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
     x = x.withColumn("_lpos", F.row_number().over(w_slice))
     counts = x.filter(F.col("_hot")).groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))

@@ -28,7 +28,7 @@ from runnel.plans.sequence import sequence_positions, sequence_runs
 from runnel.sources.literals import job_literals
 from runnel.sources.offsets import read_from, start_offsets
 from runnel.sources.tables import read_table
-from runnel.sources.topic import distinct_records, for_topics
+from runnel.sources.topic import RECORD_ID, distinct_records, for_topics
 
 MAIN_TOPIC = "svc.status"
 CAPITALIZE_TOPICS = ("svc.status", "svc.status.replay")
@@ -98,19 +98,30 @@ def window_concat_job(spark: SparkSession, tables_dir: str, topic: str = MAIN_TO
     )
 
 
+def raw_records(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None) -> DataFrame:
+    """Stored rows of ``topics``, archive copies included (for consumers that deduplicate)."""
+    return for_topics(read_table(spark, tables_dir, "topic_log"), topics)
+
+
 def latest_start_records(spark: SparkSession, tables_dir: str, topic: str, start: str) -> DataFrame:
-    """Distinct records of ``topic`` a consumer started at ``start`` from the newest offsets reads."""
+    """Stored rows of ``topic`` a consumer started at ``start`` from the newest offsets reads.
+
+    Archive copies are still present; the run engine removes them.
+    """
     snaps = read_table(spark, tables_dir, "partition_snapshots")
     starts = start_offsets(snaps, [topic], "latest", start)
-    return read_from(topic_records(spark, tables_dir, [topic], ["timestamp", "value"]), starts)
+    return read_from(raw_records(spark, tables_dir, [topic]).select(*RECORD_ID, "timestamp", "value"), starts)
 
 
 def global_text_runs(records: DataFrame, **tuning) -> DataFrame:
-    """Records with a value as one global sequence with runs (text in ``value``)."""
+    """Records with a value as one global sequence with runs (text in ``value``).
+
+    ``records`` may hold archive copies of one topic; identical rows count once.
+    """
     text = records.filter(F.col("value").isNotNull()).select(
         "timestamp", "partition", "offset", decode_utf8("value").alias("value")
     )
-    return sequence_runs(text, [], GLOBAL_ORDER, "value", **tuning)
+    return sequence_runs(text, [], GLOBAL_ORDER, "value", distinct=True, **tuning)
 
 
 def followed_runs_job(
@@ -131,7 +142,7 @@ def distinct_runs_job(
 
 def global_longest_runs(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Maximal duplicate-free runs of the whole topic as one sequence."""
-    runs = global_text_runs(topic_records(spark, tables_dir, [topic], ["timestamp", "value"]))
+    runs = global_text_runs(raw_records(spark, tables_dir, [topic]))
     return P.longest_runs(runs, [], value="value", separator_prefix=STATES_PREFIX).select(
         "start_pos", "end_pos", "length", "value"
     )
@@ -139,17 +150,17 @@ def global_longest_runs(spark: SparkSession, tables_dir: str, topic: str = MAIN_
 
 def global_positions(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """Every distinct record of the topic numbered in the global order."""
-    recs = topic_records(spark, tables_dir, [topic], ["timestamp"])
-    return sequence_positions(recs, [], GLOBAL_ORDER).select("topic", "partition", "offset", "timestamp", "pos")
+    recs = raw_records(spark, tables_dir, [topic]).select(*RECORD_ID, "timestamp")
+    return sequence_positions(recs, [], GLOBAL_ORDER, distinct=True).select(
+        "topic", "partition", "offset", "timestamp", "pos"
+    )
 
 
 def keyed_topic_distinct_runs(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC) -> DataFrame:
     """All duplicate-free runs per message key, rendered; hot keys are sliced."""
-    recs = topic_records(spark, tables_dir, [topic], ["key", "timestamp", "value"]).filter(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
+    recs = raw_records(spark, tables_dir, [topic]).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
     text = recs.select("key", "timestamp", "partition", "offset", decode_utf8("value").alias("value"))
-    runs = sequence_runs(text, ["key"], GLOBAL_ORDER, "value")
+    runs = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True)
     return P.all_runs(runs, ["key"], value="value").select("key", "start_pos", "end_pos", "value")
 
 

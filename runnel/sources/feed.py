@@ -42,14 +42,24 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are identical)."""
-    return feed.dropDuplicates(["seq"])
+EVENT_COLUMNS = ("seq", "device_id", "ts", "value", "batch_no")
 
 
-def keyed_events(feed: DataFrame) -> DataFrame:
+def distinct_events(feed: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per ``seq``, with ``seq`` and ``columns`` (all columns when None).
+
+    Redelivered copies are identical in every column, so distinct rows are
+    distinct events: a hash aggregation that combines map-side and reads
+    only the projected columns.
+    """
+    if columns is None:
+        return feed.distinct()
+    return feed.select(*dict.fromkeys(("seq", *columns))).distinct()
+
+
+def keyed_events(feed: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Distinct events that have both a device and a value."""
-    return distinct_events(feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull()))
+    return distinct_events(feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull()), columns)
 
 
 def batch_watermarks(feed: DataFrame, delay_seconds: float) -> DataFrame:
@@ -90,7 +100,3 @@ def window_is_late(window_end: str | Column, wm_before_us: str | Column = "wm_be
     wm = F.col(wm_before_us) if isinstance(wm_before_us, str) else wm_before_us
     return F.coalesce(F.unix_micros(end) <= wm, F.lit(False))
 
-
-def final_watermark_us(feed: DataFrame, delay_seconds: float) -> Column:
-    """Scalar subquery-free form: the watermark after the last batch, as a column of an aggregate."""
-    return F.max(F.unix_micros("ts")) - F.lit(int(round(delay_seconds * _US)))

@@ -8,17 +8,15 @@ Values compare exactly: case, white space and code points matter.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from runnel.functions.text import upper_text
 from runnel.functions.time import epoch_window_start, utc_day, window_end
+from runnel.operators import groups as G
 from runnel.operators import patterns as P
 from runnel.operators.windows import ordered_concat_agg, rollup_concat, window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
-from runnel.session import ship_package
 from runnel.sources.feed import EVENT_COLUMNS, distinct_events, is_late, keyed_events, window_is_late, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
@@ -144,101 +142,18 @@ def length_tiebreak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_until_duplicate_drop_through(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups closed when a value repeats; the next group keeps what followed the earlier copy.
-
-    The group before a repeat at ``j`` is the maximal run ending at ``j - 1``,
-    and the open group is the run ending at the last event, so these are the
-    longest runs numbered in order.
-    """
-    longest = P.longest_runs(device_runs(spark, tables_dir), DEVICE, value="value")
-    numbered = sequence_positions(longest, DEVICE, ["end_pos"])
-    return numbered.select(
-        "device_id",
-        F.col("pos").alias("group_no"),
-        "end_pos",
-        (~F.col("is_last")).alias("closed"),
-        "value",
-    )
-
-
-_DROP_ALL_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.LongType()),
-        T.StructField("group_no", T.LongType()),
-        T.StructField("start_pos", T.LongType()),
-        T.StructField("end_pos", T.LongType()),
-        T.StructField("closed", T.BooleanType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-_DROP_COPY_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.LongType()),
-        T.StructField("group_no", T.LongType()),
-        T.StructField("end_pos", T.LongType()),
-        T.StructField("closed", T.BooleanType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
-def _cut_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Restart a group at the first event repeating one of its values.
-
-    With ``run_start`` known, the next group starts at the first position
-    whose run start passes the current group start; run starts never
-    decrease, so a binary search finds it.
-    """
-    pdf = pdf.sort_values("pos")
-    rs = pdf["run_start"].to_numpy()
-    vals = pdf["value"].tolist()
-    n = len(vals)
-    rows = []
-    s = 1
-    g = 0
-    while s <= n:
-        j = int(rs.searchsorted(s, side="right")) + 1
-        g += 1
-        end = n if j > n else j - 1
-        rows.append((g, s, end, j <= n, ":".join(vals[s - 1 : end])))
-        s = end + 1
-    out = pd.DataFrame(rows, columns=["group_no", "start_pos", "end_pos", "closed", "value"])
-    out.insert(0, "device_id", pdf["device_id"].iloc[0] if n else None)
-    return out
-
-
-def _drop_copy_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Emit the group before each repeat, then drop only the earlier copy."""
-    pdf = pdf.sort_values("pos")
-    members: dict[str, None] = {}
-    rows = []
-    g = 0
-    for j, v in enumerate(pdf["value"].tolist(), start=1):
-        if v in members:
-            g += 1
-            rows.append((g, j - 1, True, ":".join(members)))
-            del members[v]
-        members[v] = None
-    g += 1
-    rows.append((g, len(pdf), False, ":".join(members)))
-    out = pd.DataFrame(rows, columns=["group_no", "end_pos", "closed", "value"])
-    out.insert(0, "device_id", pdf["device_id"].iloc[0])
-    return out
+    """Groups closed when a value repeats; the next group keeps what followed the earlier copy."""
+    return G.drop_through_groups(device_runs(spark, tables_dir), DEVICE)
 
 
 def group_until_duplicate_drop_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cut each device's sequence into groups at every event repeating a value of its group."""
-    ship_package(spark)
-    runs = device_runs(spark, tables_dir).select("device_id", "pos", "run_start", "value")
-    return runs.groupBy("device_id").applyInPandas(_cut_groups, _DROP_ALL_SCHEMA)
+    """Each device's sequence cut into groups at every event repeating a value of its group."""
+    return G.drop_all_groups(device_runs(spark, tables_dir), DEVICE)
 
 
 def group_until_duplicate_drop_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group until a value repeats; then remove only the earlier copy and go on."""
-    ship_package(spark)
-    runs = device_runs(spark, tables_dir).select("device_id", "pos", "value")
-    return runs.groupBy("device_id").applyInPandas(_drop_copy_groups, _DROP_COPY_SCHEMA)
+    return G.drop_copy_groups(device_runs(spark, tables_dir), DEVICE)
 
 
 # ---------------------------------------------------------------- windows

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
+import random
 import pytest
 from pyspark.sql import functions as F
 
 from runnel.functions.text import decode_utf8, first_char, render_states, upper_text, valid_utf8
 from runnel.functions.time import epoch_window_start, utc_day
 from runnel.operators.windows import rollup_concat, window_concat
-from runnel.plans import feed_reports as feedr
+from runnel.operators import groups as G
 from runnel.plans.sequence import sequence_runs
 
 
@@ -109,34 +109,48 @@ GROUPS = {
     "all": (["OK:CRITICAL:WARN", "WARN", "WARN:OK:CRITIAL"], "WARN:OK"),
 }
 
+ALERTS = ["OK", "CRITICAL", "WARN", "WARN", "WARN", "OK", "CRITIAL", "WARN", "OK"]
+
+
+def _device_runs(spark, seqs):
+    rows = [
+        (k, i, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=i), v) for k, values in seqs.items() for i, v in enumerate(values)
+    ]
+    ev = spark.createDataFrame(rows, "device_id long, seq long, ts timestamp, value string")
+    return sequence_runs(ev, ["device_id"], ["ts", "seq"], "value")
+
 
 @pytest.mark.parametrize("reading", sorted(GROUPS))
 def test_group_until_duplicate_readings(spark, reading):
-    values = ["OK", "CRITICAL", "WARN", "WARN", "WARN", "OK", "CRITIAL", "WARN", "OK"]
-    rows = [(7, i, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=i), v) for i, v in enumerate(values)]
-    ev = spark.createDataFrame(rows, "device_id long, seq long, ts timestamp, value string")
-    runs = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value")
-    pdf = runs.select("device_id", "pos", "run_start", "value").toPandas()
-    if reading == "all":
-        out = feedr._cut_groups(pdf)
-    elif reading == "copy":
-        out = feedr._drop_copy_groups(pdf)
-    else:
-        from runnel.operators import patterns as P
-
-        out = P.longest_runs(runs, ["device_id"], value="value").toPandas()
-        out["closed"] = ~out["is_last"]
-        out = out.sort_values("end_pos")
-    closed = out[out["closed"]]["value"].tolist()
-    opened = out[~out["closed"]]["value"].tolist()
+    runs = _device_runs(spark, {7: ALERTS})
+    fn = {"all": G.drop_all_groups, "copy": G.drop_copy_groups, "through": G.drop_through_groups}[reading]
+    out = sorted(fn(runs, ["device_id"]).collect(), key=lambda r: r["group_no"])
+    assert [r["group_no"] for r in out] == list(range(1, len(out) + 1))
+    closed = [r["value"] for r in out if r["closed"]]
+    opened = [r["value"] for r in out if not r["closed"]]
     assert (closed, opened) == (GROUPS[reading][0], [GROUPS[reading][1]])
 
 
-def test_drop_all_groups_cover_positions():
-    pdf = pd.DataFrame(
-        {"device_id": [1] * 7, "pos": range(1, 8), "run_start": [1, 2, 2, 4, 4, 4, 7], "value": list("ABBCDCC")}
-    )
-    out = feedr._cut_groups(pdf)
-    spans = list(zip(out["start_pos"], out["end_pos"]))
-    assert spans[0][0] == 1 and spans[-1][1] == 7
-    assert all(b[0] == a[1] + 1 for a, b in zip(spans, spans[1:]))
+def _drop_all_brute(values):
+    groups, cur, start = [], [], 1
+    for j, v in enumerate(values, start=1):
+        if v in cur:
+            groups.append((start, j - 1, True, ":".join(cur)))
+            cur, start = [v], j
+        else:
+            cur.append(v)
+    if values:
+        groups.append((start, len(values), False, ":".join(cur)))
+    return groups
+
+
+@pytest.mark.parametrize("chunk", [3, 4, 7, 65_536])
+def test_drop_all_parallel_chain_matches_sequential(spark, chunk):
+    rng = random.Random(chunk)
+    seqs = {k: [rng.choice("abcd") for _ in range(n)] for k, n in ((1, 120), (2, 1), (3, 17), (4, 0))}
+    seqs = {k: v for k, v in seqs.items() if v}
+    out = G.drop_all_groups(_device_runs(spark, seqs), ["device_id"], chunk_rows=chunk).collect()
+    for k, values in seqs.items():
+        got = sorted((r["group_no"], r["start_pos"], r["end_pos"], r["closed"], r["value"]) for r in out if r["device_id"] == k)
+        want = [(g + 1, *grp) for g, grp in enumerate(_drop_all_brute(values))]
+        assert got == want

@@ -205,3 +205,42 @@ def test_uppercase_feed(spark, tables):
     want = {r["seq"]: (None if r["value"] is None else r["value"].upper()) for r in rows}
     got = {r["seq"]: r["value"] for r in feedr.uppercase(spark, tables).collect()}
     assert got == want
+
+
+def _device_values(tables):
+    rows = pq.read_table(os.path.join(tables, "status_events.parquet")).to_pylist()
+    seen = {}
+    for r in rows:
+        if r["device_id"] is not None and r["value"] is not None:
+            seen.setdefault(r["seq"], r)
+    per = collections.defaultdict(list)
+    for r in sorted(seen.values(), key=lambda r: (_ts(r["ts"]), r["seq"])):
+        per[r["device_id"]].append(r["value"])
+    return per
+
+
+def test_group_until_duplicate_readings_on_tables(spark, tables):
+    per = _device_values(tables)
+    want_all, want_copy = set(), set()
+    for d, values in per.items():
+        cur, start, g = [], 1, 0
+        for j, v in enumerate(values, start=1):
+            if v in cur:
+                g += 1
+                want_all.add((d, g, start, j - 1, True, ":".join(cur)))
+                cur, start = [v], j
+            else:
+                cur.append(v)
+        want_all.add((d, g + 1, start, len(values), False, ":".join(cur)))
+        members, g = {}, 0
+        for j, v in enumerate(values, start=1):
+            if v in members:
+                g += 1
+                want_copy.add((d, g, j - 1, True, ":".join(members)))
+                del members[v]
+            members[v] = None
+        want_copy.add((d, g + 1, len(values), False, ":".join(members)))
+    got_all = {tuple(r) for r in feedr.group_until_duplicate_drop_all(spark, tables).collect()}
+    got_copy = {tuple(r) for r in feedr.group_until_duplicate_drop_copy(spark, tables).collect()}
+    assert got_all == want_all
+    assert got_copy == want_copy

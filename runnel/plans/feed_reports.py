@@ -46,6 +46,12 @@ def status_feed_ingest(spark: SparkSession, tables_dir: str, delay_seconds: floa
     return flagged.select("seq", "device_id", "ts", "value", "batch_no", is_late("ts").alias("late"))
 
 
+def write_ingested(ingested: DataFrame, table_path: str, report_path: str) -> None:
+    """Write ingested rows as a table partitioned by batch, and the late rows per batch."""
+    ingested.write.mode("errorifexists").partitionBy("batch_no").parquet(table_path)
+    late_rows_per_batch(ingested).write.mode("errorifexists").parquet(report_path)
+
+
 def late_rows_per_batch(ingested: DataFrame) -> DataFrame:
     """Late rows per batch of an ingested feed (for reporting)."""
     return ingested.groupBy("batch_no").agg(

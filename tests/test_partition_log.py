@@ -66,3 +66,30 @@ def test_consumer_lag_prefers_larger_commit_id_on_ties(spark):
     )
     rows = {(r["group_id"], r["snapshot_ts"]): (r["committed_offset"], r["lag"]) for r in PL.consumer_lag(commits, snaps).collect()}
     assert rows == {("g", t): (7, 13), ("g ", t): (3, 17)}
+
+
+def test_archive_merge_inserts_only_absent_records(spark, sf001, scratch):
+    from runnel.plans import archive_table
+    from runnel.sources.topic import RECORD_ID
+
+    log = read_table(spark, sf001, "topic_log")
+    first = log.filter(log.partition % 2 == 0)
+    path = os.path.join(scratch, "archive")
+    archive_table.merge_export(spark, path, first)
+    added = archive_table.merge_export(spark, path, log)
+    again = archive_table.merge_export(spark, path, log)
+    table = archive_table.read_archive_table(spark, path)
+    distinct = log.select(*RECORD_ID).distinct().count()
+    assert again == 0
+    assert table.count() == distinct == table.select(*RECORD_ID).distinct().count()
+    assert added == distinct - first.select(*RECORD_ID).distinct().count()
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, scratch):
+    from runnel.__main__ import jobs, main
+
+    found = jobs()
+    assert {"capitalize_job", "distinct_runs", "consumer_lag", "committed_offsets_upsert"} <= set(found)
+    out = os.path.join(scratch, "cli-out")
+    assert main(["offset_resets", "--tables", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).columns[0] == "commit_id"

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE = "_slice"
+_OVERSAMPLE = 4
 _GLOBAL_KEY = "_sequence_key"
 _INTERNAL = (
     SLICE,
@@ -76,18 +77,22 @@ def hot_keys(
     time_col: str,
     chunk_rows: int,
     max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1024,
+    max_slices_per_key: int = 1 << 20,
 ) -> DataFrame | None:
     """Keys with more than ``chunk_rows`` events and the time width of their slices.
 
     A partial aggregation, then a top-k of at most ``max_hot_keys`` rows is
     brought to the driver (a proven size bound); None when no key is hot.
+    Only ``(key, first time, slice width)`` travels per hot key, so the
+    number of slices does not grow what is broadcast.
     """
     ts_us = _as_number(df, time_col)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1")
     )
-    n_slices = F.least(F.lit(max_slices_per_key), F.ceil(F.col("_n") / F.lit(chunk_rows)))
+    # Four slices per chunk_rows events: time is rarely uniform, and smaller
+    # slices keep a burst from filling one task.
+    n_slices = F.least(F.lit(max_slices_per_key), F.ceil(F.col("_n") * F.lit(_OVERSAMPLE) / F.lit(chunk_rows)))
     top = (
         stats.filter(F.col("_n") > F.lit(chunk_rows))
         .orderBy(F.col("_n").desc())
@@ -135,7 +140,7 @@ def sequence_runs(
     *,
     chunk_rows: int = 2_000_000,
     max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1024,
+    max_slices_per_key: int = 1 << 20,
     distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos``, ``prev_pos`` and ``run_start`` (all bigint) per key.
@@ -255,7 +260,7 @@ def sequence_positions(
     *,
     chunk_rows: int = 2_000_000,
     max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1024,
+    max_slices_per_key: int = 1 << 20,
     distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (1..n per key, bigint) in the given total order.

@@ -55,10 +55,17 @@ def write_ingested(ingested: DataFrame, table_path: str, report_path: str) -> No
 def late_rows_per_batch(ingested: DataFrame) -> DataFrame:
     """Late rows per batch of an ingested feed (for reporting)."""
     return ingested.groupBy("batch_no").agg(
-        F.sum(F.col("late").cast("int")).cast("long").alias("n_late"), F.count(F.lit(1)).alias("n_rows")
+        F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum(F.col("late").cast("int")).cast("long").alias("n_late")
     )
 
 
+def feed_late_rows_per_batch(
+    spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS
+) -> DataFrame:
+    """Per landing slot: distinct rows and rows below the previous batch's watermark."""
+    return late_rows_per_batch(status_feed_ingest(spark, tables_dir, delay_seconds))
+
+
 def uppercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct feed message upper-cased (full Unicode mapping)."""
     return distinct_events(feed(spark, tables_dir), ("value",)).select("seq", upper_text("value").alias("value"))
@@ -110,6 +117,15 @@ def longest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and length: how many maximal duplicate-free runs have that length.
+
+    The longest length bounds the trailing context the pattern jobs keep.
+    """
+    longest = P.longest_runs(device_runs(spark, tables_dir), DEVICE)
+    return longest.groupBy("device_id", "length").agg(F.count(F.lit(1)).cast("long").alias("n_runs"))
+
+
 def bounded_distinct_runs(spark: SparkSession, tables_dir: str, max_len: int = 5) -> DataFrame:
     """Duplicate-free runs no longer than ``max_len``."""
     return P.all_runs(device_runs(spark, tables_dir), DEVICE, max_len=max_len).select(
@@ -968,3 +984,39 @@ SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
 FROM m JOIN r a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
 GROUP BY m.device_id, m.i, m.pos
 """
+
+FEED_LATE_ROWS_PER_BATCH_SQL = """
+WITH e AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events),
+bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),
+bw AS (
+    SELECT batch_no,
+        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
+    FROM bt
+)
+SELECT e.batch_no, count(*) AS n_rows,
+       sum(CASE WHEN epoch_us(e.ts) < bw.wm_before THEN 1 ELSE 0 END) AS n_late
+FROM e JOIN bw USING (batch_no)
+GROUP BY e.batch_no
+"""
+
+RUN_LENGTH_HISTOGRAM_SQL = """
+WITH e AS (
+    SELECT DISTINCT seq, device_id, ts, value FROM status_events
+    WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos FROM e),
+q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos FROM p),
+r AS (
+    SELECT *, 1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start
+    FROM q
+),
+l AS (
+    SELECT device_id, pos - run_start + 1 AS length,
+           lead(run_start) OVER (PARTITION BY device_id ORDER BY pos) AS next_run_start, run_start
+    FROM r
+)
+SELECT device_id, length, count(*) AS n_runs
+FROM l WHERE next_run_start IS NULL OR next_run_start > run_start
+GROUP BY device_id, length
+"""

@@ -32,6 +32,8 @@ CASES = {
     "concat_rollup": (feedr.concat_rollup, feedr.CONCAT_ROLLUP_SQL),
     "ingestion_time_window_concat": (feedr.ingestion_time_window_concat, feedr.INGESTION_TIME_WINDOW_CONCAT_SQL),
     "status_feed_ingest": (feedr.status_feed_ingest, feedr.STATUS_FEED_INGEST_SQL),
+    "feed_late_rows_per_batch": (feedr.feed_late_rows_per_batch, feedr.FEED_LATE_ROWS_PER_BATCH_SQL),
+    "run_length_histogram": (feedr.run_length_histogram, feedr.RUN_LENGTH_HISTOGRAM_SQL),
     "watermark_close": (feedr.watermark_close, feedr.WATERMARK_CLOSE_SQL),
     "watermark_dropped_rows": (feedr.watermark_dropped_rows, feedr.WATERMARK_DROPPED_ROWS_SQL),
     "window_concat_stream": (feedr.window_concat_stream, feedr.WINDOW_CONCAT_STREAM_SQL),

@@ -511,3 +511,67 @@ SELECT rg.run_id, rg.topic, rg.partition, rg.from_offset, rg.to_offset,
           AND o."offset" >= rg.from_offset AND o."offset" < rg.to_offset) AS n_records
 FROM rg
 """
+
+RUN_COVERAGE_SQL = """
+WITH rp AS (
+    SELECT r.run_id, r.job_name, r.group_id, r.start_mode, r.started_at, r.stopped_at, p.topic, p.partition
+    FROM (SELECT *, unnest(input_topics) AS topic FROM job_runs) r
+    JOIN (SELECT DISTINCT topic, partition FROM partition_snapshots) p USING (topic)
+),
+sb AS (
+    SELECT rp.run_id, rp.topic, rp.partition,
+        coalesce(arg_min(s.log_start_offset, s.snapshot_ts) FILTER (WHERE s.snapshot_ts >= rp.started_at),
+                 arg_max(s.log_start_offset, s.snapshot_ts)) AS log_start_offset,
+        coalesce(arg_min(s.end_offset, s.snapshot_ts) FILTER (WHERE s.snapshot_ts >= rp.started_at),
+                 arg_max(s.end_offset, s.snapshot_ts)) AS end_offset,
+        coalesce(arg_min(s.end_offset, s.snapshot_ts)
+                     FILTER (WHERE rp.stopped_at IS NOT NULL AND s.snapshot_ts >= rp.stopped_at),
+                 arg_max(s.end_offset, s.snapshot_ts)) AS to_offset
+    FROM rp JOIN partition_snapshots s USING (topic, partition)
+    GROUP BY rp.run_id, rp.topic, rp.partition
+),
+cm AS (
+    SELECT rp.run_id, rp.topic, rp.partition,
+           arg_max(c.committed_offset, (c.commit_ts, c.commit_id)) AS committed_offset
+    FROM rp JOIN consumer_commits c
+      ON c.group_id = rp.group_id AND c.topic = rp.topic AND c.partition = rp.partition
+     AND c.commit_ts <= rp.started_at
+    GROUP BY rp.run_id, rp.topic, rp.partition
+),
+rg AS (
+    SELECT rp.run_id, rp.job_name, rp.topic, rp.partition,
+        CASE rp.start_mode
+            WHEN 'earliest' THEN sb.log_start_offset
+            WHEN 'latest' THEN sb.end_offset
+            ELSE greatest(coalesce(cm.committed_offset, sb.end_offset), sb.log_start_offset)
+        END AS from_offset,
+        sb.to_offset
+    FROM rp JOIN sb USING (run_id, topic, partition) LEFT JOIN cm USING (run_id, topic, partition)
+),
+o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_log),
+le AS (SELECT topic, partition, arg_max(end_offset, (snapshot_ts, snapshot_id)) AS last_end
+       FROM partition_snapshots GROUP BY topic, partition),
+jp AS (SELECT DISTINCT job_name, topic, partition FROM rp),
+cov AS (
+    SELECT jp.job_name, o.topic, o.partition, o."offset", count(rg.run_id) AS c
+    FROM jp
+    JOIN o ON o.topic = jp.topic AND o.partition = jp.partition
+    JOIN le ON le.topic = o.topic AND le.partition = o.partition AND o."offset" < le.last_end
+    LEFT JOIN rg ON rg.job_name = jp.job_name AND rg.topic = o.topic AND rg.partition = o.partition
+                AND o."offset" >= rg.from_offset AND o."offset" < rg.to_offset
+    GROUP BY jp.job_name, o.topic, o.partition, o."offset"
+),
+agg AS (
+    SELECT job_name, topic, partition, count(*) AS n_records,
+           count(*) FILTER (WHERE c = 0) AS n_unread,
+           count(*) FILTER (WHERE c = 1) AS n_read_once,
+           count(*) FILTER (WHERE c >= 2) AS n_read_more,
+           sum(c) AS n_reads
+    FROM cov GROUP BY job_name, topic, partition
+)
+SELECT jp.job_name, jp.topic, jp.partition,
+       coalesce(agg.n_records, 0) AS n_records, coalesce(agg.n_unread, 0) AS n_unread,
+       coalesce(agg.n_read_once, 0) AS n_read_once, coalesce(agg.n_read_more, 0) AS n_read_more,
+       coalesce(agg.n_reads, 0) AS n_reads
+FROM jp LEFT JOIN agg USING (job_name, topic, partition)
+"""

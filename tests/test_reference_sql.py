@@ -53,6 +53,7 @@ CASES = {
     "consumer_lag": (topic_reports.consumer_lag, topic_reports.CONSUMER_LAG_SQL),
     "offset_resets": (topic_reports.offset_resets, topic_reports.OFFSET_RESETS_SQL),
     "run_read_ranges": (topic_reports.run_read_ranges, topic_reports.RUN_READ_RANGES_SQL),
+    "run_coverage": (topic_reports.run_coverage, topic_reports.RUN_COVERAGE_SQL),
     "global_positions": (topic_jobs.global_positions, topic_jobs.GLOBAL_POSITIONS_SQL),
     "committed_offsets_upsert": (offset_table.committed_offsets_upsert, offset_table.COMMITTED_OFFSETS_UPSERT_SQL),
 }

@@ -41,7 +41,11 @@ def device_runs(spark: SparkSession, tables_dir: str, **tuning) -> DataFrame:
 
 def status_feed_ingest(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
     """Distinct feed rows with a flag for rows below the previous batch's watermark."""
-    rows = distinct_events(feed(spark, tables_dir), EVENT_COLUMNS)
+    return flag_late_rows(distinct_events(feed(spark, tables_dir), EVENT_COLUMNS), delay_seconds)
+
+
+def flag_late_rows(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
+    """Distinct feed rows with ``late``: ts below the watermark of the previous batch."""
     flagged = with_watermark_before(rows, delay_seconds)
     return flagged.select("seq", "device_id", "ts", "value", "batch_no", is_late("ts").alias("late"))
 

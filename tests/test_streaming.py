@@ -108,3 +108,17 @@ def test_capitalize_stream_restarts_emit_everything_once(spark, sf001, scratch):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         S.run_capitalize(spark, archive, lit_dir, out, ckpt, topics)
     _same(spark.read.parquet(out), topic_jobs.capitalize_job(spark, sf001))
+
+
+def test_feed_ingest_stream_flags_like_batch(spark, feed_subset, scratch):
+    from runnel.streaming.ingest import run_ingest
+
+    tables, batches, landing = feed_subset
+    half = len(batches) // 2
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _stage_feed(tables, landing, batches[:half])
+    run_ingest(spark, landing, out, ckpt, 600.0)
+    _stage_feed(tables, landing, batches[half:], half)
+    run_ingest(spark, landing, out, ckpt, 600.0)
+    rows = distinct_events(read_feed(spark, landing), ("device_id", "ts", "value", "batch_no"))
+    _same(spark.read.parquet(out), feedr.flag_late_rows(rows, 600.0))

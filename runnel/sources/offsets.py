@@ -29,12 +29,22 @@ PARTITION = ["topic", "partition"]
 START_MODES = ("earliest", "latest", "committed")
 
 
-def _ts(t: str | _dt.datetime | Column) -> Column:
+def utc_instant(t: str | _dt.datetime | Column) -> Column:
+    """A point in time as a timestamp column; strings and naive datetimes are UTC.
+
+    Parsing happens in Python with an explicit zone, so the result does not
+    depend on the session time zone.
+    """
     if isinstance(t, Column):
         return t
-    if isinstance(t, _dt.datetime):
-        return F.lit(t)
-    return F.to_timestamp(F.lit(t))
+    if isinstance(t, str):
+        t = _dt.datetime.fromisoformat(t)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(t)
+
+
+_ts = utc_instant
 
 
 def bounds_at(snapshots: DataFrame, t: str | _dt.datetime | Column) -> DataFrame:

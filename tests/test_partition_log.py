@@ -93,3 +93,15 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, scratch):
     out = os.path.join(scratch, "cli-out")
     assert main(["offset_resets", "--tables", sf001, "--output", out]) == 0
     assert spark.read.parquet(out).columns[0] == "commit_id"
+
+
+def test_start_times_are_utc_whatever_the_session_zone(spark, sf001):
+    from runnel.plans import topic_reports
+
+    want = sorted(r["offset"] for r in topic_reports.start_latest(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted(r["offset"] for r in topic_reports.start_latest(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

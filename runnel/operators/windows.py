@@ -53,6 +53,22 @@ def ordered_concat_agg(value: str, order: Sequence[str]) -> Column:
     return F.coalesce(F.expr(expr), F.lit(""))
 
 
+def distinct_concat_aggs(value: str, order: Sequence[str]) -> tuple[Column, Column]:
+    """Aggregates ``(n_items, value)`` over the group's distinct items.
+
+    Items are ``order`` columns plus ``value``; identical items (redelivered
+    copies) collapse in the set, which is sorted by the order columns and
+    joined with no separator. Deduplicating inside the grouping saves the
+    separate shuffle a distinct would need.
+    """
+    items = F.collect_set(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    ordered = F.array_sort(items)
+    return (
+        F.size(items).cast("long"),
+        F.array_join(F.transform(ordered, lambda x: x["_v"]), ""),
+    )
+
+
 def window_concat(
     items: DataFrame,
     time_col: str,
@@ -60,14 +76,20 @@ def window_concat(
     order: Sequence[str],
     keys: Sequence[str] = (),
     value: str = "value",
+    distinct_items: bool = False,
 ) -> DataFrame:
     """One row per key and non-empty window: ``window_start``, ``window_end``,
     ``n_items`` and ``value``, the values concatenated in ``order``.
 
     Null values should be removed before; empty strings count as items.
+    With ``distinct_items`` identical items count once (the order columns
+    must then identify an item, as ``seq`` does).
     """
     keys = list(keys)
     w = assign_window(items, time_col, seconds)
+    if distinct_items:
+        n_items, text = distinct_concat_aggs(value, order)
+        return w.groupBy(*keys, "window_start", "window_end").agg(n_items.alias("n_items"), text.alias("value"))
     return w.groupBy(*keys, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n_items"), ordered_concat_agg(value, order).alias("value")
     )

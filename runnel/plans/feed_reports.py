@@ -15,7 +15,7 @@ from runnel.functions.text import upper_text
 from runnel.functions.time import epoch_window_start, utc_day, window_end
 from runnel.operators import groups as G
 from runnel.operators import patterns as P
-from runnel.operators.windows import ordered_concat_agg, rollup_concat, window_concat
+from runnel.operators.windows import distinct_concat_aggs, rollup_concat, window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
 from runnel.sources.feed import EVENT_COLUMNS, distinct_events, is_late, keyed_events, window_is_late, with_watermark_before
 from runnel.sources.literals import job_literals
@@ -187,27 +187,37 @@ def group_until_duplicate_drop_copy(spark: SparkSession, tables_dir: str) -> Dat
 
 def ordered_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's messages per UTC day in event order, no separator."""
-    ev = keyed_events(feed(spark, tables_dir)).withColumn("day", utc_day("ts"))
-    return ev.groupBy("device_id", "day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_items"), ordered_concat_agg("value", DEVICE_ORDER).alias("value")
-    )
+    ev = _keyed_rows(spark, tables_dir).withColumn("day", utc_day("ts"))
+    n_items, text = distinct_concat_aggs("value", DEVICE_ORDER)
+    return ev.groupBy("device_id", "day").agg(n_items.alias("n_items"), text.alias("value"))
 
 
 def device_window_concat(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
     """Each device's messages per 10-second window of event time, late rows included."""
-    ev = keyed_events(feed(spark, tables_dir))
-    return window_concat(ev, "ts", seconds, DEVICE_ORDER, keys=DEVICE).select(
+    ev = _keyed_rows(spark, tables_dir)
+    return window_concat(ev, "ts", seconds, DEVICE_ORDER, keys=DEVICE, distinct_items=True).select(
         "device_id", "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
 
 
+def _keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows with a device and a value, redelivered copies still present."""
+    rows = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    return rows.select(*EVENT_COLUMNS)
+
+
+def _valued_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows with a value, redelivered copies still present."""
+    return feed(spark, tables_dir).filter(F.col("value").isNotNull()).select("seq", "ts", "value", "batch_no", "arrived_at")
+
+
 def _valued_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_events(feed(spark, tables_dir).filter(F.col("value").isNotNull()), ("ts", "value", "batch_no", "arrived_at"))
 
 
 def concat_rollup(spark: SparkSession, tables_dir: str, fine_seconds: int = 10, coarse_seconds: int = 3600) -> DataFrame:
     """Hourly concatenations built by joining 10-second partials left to right."""
-    partials = window_concat(_valued_events(spark, tables_dir), "ts", fine_seconds, DEVICE_ORDER)
+    partials = window_concat(_valued_rows(spark, tables_dir), "ts", fine_seconds, DEVICE_ORDER, distinct_items=True)
     return rollup_concat(partials, coarse_seconds).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
@@ -215,7 +225,9 @@ def concat_rollup(spark: SparkSession, tables_dir: str, fine_seconds: int = 10,
 
 def ingestion_time_window_concat(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
     """Feed messages concatenated per window of arrival time (no event is late)."""
-    return window_concat(_valued_events(spark, tables_dir), "arrived_at", seconds, ["arrived_at", "seq"]).select(
+    return window_concat(
+        _valued_rows(spark, tables_dir), "arrived_at", seconds, ["arrived_at", "seq"], distinct_items=True
+    ).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
 
@@ -278,9 +290,10 @@ def closed_windows(
 ) -> DataFrame:
     """Closed windows a streaming window job appends, from all of its batches at once.
 
-    ``rows``: distinct feed rows with a value (``seq, ts, value, batch_no``).
-    Late rows (window closed by the previous batch's watermark) are dropped;
-    windows still open after the last batch are not emitted.
+    ``rows``: feed rows with a value (``seq, ts, value, batch_no``);
+    redelivered copies may be present and count once. Late rows (window
+    closed by the previous batch's watermark) are dropped; windows still
+    open after the last batch are not emitted.
     """
     items = with_watermark_before(stream_window_items(rows, literals), delay_seconds, basis=rows)
     items = items.withColumn("window_start", epoch_window_start("ts", seconds)).withColumn(
@@ -288,7 +301,9 @@ def closed_windows(
     )
     kept = items.filter(~window_is_late("window_end"))
     closed = kept.filter(F.unix_micros("window_end") <= _final_watermark_us(rows, delay_seconds))
-    return window_concat(closed.drop("window_start", "window_end"), "ts", seconds, ["ts", "_kind", "pos", "seq"]).select(
+    return window_concat(
+        closed.drop("window_start", "window_end"), "ts", seconds, ["ts", "_kind", "pos", "seq"], distinct_items=True
+    ).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
 
@@ -298,7 +313,7 @@ def window_concat_stream(
 ) -> DataFrame:
     """The closed windows a streaming run of the window job appends over the whole feed."""
     seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
-    return closed_windows(_valued_events(spark, tables_dir), seeds, seconds, delay_seconds)
+    return closed_windows(_valued_rows(spark, tables_dir), seeds, seconds, delay_seconds)
 
 
 def window_concat_restart(
@@ -313,11 +328,12 @@ def window_concat_restart(
 def kept_runs(rows: DataFrame, delay_seconds: float) -> DataFrame:
     """Device runs over the events a streaming run keeps, with ``final``: ts at most the final watermark.
 
-    ``rows``: distinct keyed feed rows (``seq, device_id, ts, value, batch_no``).
+    ``rows``: keyed feed rows (``seq, device_id, ts, value, batch_no``);
+    redelivered copies may be present and count once.
     """
     flagged = with_watermark_before(rows, delay_seconds)
     kept = flagged.filter(~is_late("ts")).select("seq", "device_id", "ts", "value")
-    runs = sequence_runs(kept, DEVICE, DEVICE_ORDER, "value")
+    runs = sequence_runs(kept, DEVICE, DEVICE_ORDER, "value", distinct=True)
     return runs.withColumn("final", F.unix_micros("ts") <= _final_watermark_us(rows, delay_seconds))
 
 
@@ -336,12 +352,12 @@ def released_distinct_runs(rows: DataFrame, delay_seconds: float = PATTERN_DELAY
 
 def followed_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
     """Followed-run matches a streaming run over the whole feed emits."""
-    return released_followed_runs(keyed_events(feed(spark, tables_dir)), delay_seconds)
+    return released_followed_runs(_keyed_rows(spark, tables_dir), delay_seconds)
 
 
 def distinct_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
     """Duplicate-free runs a streaming run over the whole feed emits."""
-    return released_distinct_runs(keyed_events(feed(spark, tables_dir)), delay_seconds)
+    return released_distinct_runs(_keyed_rows(spark, tables_dir), delay_seconds)
 
 
 # Reference SQL (DuckDB dialect, tables as views named after them) stating what

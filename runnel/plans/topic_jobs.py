@@ -68,7 +68,8 @@ def capitalize_job(spark: SparkSession, tables_dir: str, topics: Sequence[str] =
 
 def window_items(records: DataFrame, literals: DataFrame) -> DataFrame:
     """Items of the window job: records with a value, and literals stamped with the
-    smallest record timestamp. ``_kind`` puts literals before records on ties."""
+    smallest record timestamp. ``_kind`` puts literals before records on ties.
+    Archive copies may still be present; they are identical items."""
     recs = records.filter(F.col("value").isNotNull()).select(
         F.col("timestamp").alias("ts"),
         F.lit(1).alias("_kind"),
@@ -92,8 +93,9 @@ def window_items(records: DataFrame, literals: DataFrame) -> DataFrame:
 def window_concat_job(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC, seconds: int = 10) -> DataFrame:
     """Unkeyed tumbling-window concatenation of a topic plus the job's literals."""
     seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
-    items = window_items(topic_records(spark, tables_dir, [topic], ["timestamp", "value"]), seeds)
-    return window_concat(items, "ts", seconds, ["ts", "_kind", "pos", "partition", "offset"]).select(
+    items = window_items(raw_records(spark, tables_dir, [topic]), seeds)
+    order = ["ts", "_kind", "pos", "partition", "offset"]
+    return window_concat(items, "ts", seconds, order, distinct_items=True).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
 

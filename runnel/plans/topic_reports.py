@@ -22,6 +22,7 @@ from runnel.sources.literals import job_literals
 from runnel.sources.offsets import read_from, start_offsets
 from runnel.sources.sinks import encode_for_topic
 from runnel.sources.tables import read_table
+from runnel.sources.topic import for_topics
 
 # Names of the record checks, in the order they are reported.
 VALIDATION_CHECKS = ("bad_timestamp_type", "empty_value", "malformed_key", "malformed_utf8", "null_value")
@@ -194,11 +195,12 @@ def tumbling_window_counts(spark: SparkSession, tables_dir: str, topic: str = MA
 
 def keyed_window_concat(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC, seconds: int = 10) -> DataFrame:
     """Messages concatenated per first character and tumbling window."""
-    recs = topic_records(spark, tables_dir, [topic], ["timestamp", "value"]).filter(F.col("value").isNotNull())
+    recs = for_topics(read_table(spark, tables_dir, "topic_log"), [topic]).filter(F.col("value").isNotNull())
     items = recs.select("timestamp", "partition", "offset", decode_utf8("value").alias("value")).withColumn(
         "first_char", first_char("value")
     )
-    return window_concat(items, "timestamp", seconds, ["timestamp", "partition", "offset"], keys=["first_char"]).select(
+    order = ["timestamp", "partition", "offset"]
+    return window_concat(items, "timestamp", seconds, order, keys=["first_char"], distinct_items=True).select(
         "first_char", "window_start", "window_end", F.col("n_items").cast("long"), "value"
     )
 

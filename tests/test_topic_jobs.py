@@ -244,3 +244,20 @@ def test_group_until_duplicate_readings_on_tables(spark, tables):
     got_copy = {tuple(r) for r in feedr.group_until_duplicate_drop_copy(spark, tables).collect()}
     assert got_all == want_all
     assert got_copy == want_copy
+
+
+def test_keyed_window_concat(spark, tables):
+    recs = [r for r in _records(tables, {"svc.status"}) if r["value"] is not None]
+    recs.sort(key=lambda r: (_ts(r["timestamp"]), r["partition"], r["offset"]))
+    want = {}
+    for r in recs:
+        text = _text(r["value"])
+        us = int((_ts(r["timestamp"]) - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+        k = (text[:1], us - us % 10_000_000)
+        n, v = want.get(k, (0, ""))
+        want[k] = (n + 1, v + text)
+    got = {
+        (r["first_char"], int((r["window_start"] - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)): (r["n_items"], r["value"])
+        for r in topic_reports.keyed_window_concat(spark, tables).collect()
+    }
+    assert got == want

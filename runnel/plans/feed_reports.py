@@ -17,7 +17,7 @@ from runnel.operators import groups as G
 from runnel.operators import patterns as P
 from runnel.operators.windows import distinct_concat_aggs, rollup_concat, window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
-from runnel.sources.feed import EVENT_COLUMNS, distinct_events, is_late, keyed_events, window_is_late, with_watermark_before
+from runnel.sources.feed import EVENT_COLUMNS, distinct_events, is_late, window_is_late, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
 

@@ -220,9 +220,11 @@ def drop_all_groups(runs: DataFrame, keys: Sequence[str], chunk_rows: int = 65_5
 def drop_copy_groups(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Groups under the drop-the-copy reading: ``group_no, end_pos, closed, value``.
 
-    The group is every distinct value seen so far, so a key's state cannot
-    be cut into independent pieces; each key is scanned in order by one
-    pandas function call.
+    The group is every distinct value seen so far, ordered by last
+    occurrence, so a key cannot be cut into independent pieces. Rows are
+    hash-partitioned by key, sorted by position inside each partition and
+    streamed through one state machine per partition, batch by batch: the
+    only state is the current key's member list, never the key's events.
     """
     keys = list(keys)
     ship_package(runs.sparkSession)
@@ -235,21 +237,28 @@ def drop_copy_groups(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
             T.StructField("value", T.StringType()),
         ]
     )
+    names = [f.name for f in schema.fields]
+    ordered = runs.select(*keys, "pos", "value").repartition(*keys).sortWithinPartitions(*keys, "pos")
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        members: dict[str, None] = {}
-        rows, g = [], 0
-        for j, v in enumerate(pdf["value"].tolist(), start=1):
-            if v in members:
-                g += 1
-                rows.append((g, j - 1, True, ":".join(members)))
-                del members[v]
-            members[v] = None
-        g += 1
-        rows.append((g, len(pdf), False, ":".join(members)))
-        out = pd.DataFrame(rows, columns=["group_no", "end_pos", "closed", "value"])
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        return out
+    def run(batches):
+        current, members, g, last = None, {}, 0, 0
+        for batch in batches:
+            out = []
+            key_rows = zip(*[batch[k].tolist() for k in keys]) if keys else iter(())
+            for key, pos, v in zip(key_rows, batch["pos"].tolist(), batch["value"].tolist()):
+                if key != current:
+                    if current is not None:
+                        out.append((*current, g + 1, last, False, ":".join(members)))
+                    current, members, g = key, {}, 0
+                if v in members:
+                    g += 1
+                    out.append((*key, g, pos - 1, True, ":".join(members)))
+                    del members[v]
+                members[v] = None
+                last = pos
+            if out:
+                yield pd.DataFrame(out, columns=names)
+        if current is not None:
+            yield pd.DataFrame([(*current, g + 1, last, False, ":".join(members))], columns=names)
 
-    return scan_groups(runs.select(*keys, "pos", "value"), keys, "pos", scan, schema)
+    return ordered.mapInPandas(run, schema)

@@ -76,6 +76,10 @@ def with_context(
     spread = runs.withColumn("_copy", F.explode(F.filter(copies, lambda s: s.isNotNull()))).select(
         "*", F.col("_copy.c").alias(_CHUNK), F.col("_copy.halo").alias("_halo")
     ).drop("_copy")
+    if not keys:
+        # One unkeyed sequence usually arrives in a single partition; spread
+        # its chunks over tasks before the window functions.
+        spread = spread.repartition(_CHUNK)
     w = Window.partitionBy(*keys, _CHUNK).orderBy("pos")
     trailing = w.rowsBetween(-(span - 1), 0)
     for c in columns:

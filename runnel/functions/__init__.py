@@ -8,7 +8,7 @@ from runnel.functions.text import (
     upper_text,
     valid_utf8,
 )
-from runnel.functions.time import epoch_window_start, utc_day
+from runnel.functions.time import epoch_window_start, stamp_ingestion_time, utc_day
 
 __all__ = [
     "STATES_PREFIX",
@@ -16,6 +16,7 @@ __all__ = [
     "epoch_window_start",
     "first_char",
     "render_states",
+    "stamp_ingestion_time",
     "upper_text",
     "utc_day",
     "valid_utf8",

@@ -6,7 +6,7 @@ on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _US_PER_SECOND = 1_000_000
@@ -36,3 +36,16 @@ def utc_day(ts: str | Column) -> Column:
     """Calendar day of ``ts`` in UTC, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(_US_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def stamp_ingestion_time(df: DataFrame, source_col: str = "timestamp", wall_clock: bool = False, name: str = "ingested_at") -> DataFrame:
+    """Add ``name``, the time each row was taken in.
+
+    By default the source's own timestamp column (a topic record's append or
+    create time), which replays the same way every time. With ``wall_clock``
+    the current time instead, as a job stamping records when it reads them
+    does; Spark fixes it once per query or micro-batch, so it cannot order
+    rows within one.
+    """
+    stamp = F.current_timestamp() if wall_clock else F.col(source_col)
+    return df.withColumn(name, stamp)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.text import STATES_PREFIX, decode_utf8, upper_text
+from runnel.functions.time import stamp_ingestion_time
 from runnel.operators import patterns as P
 from runnel.operators.windows import window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
@@ -197,18 +198,12 @@ def window_concat_wallclock(spark: SparkSession, tables_dir: str, topic: str = M
     """
     recs = arrival_ordered_records(spark, tables_dir, topic).filter(F.col("value").isNotNull())
     seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
-    items = recs.select(
-        F.current_timestamp().alias("read_at"),
-        F.lit(1).alias("_kind"),
-        F.col("arrival"),
-        decode_utf8("value").alias("value"),
+    read = stamp_ingestion_time(recs, wall_clock=True, name="read_at")
+    lits = stamp_ingestion_time(seeds, wall_clock=True, name="read_at")
+    items = read.select(
+        "read_at", F.lit(1).alias("_kind"), F.col("arrival"), decode_utf8("value").alias("value")
     ).unionByName(
-        seeds.select(
-            F.current_timestamp().alias("read_at"),
-            F.lit(0).alias("_kind"),
-            F.col("pos").cast("long").alias("arrival"),
-            "value",
-        )
+        lits.select("read_at", F.lit(0).alias("_kind"), F.col("pos").cast("long").alias("arrival"), "value")
     )
     return window_concat(items, "read_at", seconds, ["_kind", "arrival"]).select(
         "window_start", "window_end", F.col("n_items").cast("long"), "value"

@@ -154,3 +154,12 @@ def test_drop_all_parallel_chain_matches_sequential(spark, chunk):
         got = sorted((r["group_no"], r["start_pos"], r["end_pos"], r["closed"], r["value"]) for r in out if r["device_id"] == k)
         want = [(g + 1, *grp) for g, grp in enumerate(_drop_all_brute(values))]
         assert got == want
+
+
+def test_ingestion_time_stamp(spark):
+    from runnel.functions.time import stamp_ingestion_time
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 1),)], "timestamp timestamp")
+    assert stamp_ingestion_time(df).first()["ingested_at"] == dt.datetime(2026, 3, 2, 1)
+    wall = stamp_ingestion_time(df, wall_clock=True).first()["ingested_at"]
+    assert wall.year >= 2026 and wall != dt.datetime(2026, 3, 2, 1)

@@ -5,6 +5,12 @@ several exports. The table holds each (topic, partition, offset) once:
 writing it deduplicates, and merging a later export appends only the
 records the table does not hold yet (an anti-join on the record id), so
 merging the same export twice changes nothing.
+
+The table is partitioned by topic and partition. A merge reads back only
+the directories and offset ranges the export covers: the export's offset
+range per topic partition (one small row each) becomes a filter that Spark
+turns into directory pruning and row-group skipping, so a merge costs about
+the size of the export, not of the archive.
 """
 
 from __future__ import annotations
@@ -12,15 +18,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runnel.sources.topic import RECORD_ID, TOPIC_RECORD_SCHEMA, distinct_records, read_archive
 
 COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
+LAYOUT = ["topic", "partition"]
 
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Write the deduplicated records as a new table, partitioned by topic."""
-    distinct_records(records.select(*COLUMNS)).write.mode("errorifexists").partitionBy("topic").parquet(path)
+    distinct_records(records.select(*COLUMNS)).write.mode("errorifexists").partitionBy(*LAYOUT).parquet(path)
 
 
 def merge_export(spark: SparkSession, path: str, export: DataFrame) -> int:
@@ -28,13 +36,23 @@ def merge_export(spark: SparkSession, path: str, export: DataFrame) -> int:
     if not os.path.exists(path):
         write_archive(export, path)
         return read_archive_table(spark, path).count()
-    current = read_archive_table(spark, path).select(*RECORD_ID)
-    fresh = distinct_records(export.select(*COLUMNS)).join(current, RECORD_ID, "left_anti")
-    fresh = fresh.cache()
+    export = distinct_records(export.select(*COLUMNS)).cache()
+    spans = export.groupBy(*LAYOUT).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not spans:
+        export.unpersist()
+        return 0
+    covered = F.lit(False)
+    for s in spans:
+        covered = covered | (
+            (F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"]) & F.col("offset").between(s["lo"], s["hi"])
+        )
+    current = read_archive_table(spark, path).filter(covered).select(*RECORD_ID)
+    fresh = export.join(current, RECORD_ID, "left_anti").cache()
     added = fresh.count()
     if added:
-        fresh.write.mode("append").partitionBy("topic").parquet(path)
+        fresh.write.mode("append").partitionBy(*LAYOUT).parquet(path)
     fresh.unpersist()
+    export.unpersist()
     return added
 
 

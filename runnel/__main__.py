@@ -10,6 +10,7 @@ through the driver.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,13 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:
                 continue
-            params = list(getattr(fn, "__code__", None).co_varnames[:2]) if hasattr(fn, "__code__") else []
-            if params == ["spark", "tables_dir"]:
+            try:
+                params = list(inspect.signature(fn).parameters.values())
+            except (TypeError, ValueError):
+                continue
+            head = [p.name for p in params[:2]]
+            rest_optional = all(p.default is not p.empty or p.kind is p.VAR_KEYWORD for p in params[2:])
+            if head == ["spark", "tables_dir"] and rest_optional:
                 found[name] = fn
     return found
 

@@ -26,13 +26,13 @@ DEVICE_ORDER = ["ts", "seq"]
 PATTERN_DELAY_SECONDS = 600.0
 
 
-def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "status_events")
 
 
 def device_runs(spark: SparkSession, tables_dir: str, **tuning) -> DataFrame:
     """Keyed events with ``pos``, ``prev_pos`` and ``run_start`` per device."""
-    ev = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    ev = _feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
     return sequence_runs(ev.select("seq", "device_id", "ts", "value"), DEVICE, DEVICE_ORDER, "value", distinct=True, **tuning)
 
 
@@ -41,7 +41,7 @@ def device_runs(spark: SparkSession, tables_dir: str, **tuning) -> DataFrame:
 
 def status_feed_ingest(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
     """Distinct feed rows with a flag for rows below the previous batch's watermark."""
-    return flag_late_rows(distinct_events(feed(spark, tables_dir), EVENT_COLUMNS), delay_seconds)
+    return flag_late_rows(distinct_events(_feed(spark, tables_dir), EVENT_COLUMNS), delay_seconds)
 
 
 def flag_late_rows(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
@@ -72,7 +72,7 @@ def feed_late_rows_per_batch(
 
 def uppercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct feed message upper-cased (full Unicode mapping)."""
-    return distinct_events(feed(spark, tables_dir), ("value",)).select("seq", upper_text("value").alias("value"))
+    return distinct_events(_feed(spark, tables_dir), ("value",)).select("seq", upper_text("value").alias("value"))
 
 
 # ---------------------------------------------------------------- patterns
@@ -158,7 +158,7 @@ def match_flat_select(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def length_tiebreak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device events ranked by time, longer messages first on equal timestamps."""
-    ev = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    ev = _feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
     ev = ev.select("seq", "device_id", "ts", "value").withColumn("_neg_len", -F.char_length("value"))
     ranked = sequence_positions(ev, DEVICE, ["ts", "_neg_len", "seq"], distinct=True)
     return ranked.select("seq", "device_id", "ts", "value", F.col("pos").alias("rank"))
@@ -202,17 +202,17 @@ def device_window_concat(spark: SparkSession, tables_dir: str, seconds: int = 10
 
 def _keyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows with a device and a value, redelivered copies still present."""
-    rows = feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    rows = _feed(spark, tables_dir).filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
     return rows.select(*EVENT_COLUMNS)
 
 
 def _valued_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed rows with a value, redelivered copies still present."""
-    return feed(spark, tables_dir).filter(F.col("value").isNotNull()).select("seq", "ts", "value", "batch_no", "arrived_at")
+    return _feed(spark, tables_dir).filter(F.col("value").isNotNull()).select("seq", "ts", "value", "batch_no", "arrived_at")
 
 
 def _valued_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_events(feed(spark, tables_dir).filter(F.col("value").isNotNull()), ("ts", "value", "batch_no", "arrived_at"))
+    return distinct_events(_feed(spark, tables_dir).filter(F.col("value").isNotNull()), ("ts", "value", "batch_no", "arrived_at"))
 
 
 def concat_rollup(spark: SparkSession, tables_dir: str, fine_seconds: int = 10, coarse_seconds: int = 3600) -> DataFrame:
@@ -239,7 +239,7 @@ def _final_watermark_us(rows: DataFrame, delay_seconds: float):
 
 def watermark_close(spark: SparkSession, tables_dir: str, seconds: int = 3600, delay_seconds: float = 0.0) -> DataFrame:
     """Events per hourly window, each window once the watermark passed its end; late rows dropped."""
-    rows = distinct_events(feed(spark, tables_dir), ("ts", "batch_no"))
+    rows = distinct_events(_feed(spark, tables_dir), ("ts", "batch_no"))
     wm = with_watermark_before(rows, delay_seconds)
     wm = wm.withColumn("window_start", epoch_window_start("ts", seconds)).withColumn(
         "window_end", window_end("window_start", seconds)

@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.sources.topic import RECORD_ID, TOPIC_RECORD_SCHEMA, distinct_records, read_archive
+from runnel.sources.topic import RECORD_ID, TOPIC_RECORD_SCHEMA, distinct_records
 
 COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
 LAYOUT = ["topic", "partition"]
@@ -60,7 +60,3 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """The archive table with the topic-record columns in their usual order."""
     return spark.read.parquet(path).select(*COLUMNS)
 
-
-def archive_from_export(spark: SparkSession, export_path: str) -> DataFrame:
-    """Read one export file or folder with the topic-record schema."""
-    return read_archive(spark, export_path)

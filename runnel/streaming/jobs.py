@@ -27,7 +27,6 @@ from runnel.sources.topic import RECORD_ID, read_archive_stream
 
 STAMPED_SEED_SCHEMA = T.StructType([*SEED_SCHEMA.fields, T.StructField("ts", T.TimestampType())])
 CAPITALIZE_COLUMNS = ["topic", "partition", "offset", "pos", "value"]
-WINDOW_COLUMNS = ["window_start", "window_end", "n_items", "value"]
 
 
 def single_watermark(spark: SparkSession) -> None:

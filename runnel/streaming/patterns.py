@@ -29,14 +29,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runnel.functions.text import STATES_PREFIX
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("device_id", T.LongType()),
-        T.StructField("start_pos", T.LongType()),
-        T.StructField("end_pos", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
+def output_schema(key: str, key_type: T.DataType = T.LongType()) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField(key, key_type),
+            T.StructField("start_pos", T.LongType()),
+            T.StructField("end_pos", T.LongType()),
+            T.StructField("value", T.StringType()),
+        ]
+    )
+
+
+OUTPUT_SCHEMA = output_schema("device_id")
 
 STATE_SCHEMA = T.StructType(
     [
@@ -77,7 +81,7 @@ def advance(
     return j, run_start, run_values, out
 
 
-def _emitter(followed: bool):
+def _emitter(followed: bool, key_name: str = "device_id"):
     def emit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
         if state.exists:
@@ -112,7 +116,7 @@ def _emitter(followed: bool):
         if rows:
             yield pd.DataFrame(
                 {
-                    "device_id": [device] * len(rows),
+                    key_name: [device] * len(rows),
                     "start_pos": [r[0] for r in rows],
                     "end_pos": [r[1] for r in rows],
                     "value": [r[2] for r in rows],
@@ -122,22 +126,64 @@ def _emitter(followed: bool):
     return emit
 
 
-def device_run_stream(feed: DataFrame, followed: bool, delay_seconds: float = 600.0) -> DataFrame:
-    """Matches of each device released as the watermark makes events final.
+def run_stream(
+    rows: DataFrame, key: str, ts: str, seq: str, value: str, followed: bool, delay_seconds: float
+) -> DataFrame:
+    """Matches per ``key`` released as the watermark on ``ts`` makes events final.
 
-    ``feed`` is a streaming frame with ``seq, device_id, ts, value``; rows
-    without a device or value are ignored.
+    Events of a key are ordered by ``ts`` then the numeric ``seq``; rows with
+    an equal ``seq`` in flight are one event. ``key``, ``value`` must not be null.
     """
     delay = f"{int(round(delay_seconds * 1000))} milliseconds"
-    rows = (
-        feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
-        .withWatermark("ts", delay)
-        .select("device_id", "seq", "ts", F.unix_micros("ts").alias("ts_us"), "value")
+    prepared = rows.withWatermark(ts, delay).select(
+        F.col(key).alias(key),
+        F.col(seq).alias("seq"),
+        F.col(ts).alias("ts"),
+        F.unix_micros(F.col(ts)).alias("ts_us"),
+        F.col(value).alias("value"),
     )
-    return rows.groupBy("device_id").applyInPandasWithState(
-        _emitter(followed),
-        OUTPUT_SCHEMA,
+    return prepared.groupBy(key).applyInPandasWithState(
+        _emitter(followed, key),
+        output_schema(key, rows.schema[key].dataType),
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def device_run_stream(feed: DataFrame, followed: bool, delay_seconds: float = 600.0) -> DataFrame:
+    """Matches of each device released as the watermark makes events final.
+
+    ``feed`` is a streaming frame with ``seq, device_id, ts, value``; rows
+    without a device or value are ignored.
+    """
+    kept = feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
+    return run_stream(kept, "device_id", "ts", "seq", "value", followed, delay_seconds)
+
+
+# Offsets stay below 2**40 per partition, so partition and offset fold into
+# one increasing tie-break number.
+_OFFSET_BITS = 40
+
+
+def record_tiebreak() -> F.Column:
+    """``(partition, offset)`` as one number that sorts the same way."""
+    return F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
+
+
+def topic_run_stream(records: DataFrame, followed: bool, delay_seconds: float) -> DataFrame:
+    """The pattern jobs over one topic as a stream: one unkeyed sequence of
+    decoded texts ordered by timestamp, partition and offset.
+
+    An unkeyed sequence is a single state key, so it runs in one task per
+    micro-batch; each batch only touches the open run and unfinished rows.
+    """
+    from runnel.functions.text import decode_utf8
+
+    rows = records.filter(F.col("value").isNotNull()).select(
+        F.lit(0).cast("long").alias("_sequence"),
+        "timestamp",
+        record_tiebreak().alias("_tiebreak"),
+        decode_utf8("value").alias("text"),
+    )
+    return run_stream(rows, "_sequence", "timestamp", "_tiebreak", "text", followed, delay_seconds).drop("_sequence")

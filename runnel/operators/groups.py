@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runnel.operators.patterns import longest_runs, max_run_length
+from runnel.operators.patterns import longest_runs
 from runnel.plans.sequence import sequence_positions
 from runnel.session import reuse, ship_package
 
@@ -124,9 +124,13 @@ def drop_all_groups(runs: DataFrame, keys: Sequence[str], chunk_rows: int = 65_5
     spark = runs.sparkSession
     ship_package(spark)
     runs = reuse(runs)
-    m = max(1, max_run_length(runs))
+    # Two scalars: the longest run (bounds a group) and the longest key.
+    bounds = runs.agg(F.max(F.col("pos") - F.col("run_start") + 1).alias("m"), F.max("pos").alias("n")).first()
+    m = max(1, int(bounds["m"] or 0))
     chunk = max(int(chunk_rows), m + 1)
     key_fields = _key_fields(runs, keys)
+    if int(bounds["n"] or 0) <= chunk:
+        return _single_chunk_groups(runs, keys, key_fields)
     sizes = runs.groupBy(*keys).agg(F.max("pos").alias("_n"))
     frame = reuse(_chunk_frame(runs, keys, chunk, m).join(sizes, keys))
 
@@ -217,6 +221,39 @@ def drop_all_groups(runs: DataFrame, keys: Sequence[str], chunk_rows: int = 65_5
     return numbered.select(*keys, F.col("pos").alias("group_no"), "start_pos", "end_pos", "closed", "value")
 
 
+def _single_chunk_groups(runs: DataFrame, keys: list[str], key_fields: list[T.StructField]) -> DataFrame:
+    """Every key fits in one chunk: follow each key's chain in one scan and
+    number its groups there."""
+    schema = T.StructType(
+        [
+            *key_fields,
+            T.StructField("group_no", T.LongType()),
+            T.StructField("start_pos", T.LongType()),
+            T.StructField("end_pos", T.LongType()),
+            T.StructField("closed", T.BooleanType()),
+            T.StructField("value", T.StringType()),
+        ]
+    )
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pos = pdf["pos"].to_numpy(np.int64)
+        rs = pdf["run_start"].to_numpy(np.int64)
+        vals = pdf["value"].tolist()
+        out, s, g = [], 1, 0
+        while s != _INF and s <= len(vals):
+            nxt = _next_start(pos, rs, s)
+            end = len(vals) if nxt == _INF else nxt - 1
+            g += 1
+            out.append((g, s, end, nxt != _INF, ":".join(vals[s - 1 : end])))
+            s = nxt
+        res = pd.DataFrame(out, columns=["group_no", "start_pos", "end_pos", "closed", "value"])
+        for k in reversed(keys):
+            res.insert(0, k, pdf[k].iloc[0])
+        return res
+
+    return scan_groups(runs.select(*keys, "pos", "run_start", "value"), keys, "pos", chain, schema)
+
+
 def drop_copy_groups(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Groups under the drop-the-copy reading: ``group_no, end_pos, closed, value``.
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runnel.sources.feed import read_feed_stream
-from runnel.streaming.jobs import _finish, single_watermark
+from runnel.streaming.jobs import _finish, _start
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -67,18 +67,11 @@ def ingest_stream(
     checkpoint: str,
     delay_seconds: float = 600.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest: feed files in, flagged distinct rows appended to ``output_dir``."""
     out = ingest_frame(read_feed_stream(spark, feed_dir, 1), delay_seconds)
-    single_watermark(spark)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
 
 
 def run_ingest(spark: SparkSession, *args, **kwargs) -> None:

@@ -14,6 +14,7 @@ the running query.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,51 @@ STAMPED_SEED_SCHEMA = T.StructType([*SEED_SCHEMA.fields, T.StructField("ts", T.T
 CAPITALIZE_COLUMNS = ["topic", "partition", "offset", "pos", "value"]
 
 
-def single_watermark(spark: SparkSession) -> None:
-    """Judge late rows by the watermark of the current batch.
+# Judge late rows by the watermark of the current batch. These jobs have one
+# stateful operator. By default Spark drops input rows against the previous
+# batch's watermark (so chains of stateful operators line up) while closing
+# state with the current one; with a single operator that lets a row into a
+# window that closes in the same batch. One watermark for both makes a row
+# late exactly when its window was closed by the batch before it.
+SINGLE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-    These jobs have one stateful operator. By default Spark drops input rows
-    against the previous batch's watermark (so chains of stateful operators
-    line up) while closing state with the current one; with a single
-    operator that lets a row into a window that closes in the same batch.
-    Using one watermark for both makes a row late exactly when its window
-    was closed by the watermark of the batch before it.
+
+@contextmanager
+def query_conf(spark: SparkSession, state_partitions: int | None = None):
+    """Settings for the query started inside the block only.
+
+    A streaming query copies the session's settings when it starts, so they
+    are set around ``start()`` and restored afterwards. ``state_partitions``
+    fixes the number of state partitions of a new checkpoint (a restarted
+    query keeps the number its checkpoint recorded).
     """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    settings = dict(SINGLE_WATERMARK)
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _start(spark: SparkSession, out: DataFrame, output_dir: str, checkpoint: str, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Append ``out`` to a Parquet folder with a checkpoint."""
+    writer = (
+        out.writeStream.format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with query_conf(spark, state_partitions):
+        return writer.start()
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -78,19 +113,13 @@ def capitalize_stream(
     job_name: str = "capitalize",
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the upper-casing job; with ``available_now`` it stops once caught up."""
     records = read_archive_stream(spark, archive_dir, max_files_per_trigger)
     literals = read_literal_stream(spark, literal_dir).filter(F.col("job_name") == job_name)
     out = capitalize_frame(records, literals, topics)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
 
 
 def run_capitalize(spark: SparkSession, *args, **kwargs) -> None:
@@ -141,6 +170,7 @@ def window_concat_stream(
     seconds: int = 10,
     delay_seconds: float = 0.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the unkeyed window job over the feed landing in ``feed_dir``.
 
@@ -157,15 +187,7 @@ def window_concat_stream(
         .select("ts", F.lit(0).alias("_kind"), F.col("pos").cast("int").alias("pos"), F.lit(None).cast("long").alias("seq"), "value")
     )
     out = window_concat_frame(feed_items.unionByName(lits), seconds, delay_seconds)
-    single_watermark(spark)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
 
 
 def first_batch_stamp(spark: SparkSession, first_batch_path: str):
@@ -189,20 +211,13 @@ def device_runs_stream(
     followed: bool,
     delay_seconds: float = 600.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a per-device pattern job (followed or distinct runs) over the landing feed."""
     from runnel.streaming.patterns import device_run_stream
 
     out = device_run_stream(read_feed_stream(spark, feed_dir, 1), followed, delay_seconds)
-    single_watermark(spark)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
 
 
 def run_device_runs(spark: SparkSession, *args, **kwargs) -> None:
@@ -220,6 +235,7 @@ def topic_runs_stream(
     starts: DataFrame | None = None,
     delay_seconds: float = 86_400.0,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a pattern job over a topic's landing records (followed or all runs).
 
@@ -234,15 +250,7 @@ def topic_runs_stream(
     if starts is not None:
         records = read_from(records, starts)
     out = topic_run_stream(records, followed, delay_seconds)
-    single_watermark(spark)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
 
 
 def run_topic_runs(spark: SparkSession, *args, **kwargs) -> None:

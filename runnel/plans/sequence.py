@@ -28,7 +28,10 @@ slices before it is small and comes from per-slice summaries:
 The summaries are joined on exactly the exchange keys, so the event rows are
 not shuffled again; only first occurrences inside hot slices take one extra
 (small) shuffle. The hot-key table is a top-k of at most ``max_hot_keys``
-rows, so collecting and broadcasting it is bounded. When no key is hot the
+rows, so collecting and broadcasting it is bounded. Slices that still hold
+too many events (a burst inside one slice width, or many events with one
+timestamp) are cut once more, by finer time or by the next order column.
+When no key is hot the
 plan is the plain one: a single exchange on the key and three window
 functions.
 """
@@ -121,6 +124,78 @@ def _slices(df: DataFrame, keys: list[str], time_col: str, hot: DataFrame) -> Da
     ).withColumn("_hot", F.col("_width").isNotNull()).drop("_t0", "_width")
 
 
+_SUB_BITS = 20
+
+
+def _refine_slices(x: DataFrame, keys: list[str], order: list[str], chunk_rows: int, max_heavy: int) -> DataFrame:
+    """Split slices that still hold more than twice ``chunk_rows`` events.
+
+    A slice spanning several timestamps is cut again by a finer time width;
+    a slice of one timestamp (a burst of events with equal time) is cut by
+    ranges of the next, numeric order column. The slice number becomes
+    ``slice * 2**20 + sub``, which keeps slices in event order. The heavy
+    slice list is a top-k of at most ``max_heavy`` rows (a proven bound).
+    """
+    tie = order[1] if len(order) > 1 and isinstance(
+        x.schema[order[1]].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+    ) else None
+    ts_us = _as_number(x, order[0])
+    tie_col = F.col(tie).cast("long") if tie else F.lit(0).cast("long")
+    stats = (
+        x.filter(F.col("_hot"))
+        .groupBy(*keys, SLICE)
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(ts_us).alias("_t0"),
+            F.max(ts_us).alias("_t1"),
+            F.min(tie_col).alias("_s0"),
+            F.max(tie_col).alias("_s1"),
+        )
+    )
+    parts = F.least(F.lit((1 << _SUB_BITS) - 1), F.ceil(F.col("_n") * F.lit(_OVERSAMPLE) / F.lit(chunk_rows)))
+    by_time = F.col("_t1") > F.col("_t0")
+    heavy = (
+        stats.filter(F.col("_n") > F.lit(2 * chunk_rows))
+        .orderBy(F.col("_n").desc())
+        .limit(max_heavy)
+        .select(
+            *keys,
+            SLICE,
+            by_time.alias("_by_time"),
+            F.when(by_time, F.col("_t0")).otherwise(F.col("_s0")).alias("_base"),
+            F.greatest(
+                F.lit(1),
+                F.ceil((F.when(by_time, F.col("_t1") - F.col("_t0")).otherwise(F.col("_s1") - F.col("_s0")) + 1) / parts),
+            )
+            .cast("long")
+            .alias("_sub_width"),
+        )
+    )
+    rows = heavy.collect()
+    if not rows:
+        return x
+    table = x.sparkSession.createDataFrame(rows, heavy.schema)
+    y = x.join(F.broadcast(table), [*keys, SLICE], "left")
+    sub = F.when(F.col("_by_time").isNull(), F.lit(0)).otherwise(
+        F.floor((F.when(F.col("_by_time"), ts_us).otherwise(tie_col) - F.col("_base")) / F.col("_sub_width"))
+    )
+    return y.withColumn(SLICE, (F.col(SLICE) * F.lit(1 << _SUB_BITS) + sub).cast("long")).drop(
+        "_by_time", "_base", "_sub_width"
+    )
+
+
+def _sliced(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame, chunk_rows: int, max_heavy: int) -> DataFrame:
+    """Slice hot keys by time, then refine heavy slices up to three times
+    (slice numbers stay below 2**63)."""
+    x = _slices(df, keys, order[0], hot)
+    for _ in range(3):
+        refined = _refine_slices(x, keys, order, chunk_rows, max_heavy)
+        if refined is x:
+            break
+        x = refined
+    return x
+
+
 def _simple_runs(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
     """No hot key: one exchange on the key, then three window functions."""
     w = Window.partitionBy(*keys).orderBy(*_order(order))
@@ -167,7 +242,7 @@ def sequence_runs(
             df = df.repartition(*keys).distinct()
         out = _simple_runs(df, keys, order, value)
         return out.drop(_GLOBAL_KEY) if drop_key else out
-    x = _slices(df, keys, order[0], hot_table)
+    x = _sliced(df, keys, order, hot_table, chunk_rows, max_hot_keys)
     by_slice = [*keys, SLICE]
     if distinct:
         x = x.repartition(*by_slice).distinct()
@@ -283,7 +358,7 @@ def sequence_positions(
         w = Window.partitionBy(*keys).orderBy(*_order(order))
         out = df.withColumn("pos", F.row_number().over(w).cast("long"))
         return out.drop(_GLOBAL_KEY) if drop_key else out
-    x = _slices(df, keys, order[0], hot_table)
+    x = _sliced(df, keys, order, hot_table, chunk_rows, max_hot_keys)
     by_slice = [*keys, SLICE]
     if distinct:
         x = x.repartition(*by_slice).distinct()

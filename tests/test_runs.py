@@ -175,3 +175,35 @@ def test_context_halo_matches_unchunked(spark):
     small = _pairs(P.all_runs(runs, ["k"], value="value", chunk_rows=7), ("k", "start_pos", "end_pos", "value"))
     large = _pairs(P.all_runs(runs, ["k"], value="value"), ("k", "start_pos", "end_pos", "value"))
     assert small == large
+
+
+@pytest.mark.parametrize("chunk", [10, 25])
+def test_bursts_of_equal_timestamps_are_split(spark, chunk):
+    # Made-up sequence: a hot key whose events mostly share one timestamp.
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        ts = BASE if 50 <= i < 350 else BASE + dt.timedelta(seconds=i)
+        rows.append((1, i, ts, rng.choice("abcdefg")))
+    rows += [(2, i, BASE + dt.timedelta(seconds=i), rng.choice("ab")) for i in range(30)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    runs = sequence_runs(df, ["k"], ["ts", "seq"], "value", chunk_rows=chunk)
+    got = {(r["k"], r["seq"]): (r["pos"], r["prev_pos"], r["run_start"]) for r in runs.collect()}
+    for k in (1, 2):
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2], r[1]))
+        for (j, prev, rs), r in zip(brute.positions([r[3] for r in mine]), mine):
+            assert got[(k, r[1])] == (j, prev, rs)
+    positions = sequence_positions(df, ["k"], ["ts", "seq"], chunk_rows=chunk).collect()
+    assert sorted(r["pos"] for r in positions if r["k"] == 1) == list(range(1, 401))
+
+
+def test_burst_slices_end_up_small(spark):
+    from runnel.plans.sequence import SLICE, _sliced, hot_keys
+
+    # Made-up hot key: 300 of its 400 events share one timestamp.
+    rows = [(1, i, BASE if 50 <= i < 350 else BASE + dt.timedelta(seconds=i), "v") for i in range(400)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    hot = hot_keys(df, ["k"], "ts", 10)
+    sliced = _sliced(df, ["k"], ["ts", "seq"], hot, 10, 16)
+    sizes = [r["count"] for r in sliced.groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 20

@@ -158,3 +158,40 @@ def test_topic_pattern_stream_equals_batch_form(spark, sf001, scratch, followed)
     release = feedr.released_followed_runs if followed else feedr.released_distinct_runs
     want = release(rows, 6 * 3600.0).drop("device_id")
     _same(spark.read.parquet(out), want)
+
+
+def test_window_stream_on_the_alert_fixture(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up feed: four landing files, stored out of order, with a late row.
+    day = dt.datetime(2024, 1, 1)
+    batches = [
+        [(2, 2, "CRITICAL"), (1, 1, "OK")],
+        [(3, 9, "WARN"), (4, 10, "x")],
+        [(5, 35, "y")],
+        [(6, 3, "late")],
+    ]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for b, rows in enumerate(batches):
+        table = pa.table(
+            {
+                "seq": pa.array([r[0] for r in rows], pa.int64()),
+                "device_id": pa.array([1] * len(rows), pa.int64()),
+                "ts": pa.array([day + dt.timedelta(seconds=r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+                "value": pa.array([r[2] for r in rows], pa.string()),
+                "batch_no": pa.array([b] * len(rows), pa.int32()),
+                "arrived_at": pa.array([day + dt.timedelta(seconds=40 + b)] * len(rows), pa.timestamp("us", tz="UTC")),
+            }
+        )
+        path = os.path.join(landing, f"batch_{b:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + b, 1_700_000_000 + b))
+    lit_dir = os.path.join(scratch, "literals")
+    S.stage_literals(spark, spark.createDataFrame([], "job_name string, pos int, value string"), lit_dir, F.lit(day))
+    out = os.path.join(scratch, "out")
+    S.run_window_concat(spark, landing, lit_dir, out, os.path.join(scratch, "ckpt"))
+    got = sorted((r["window_start"], r["n_items"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert got == [(day, 3, "OKCRITICALWARN"), (day + dt.timedelta(seconds=10), 1, "x")]

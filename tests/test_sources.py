@@ -51,3 +51,15 @@ def test_validated_and_ingested_tables(spark, sf001, scratch):
     feed_reports.write_ingested(ingested, os.path.join(scratch, "feed"), os.path.join(scratch, "late"))
     late = spark.read.parquet(os.path.join(scratch, "late")).agg(F.sum("n_late"), F.sum("n_rows")).first()
     assert late[0] == ingested.filter("late").count() and late[1] == ingested.count()
+
+
+def test_streaming_settings_stay_with_the_started_query(spark):
+    from runnel.streaming.jobs import query_conf
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    had = spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", None)
+    with query_conf(spark, state_partitions=3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple") == "false"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.conf.get("spark.sql.streaming.statefulOperator.allowMultiple", None) == had

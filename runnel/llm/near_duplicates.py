@@ -1,6 +1,6 @@
 """Near-duplicate documents by the similarity of their word shingles.
 
-A document's shingles give a MinHash signature of 32 values. Documents are
+A document's shingles give a MinHash signature of 64 values. Documents are
 posted under each pair of coordinate and value, and two documents with at
 least ``matches_needed`` postings in common are candidates. As in any search
 for a minimum overlap, only the rarest postings of each document, its prefix,
@@ -8,9 +8,11 @@ need to be joined: whoever has enough in common meets there. The remaining,
 longer lists are skipped, and their collisions counted for candidates alone.
 Candidates are linked if their full shingle sets are similar enough.
 
-Documents with equal shingle sets are one class from the start, so exact
-copies cost nothing further. Within a posting list, members are first compared
-with the smallest one only; then any two that are not yet connected.
+Groups of copies would make long posting lists, and all pairs of a list are
+never formed. Documents with equal shingle sets are one class from the start.
+The members of a list are compared with its smallest one, which connects most
+of a group. What shares a list and is still apart then meets by its rarest
+shingles, with the same prefix rule on the sets themselves.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from runnel.llm.words import LOWER_BYTES
 from runnel.session import ship_package
 from runnel.sources.tables import read_table
 
-COORDINATES = 32
+COORDINATES = 64
 #: Chance that a pair exactly at the similarity bound has too few matches to be found.
 MISS = 1e-6
 _SHINGLE_MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +74,7 @@ def _multipliers(coordinates: int) -> np.ndarray:
     return np.random.default_rng(5).integers(1, 2**63, (coordinates, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
+def signature(shingles: np.ndarray, coordinates: int) -> np.ndarray:
     """The smallest hash of the set under each of ``coordinates`` hash functions, as 32-bit values."""
     least = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
     with np.errstate(over="ignore"):
@@ -82,14 +84,14 @@ def signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarra
     return (_mixed(least) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def signatures(text: Column, words_each: int) -> Column:
+def signatures(text: Column, words_each: int, coordinates: int = COORDINATES) -> Column:
     """``n_shingles``, a digest of the whole set (null for an empty one) and its signature."""
 
     @F.arrow_udf("n_shingles long, set_key binary, signature array<int>")
     def signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             sets = (shingle_set(t.as_py(), words_each) for t in batch)
-            rows = [(len(s), xxh3_128_digest(s.tobytes()) if len(s) else None, signature(s) if len(s) else None) for s in sets]
+            rows = [(len(s), xxh3_128_digest(s.tobytes()) if len(s) else None, signature(s, coordinates) if len(s) else None) for s in sets]
             n, keys, values = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(n, pa.int64()), pa.array(keys, pa.binary()), pa.array(values, pa.list_(pa.int32()))],
@@ -110,6 +112,13 @@ def shingle_sets(text: Column, words_each: int) -> Column:
     return listed(text)
 
 
+def shared_by_rarity(postings: DataFrame) -> DataFrame:
+    """``id, ranked``: for each id of ``posting, id`` its postings that others share, rarest first."""
+    counts = postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("posting", "of")
+    shared = postings.join(written(counts, "shared-postings"), F.col("posting") == F.col("of"))
+    return shared.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("ranked"))
+
+
 def prefix_postings(classes: DataFrame, needed: int, coordinates: int = COORDINATES) -> DataFrame:
     """``posting, id``: the rarest postings of each class of ``id, signature`` that others share.
 
@@ -118,30 +127,47 @@ def prefix_postings(classes: DataFrame, needed: int, coordinates: int = COORDINA
     postings = classes.select("id", F.posexplode("signature").alias("coordinate", "value")).select(
         "id", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("posting")
     )
-    shared = written(
-        postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("posting", "of"), "shared-postings"
-    )
-    ranked = (
-        postings.join(shared, F.col("posting") == F.col("of"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("ranked"))
-    )
     # Of the first (coordinates - needed + 1) postings, those of this class alone come first.
     length = F.size("ranked") - F.lit(needed - 1)
-    return ranked.where(length > 0).select(F.explode(F.slice("ranked", 1, length)).alias("x"), "id").select("x.posting", "id")
+    ranked = shared_by_rarity(postings).where(length > 0)
+    return ranked.select(F.explode(F.slice("ranked", 1, length)).alias("x"), "id").select("x.posting", "id")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, needed: int, words_each: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that have enough matches and whose full sets are similar enough."""
-    side = lambda x: classes.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"))
-    matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    candidates = written(pairs.join(side("a"), "a").join(side("b"), "b").where(matches >= needed).select("a", "b"), "candidates")
-    involved = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).distinct()
-    sets = written(docs.join(involved, "id", "left_semi").select("id", shingle_sets(F.col("text"), words_each).alias("shingles")), "shingle-sets")
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
+def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Add ``column`` of both members to pairs ``a, b``."""
+    side = lambda x: rows.select(F.col("id").alias(x), F.col(column).alias(f"{column}_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     similar = both * 100 >= (F.size("shingles_a") + F.size("shingles_b") - both) * percent
-    return candidates.join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+    return with_both(pairs, sets, "shingles").where(similar).select("a", "b")
+
+
+def pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``id, component`` in different components that may be similar by size and rarest shingles.
+
+    The smaller set of a similar pair shares one of its first
+    ``size - 2p/(1+p) size + 1`` shingles, rarest first, with the first
+    ``size - p size + 1`` of the larger one.
+    """
+    shingles = sets.join(apart.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("posting"))
+    sizes = sets.select("id", F.size("shingles").alias("size")).join(apart, "id")
+    ranked = shared_by_rarity(shingles).join(sizes, "id")
+    alone = F.col("size") - F.size("ranked")
+    places = ranked.select("id", "component", "size", alone.alias("alone"), F.posexplode("ranked").alias("at", "x")).select(
+        "id", "component", "size", (F.col("alone") + F.col("at")).alias("at"), "x.posting"
+    )
+    prefix = written(places.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * percent / 100)), "set-prefixes")
+    small = prefix.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent))).alias("s")
+    s, l = (lambda c: F.col(f"s.{c}")), (lambda c: F.col(f"l.{c}"))
+    in_order = (s("size") < l("size")) | ((s("size") == l("size")) & (s("id") < l("id")))
+    most = F.least(s("size") - s("at"), l("size") - l("at"))  # what the sets can share from here on
+    enough = most * (100 + percent) >= (s("size") + l("size")) * percent
+    meet = (s("posting") == l("posting")) & (s("component") != l("component")) & in_order & enough
+    return small.join(prefix.alias("l"), meet).select(s("id").alias("a"), l("id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -161,19 +187,24 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     classes = written(known.groupBy("set_key").agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")), "classes")
     postings = written(prefix_postings(classes, needed), "postings")
 
+    # Like the text, the list of candidates grows with the corpus: never broadcast it.
+    candidates = written(postings.select("id").distinct(), "candidates")
+    texts = docs.join(candidates.hint("merge"), "id", "left_semi")
+    sets = written(texts.select("id", shingle_sets(F.col("text"), words_each).alias("shingles")), "shingle-sets")
+
     first = postings.groupBy("posting").agg(F.min("id").alias("b")).withColumnRenamed("posting", "of")
-    with_first = postings.join(written(first, "first-members"), F.col("posting") == F.col("of"))
-    links = written(confirmed(with_first.where("id <> b").select(F.col("id").alias("a"), "b").distinct(), classes, docs, needed, words_each, percent), "links")
-    found = connected_components(links)
+    pairs = postings.join(written(first, "first-members"), F.col("posting") == F.col("of")).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
+    matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    met = with_both(pairs, classes, "signature").where(matches >= needed).select("a", "b")
+    links = written(confirmed(met, sets, percent), "links")
 
+    found = connected_components(links)
     placed = written(
         postings.join(found, F.col("id") == F.col("node"), "left").select("posting", "id", F.coalesce("component", "id").alias("component")), "placed"
     )
     mixed = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = written(placed.join(mixed.select("posting"), "posting", "left_semi"), "apart")
-    other = apart.select("posting", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = apart.withColumnRenamed("id", "a").join(other, "posting").where("component < other").select("a", "b").distinct()
-    more = confirmed(rest, classes, docs, needed, words_each, percent)
+    apart = written(placed.join(written(mixed.select("posting"), "mixed"), "posting", "left_semi").select("id", "component").distinct(), "apart")
+    more = confirmed(pairs_apart(apart, sets, percent), sets, percent)
 
     component = written(connected_components(links.unionByName(more)), "components")
     members = written(

@@ -15,11 +15,10 @@ the size of the export, not of the archive.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runnel.sources.tables import folder_entries
 from runnel.sources.topic import RECORD_ID, TOPIC_RECORD_SCHEMA, distinct_records
 
 COLUMNS = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
@@ -33,7 +32,7 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 def merge_export(spark: SparkSession, path: str, export: DataFrame) -> int:
     """Append the export's records that the table lacks; return how many were added."""
-    if not os.path.exists(path):
+    if not folder_entries(spark, path):
         write_archive(export, path)
         return read_archive_table(spark, path).count()
     export = distinct_records(export.select(*COLUMNS)).cache()
@@ -58,5 +57,5 @@ def merge_export(spark: SparkSession, path: str, export: DataFrame) -> int:
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """The archive table with the topic-record columns in their usual order."""
-    return spark.read.parquet(path).select(*COLUMNS)
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path).select(*COLUMNS)
 

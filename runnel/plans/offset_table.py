@@ -13,13 +13,12 @@ a reader never sees a half-written table.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runnel.sources.offsets import latest_commits
-from runnel.sources.tables import read_table
+from runnel.sources.tables import folder_entries, read_table
 
 KEY = ["group_id", "topic", "partition"]
 COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_ts", "commit_id", "metadata"]
@@ -32,31 +31,29 @@ def merge_commits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_commits(both, KEY).select(*COLUMNS)
 
 
-def _versions(path: str) -> list[int]:
-    if not os.path.isdir(path):
-        return []
-    found = []
-    for name in os.listdir(path):
-        m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(path, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    found = [int(m.group(1)) for m in map(_VERSION.match, folder_entries(spark, path)) if m]
+    return [v for v in found if "_SUCCESS" in folder_entries(spark, _version_path(path, v))]
+
+
+def _version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/v{version:09d}"
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version of the table, or None when there is none."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(path, f"v{versions[-1]:09d}"))
+    return spark.read.parquet(_version_path(path, versions[-1]))
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of commits into the table at ``path`` and return the new version."""
-    versions = _versions(path)
+    versions = _versions(spark, path)
     nxt = (versions[-1] + 1) if versions else 0
     merged = merge_commits(read_current(spark, path), batch)
-    target = os.path.join(path, f"v{nxt:09d}")
+    target = _version_path(path, nxt)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

@@ -15,25 +15,18 @@ How it scales
 -------------
 A window partitioned by the sequence key alone would put a hot key (one
 device or one unkeyed topic holding a third of all rows) into one task. So
-each key with more than ``chunk_rows`` events is cut into contiguous time
-slices of roughly ``chunk_rows`` events, and all window functions run per
-``(key, slice)`` behind a single hash exchange. What a slice needs from the
-slices before it is small and comes from per-slice summaries:
+events are first range-partitioned by key and full order, and the number of
+its partition becomes each event's slice. Any number of hot keys and any
+burst of equal timestamps spreads over slices of about equal size. The sliced
+events are checkpointed, since every later step must see the same slices. All
+window functions run per ``(key, slice)`` behind a single hash exchange. What
+a slice needs from the slices before it is small and comes from per-slice
+summaries:
 
 * its position offset (events in earlier slices);
 * for each value, its last position in an earlier slice, needed only by
   the first occurrence of the value within the slice;
 * ``carry``, the largest ``prev_pos`` of any earlier slice.
-
-The summaries are joined on exactly the exchange keys, so the event rows are
-not shuffled again; only first occurrences inside hot slices take one extra
-(small) shuffle. The hot-key table is a top-k of at most ``max_hot_keys``
-rows, so collecting and broadcasting it is bounded. Slices that still hold
-too many events (a burst inside one slice width, or many events with one
-timestamp) are cut once more, by finer time or by the next order column.
-When no key is hot the
-plan is the plain one: a single exchange on the key and three window
-functions.
 """
 
 from __future__ import annotations
@@ -42,169 +35,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from runnel.session import reuse
 
 SLICE = "_slice"
-_OVERSAMPLE = 4
 _GLOBAL_KEY = "_sequence_key"
-_INTERNAL = (
-    SLICE,
-    "_hot",
-    "_lpos",
-    "_lprev",
-    "_off",
-    "_carry",
-    "_gl",
-    "_m1",
-    "_m2",
-    "_cross",
-    "_t0",
-    "_width",
-)
+_INTERNAL = (SLICE, "_lpos", "_lprev", "_off", "_carry", "_gl", "_m1", "_m2", "_cross")
 
 
 def _order(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _as_number(df: DataFrame, c: str) -> Column:
-    """Microseconds for a timestamp column, the value itself otherwise."""
-    if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(c).cast("timestamp"))
-    return F.col(c).cast("long")
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: list[str],
-    time_col: str,
-    chunk_rows: int,
-    max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1 << 20,
-) -> DataFrame | None:
-    """Keys with more than ``chunk_rows`` events and the time width of their slices.
-
-    A partial aggregation, then a top-k of at most ``max_hot_keys`` rows is
-    brought to the driver (a proven size bound); None when no key is hot.
-    Only ``(key, first time, slice width)`` travels per hot key, so the
-    number of slices does not grow what is broadcast.
-    """
-    ts_us = _as_number(df, time_col)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts_us).alias("_t0"), F.max(ts_us).alias("_t1")
-    )
-    # Four slices per chunk_rows events: time is rarely uniform, and smaller
-    # slices keep a burst from filling one task.
-    n_slices = F.least(F.lit(max_slices_per_key), F.ceil(F.col("_n") * F.lit(_OVERSAMPLE) / F.lit(chunk_rows)))
-    top = (
-        stats.filter(F.col("_n") > F.lit(chunk_rows))
-        .orderBy(F.col("_n").desc())
-        .limit(max_hot_keys)
-        .select(
-            *keys,
-            "_t0",
-            F.greatest(F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / n_slices)).cast("long").alias("_width"),
-        )
-    )
-    rows = top.collect()
-    if not rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, top.schema)
-
-
-def _slices(df: DataFrame, keys: list[str], time_col: str, hot: DataFrame) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to every row."""
-    ts_us = _as_number(df, time_col)
-    sliced = df.join(F.broadcast(hot), keys, "left")
-    return sliced.withColumn(
-        SLICE,
-        F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-            F.floor((ts_us - F.col("_t0")) / F.col("_width"))
-        ).cast("long"),
-    ).withColumn("_hot", F.col("_width").isNotNull()).drop("_t0", "_width")
-
-
-_SUB_BITS = 20
-
-
-def _refine_slices(x: DataFrame, keys: list[str], order: list[str], chunk_rows: int, max_heavy: int) -> DataFrame:
-    """Split slices that still hold more than twice ``chunk_rows`` events.
+def ordered_slices(
+    df: DataFrame, keys: list[str], order: Sequence[str | Column], slices: int | None, distinct: bool
+) -> DataFrame:
+    """Add ``_slice``, which grows with key and order and holds about as many events everywhere.
 
-    A slice spanning several timestamps is cut again by a finer time width;
-    a slice of one timestamp (a burst of events with equal time) is cut by
-    ranges of the next, numeric order column. The slice number becomes
-    ``slice * 2**20 + sub``, which keeps slices in event order. The heavy
-    slice list is a top-k of at most ``max_heavy`` rows (a proven bound).
+    Rows equal in key and order share a slice, so ``distinct`` can remove
+    copies inside the exchange by key and slice.
     """
-    tie = order[1] if len(order) > 1 and isinstance(
-        x.schema[order[1]].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
-    ) else None
-    ts_us = _as_number(x, order[0])
-    tie_col = F.col(tie).cast("long") if tie else F.lit(0).cast("long")
-    stats = (
-        x.filter(F.col("_hot"))
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(ts_us).alias("_t0"),
-            F.max(ts_us).alias("_t1"),
-            F.min(tie_col).alias("_s0"),
-            F.max(tie_col).alias("_s1"),
-        )
-    )
-    parts = F.least(F.lit((1 << _SUB_BITS) - 1), F.ceil(F.col("_n") * F.lit(_OVERSAMPLE) / F.lit(chunk_rows)))
-    by_time = F.col("_t1") > F.col("_t0")
-    heavy = (
-        stats.filter(F.col("_n") > F.lit(2 * chunk_rows))
-        .orderBy(F.col("_n").desc())
-        .limit(max_heavy)
-        .select(
-            *keys,
-            SLICE,
-            by_time.alias("_by_time"),
-            F.when(by_time, F.col("_t0")).otherwise(F.col("_s0")).alias("_base"),
-            F.greatest(
-                F.lit(1),
-                F.ceil((F.when(by_time, F.col("_t1") - F.col("_t0")).otherwise(F.col("_s1") - F.col("_s0")) + 1) / parts),
-            )
-            .cast("long")
-            .alias("_sub_width"),
-        )
-    )
-    rows = heavy.collect()
-    if not rows:
-        return x
-    table = x.sparkSession.createDataFrame(rows, heavy.schema)
-    y = x.join(F.broadcast(table), [*keys, SLICE], "left")
-    sub = F.when(F.col("_by_time").isNull(), F.lit(0)).otherwise(
-        F.floor((F.when(F.col("_by_time"), ts_us).otherwise(tie_col) - F.col("_base")) / F.col("_sub_width"))
-    )
-    return y.withColumn(SLICE, (F.col(SLICE) * F.lit(1 << _SUB_BITS) + sub).cast("long")).drop(
-        "_by_time", "_base", "_sub_width"
-    )
-
-
-def _sliced(df: DataFrame, keys: list[str], order: list[str], hot: DataFrame, chunk_rows: int, max_heavy: int) -> DataFrame:
-    """Slice hot keys by time, then refine heavy slices up to three times
-    (slice numbers stay below 2**63)."""
-    x = _slices(df, keys, order[0], hot)
-    for _ in range(3):
-        refined = _refine_slices(x, keys, order, chunk_rows, max_heavy)
-        if refined is x:
-            break
-        x = refined
-    return x
-
-
-def _simple_runs(df: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
-    """No hot key: one exchange on the key, then three window functions."""
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
-    wv = Window.partitionBy(*keys, value).orderBy(*_order(order))
-    x = df.withColumn("pos", F.row_number().over(w).cast("long"))
-    x = x.withColumn("prev_pos", F.coalesce(F.lag("pos").over(wv), F.lit(0)).cast("long"))
-    return x.withColumn(
-        "run_start", (F.lit(1) + F.max("prev_pos").over(w.rowsBetween(Window.unboundedPreceding, 0))).cast("long")
-    )
+    by = [*map(F.col, keys), *_order(order)]
+    ranged = df.repartitionByRange(slices, *by) if slices else df.repartitionByRange(*by)
+    x = reuse(ranged.withColumn(SLICE, F.spark_partition_id()))
+    return x.repartition(*keys, SLICE).distinct() if distinct else x
 
 
 def sequence_runs(
@@ -213,16 +67,14 @@ def sequence_runs(
     order: Sequence[str],
     value: str = "value",
     *,
-    chunk_rows: int = 2_000_000,
-    max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1 << 20,
+    slices: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos``, ``prev_pos`` and ``run_start`` (all bigint) per key.
 
     ``keys`` names the columns that identify a sequence (empty: one global
     sequence); they must not be null. ``order`` must be a total order within
-    a key and starts with the timestamp used to slice hot keys. ``value`` is
+    a key. ``slices`` defaults to what Spark chooses for a shuffle. ``value`` is
     compared exactly and must not be null. With ``distinct`` identical rows
     (redelivered copies) count once; they are removed inside the same
     exchange the window functions use, so deduplication costs no extra
@@ -236,31 +88,21 @@ def sequence_runs(
         keys = [_GLOBAL_KEY]
         drop_key = True
 
-    hot_table = hot_keys(df, keys, order[0], chunk_rows, max_hot_keys, max_slices_per_key)
-    if hot_table is None:
-        if distinct:
-            df = df.repartition(*keys).distinct()
-        out = _simple_runs(df, keys, order, value)
-        return out.drop(_GLOBAL_KEY) if drop_key else out
-    x = _sliced(df, keys, order, hot_table, chunk_rows, max_hot_keys)
+    x = ordered_slices(df, keys, order, slices, distinct)
     by_slice = [*keys, SLICE]
-    if distinct:
-        x = x.repartition(*by_slice).distinct()
     w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
     w_value = Window.partitionBy(*by_slice, value).orderBy(*_order(order))
     x = x.withColumn("_lpos", F.row_number().over(w_slice)).withColumn(
         "_lprev", F.lag("_lpos").over(w_value)
     )
 
-    # Per-slice summaries of hot keys. Their size is bounded by the number of
-    # hot slices (and, for values, by the distinct values per slice).
-    hot = x.filter(F.col("_hot"))
+    # Per-slice summaries: one row for each key and slice, or distinct value in it.
     w_key = Window.partitionBy(*keys).orderBy(SLICE)
     earlier = w_key.rowsBetween(Window.unboundedPreceding, -1)
-    counts = hot.groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = x.groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(*by_slice, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
     per_value = (
-        hot.groupBy(*by_slice, value)
+        x.groupBy(*by_slice, value)
         .agg(F.max("_lpos").alias("_last"), F.max("_lprev").alias("_last2"))
         .join(offsets, by_slice)
         .select(
@@ -290,7 +132,7 @@ def sequence_runs(
         .withColumn("pos", (off + F.col("_lpos")).cast("long"))
     )
 
-    needs_cross = F.col("_hot") & F.col("_lprev").isNull()
+    needs_cross = F.col("_lprev").isNull()
     rest = y.filter(~needs_cross).select(
         "*",
         F.coalesce(F.col("_gl"), F.lit(0)).cast("long").alias("prev_pos"),
@@ -298,7 +140,7 @@ def sequence_runs(
         .cast("long")
         .alias("run_start"),
     )
-    # First occurrences inside hot slices: look up the value's last position
+    # First occurrences inside slices: look up the value's last position
     # in earlier slices. Only the leading duplicate-free stretch of a slice
     # (where _m1 is still null) lets that position move run_start.
     w_first = Window.partitionBy(*by_slice).orderBy("_lpos").rowsBetween(Window.unboundedPreceding, 0)
@@ -333,14 +175,12 @@ def sequence_positions(
     keys: Sequence[str],
     order: Sequence[str],
     *,
-    chunk_rows: int = 2_000_000,
-    max_hot_keys: int = 1024,
-    max_slices_per_key: int = 1 << 20,
+    slices: int | None = None,
     distinct: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (1..n per key, bigint) in the given total order.
 
-    Uses the same hot-key slicing as :func:`sequence_runs`, so one key never
+    Uses the same slices as :func:`sequence_runs`, so one key never
     lands in a single task; null values are allowed here. ``distinct``
     removes identical rows inside the engine's exchange.
     """
@@ -351,20 +191,11 @@ def sequence_positions(
         df = df.withColumn(_GLOBAL_KEY, F.lit(0))
         keys = [_GLOBAL_KEY]
         drop_key = True
-    hot_table = hot_keys(df, keys, order[0], chunk_rows, max_hot_keys, max_slices_per_key)
-    if hot_table is None:
-        if distinct:
-            df = df.repartition(*keys).distinct()
-        w = Window.partitionBy(*keys).orderBy(*_order(order))
-        out = df.withColumn("pos", F.row_number().over(w).cast("long"))
-        return out.drop(_GLOBAL_KEY) if drop_key else out
-    x = _sliced(df, keys, order, hot_table, chunk_rows, max_hot_keys)
+    x = ordered_slices(df, keys, order, slices, distinct)
     by_slice = [*keys, SLICE]
-    if distinct:
-        x = x.repartition(*by_slice).distinct()
     w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
     x = x.withColumn("_lpos", F.row_number().over(w_slice))
-    counts = x.filter(F.col("_hot")).groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = x.groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
     w_key = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by_slice, F.coalesce(F.sum("_cnt").over(w_key), F.lit(0)).alias("_off"))
     out = x.join(offsets, by_slice, "left").withColumn(

@@ -234,15 +234,17 @@ def approx_distinct_keys_per_hour(spark: SparkSession, tables_dir: str, topic: s
     The DataSketches HLL sketch keeps exact coupon lists while a group is
     small and switches to ``2**lg_k`` registers (about 1.04 / 2**(lg_k/2)
     relative error) beyond; sketches merge map-side, so a hot hour costs a
-    fixed amount of memory. Null keys are not counted.
+    fixed amount of memory. Null keys are not counted. The sketch skips empty
+    strings, so each key is sketched behind a constant byte.
     """
+    key = F.concat(F.lit(bytearray(b"k")), F.col("key"))
     recs = topic_records(spark, tables_dir, [topic], ["timestamp", "key"])
     return (
         recs.withColumn("hour_start", epoch_window_start("timestamp", 3600))
         .groupBy("hour_start")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n_records"),
-            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)), F.lit(0)).cast("long").alias("n_keys"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)), F.lit(0)).cast("long").alias("n_keys"),
         )
     )
 

@@ -48,15 +48,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once when it feeds more than one job.
+    """Materialize ``df`` once, so that all that follows sees the same rows.
 
-    With a checkpoint folder on the SparkContext (the shared folder named by
-    ``spark.checkpoint.dir``), the frame is written there and read back,
-    which also cuts its lineage so a lost executor does not replay the
-    shuffles above it. Without one, the frame is returned as is and
-    recomputed by each job.
+    The frame is written to the shared folder named by ``spark.checkpoint.dir``
+    and read back, which also cuts its lineage, so a lost executor does not
+    replay the shuffles above it. Only where no folder is named, as on a single
+    machine, a new local one is used.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        return df
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="runnel-checkpoint-")
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -1,7 +1,7 @@
-"""The sliced plan for hot keys gives the same rows as the plain plan on the tables.
+"""Sequences cut into slices give the same rows as whole ones on the tables.
 
-Small slice sizes force every large device, message key and the global
-topic sequence through the hot-key path (ties in time, repeated values,
+Several slices cut large devices, message keys and the global topic sequence
+(ties in time, repeated values,
 redelivered copies and null keys included).
 """
 
@@ -38,8 +38,8 @@ def _device_events(spark, tables):
 
 def test_device_runs_sliced_equal_plain(spark, tables):
     ev = _device_events(spark, tables)
-    plain = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True)
-    sliced = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, chunk_rows=40, max_slices_per_key=64)
+    plain = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, slices=1)
+    sliced = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, slices=7)
     _same(sliced, plain)
     _same(
         P.all_runs(sliced, ["device_id"], value="value", seq="seq", chunk_rows=50),
@@ -50,17 +50,17 @@ def test_device_runs_sliced_equal_plain(spark, tables):
 def test_global_topic_sequence_sliced_equal_plain(spark, tables):
     recs = raw_records(spark, tables, ["svc.status"]).filter(F.col("value").isNotNull())
     text = recs.select("timestamp", "partition", "offset", decode_utf8("value").alias("value"))
-    plain = sequence_runs(text, [], GLOBAL_ORDER, "value", distinct=True)
-    sliced = sequence_runs(text, [], GLOBAL_ORDER, "value", distinct=True, chunk_rows=300)
+    plain = sequence_runs(text, [], GLOBAL_ORDER, "value", distinct=True, slices=1)
+    sliced = sequence_runs(text, [], GLOBAL_ORDER, "value", distinct=True, slices=7)
     _same(sliced, plain)
-    pos_plain = sequence_positions(recs.select("partition", "offset", "timestamp"), [], GLOBAL_ORDER, distinct=True)
-    pos_sliced = sequence_positions(recs.select("partition", "offset", "timestamp"), [], GLOBAL_ORDER, distinct=True, chunk_rows=250)
+    pos_plain = sequence_positions(recs.select("partition", "offset", "timestamp"), [], GLOBAL_ORDER, distinct=True, slices=1)
+    pos_sliced = sequence_positions(recs.select("partition", "offset", "timestamp"), [], GLOBAL_ORDER, distinct=True, slices=7)
     _same(pos_sliced, pos_plain)
 
 
 def test_keyed_topic_sequence_sliced_equal_plain(spark, tables):
     recs = raw_records(spark, tables, ["svc.status"]).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
     text = recs.select("key", "timestamp", "partition", "offset", decode_utf8("value").alias("value"))
-    plain = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True)
-    sliced = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True, chunk_rows=25, max_hot_keys=8)
+    plain = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True, slices=1)
+    sliced = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True, slices=7)
     _same(sliced, plain)

@@ -40,16 +40,16 @@ def test_batch_plans_have_no_python(spark, sf001, fn):
 def test_hot_keys_are_not_gathered_into_one_partition(spark, sf001):
     feed = spark.read.parquet(f"{sf001}/status_events.parquet")
     ev = feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull()).select("seq", "device_id", "ts", "value")
-    runs = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, chunk_rows=20)
+    runs = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, slices=7)
     plan = _plan(runs)
     assert "SinglePartition" not in plan
     assert "hashpartitioning(device_id" in plan and "_slice" in plan
     # The global sequence: events are spread by slice; only the per-slice
     # summary (one row per slice) is ordered in one partition.
     text = ev.select("ts", "seq", "value")
-    glob = sequence_runs(text, [], ["ts", "seq"], "value", distinct=True, chunk_rows=100)
+    glob = sequence_runs(text, [], ["ts", "seq"], "value", distinct=True, slices=7)
     plan = _plan(glob)
-    assert "hashpartitioning(_slice" in plan
+    assert "hashpartitioning(_sequence_key" in plan and "_slice" in plan
 
 
 def test_results_do_not_depend_on_input_order(spark, sf001):

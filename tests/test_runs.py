@@ -58,9 +58,9 @@ def _expected(values, kind):
     raise ValueError(kind)
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 1_000_000])
-def test_alert_fixture_counts(spark, chunk_rows):
-    runs = sequence_runs(_frame(spark, {1: ALERTS}), ["k"], ["ts", "seq"], "value", chunk_rows=chunk_rows)
+@pytest.mark.parametrize("slices", [1, 6])
+def test_alert_fixture_counts(spark, slices):
+    runs = sequence_runs(_frame(spark, {1: ALERTS}), ["k"], ["ts", "seq"], "value", slices=slices)
     got = {r["pos"]: (r["prev_pos"], r["run_start"]) for r in runs.collect()}
     assert [got[j][0] for j in range(1, 10)] == [0, 0, 0, 3, 4, 1, 0, 5, 6]
     assert [got[j][1] for j in range(1, 10)] == [1, 1, 1, 4, 5, 5, 5, 6, 7]
@@ -93,7 +93,7 @@ def test_alert_fixture_counts(spark, chunk_rows):
     ],
 )
 def test_edge_case_counts(spark, values, counts):
-    runs = sequence_runs(_frame(spark, {1: values}), ["k"], ["ts", "seq"], "value", chunk_rows=2)
+    runs = sequence_runs(_frame(spark, {1: values}), ["k"], ["ts", "seq"], "value", slices=7)
     got = (
         len(P.all_runs(runs, ["k"]).collect()),
         len(P.followed_runs(runs, ["k"], span=len(values)).collect()),
@@ -115,12 +115,12 @@ values_strategy = st.lists(st.sampled_from(["a", "b", "c", "A", " a", "é"]), mi
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     seqs=st.dictionaries(st.integers(1, 4), values_strategy, min_size=1, max_size=3),
-    chunk=st.sampled_from([2, 5, 1_000_000]),
+    slices=st.sampled_from([1, 4, 12]),
     tie=st.sampled_from([1, 3]),
 )
-def test_runs_match_brute_force(spark, seqs, chunk, tie):
+def test_runs_match_brute_force(spark, seqs, slices, tie):
     df = _frame(spark, seqs, tie_every=tie)
-    runs = sequence_runs(df, ["k"], ["ts", "seq"], "value", chunk_rows=chunk)
+    runs = sequence_runs(df, ["k"], ["ts", "seq"], "value", slices=slices)
     got = {(r["k"], r["pos"]): (r["prev_pos"], r["run_start"], r["seq"]) for r in runs.collect()}
     for k, values in seqs.items():
         for (j, prev, rs), seq in zip(brute.positions(values), range(len(values))):
@@ -149,10 +149,10 @@ def test_runs_match_brute_force(spark, seqs, chunk, tie):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values=st.lists(st.sampled_from(["x", "y", "z", "w"]), min_size=1, max_size=60), chunk=st.sampled_from([4, 9]))
-def test_global_sequence_and_bounded_runs(spark, values, chunk):
+@given(values=st.lists(st.sampled_from(["x", "y", "z", "w"]), min_size=1, max_size=60), slices=st.sampled_from([4, 9]))
+def test_global_sequence_and_bounded_runs(spark, values, slices):
     df = _frame(spark, {1: values}).drop("k")
-    runs = sequence_runs(df, [], ["ts", "seq"], "value", chunk_rows=chunk)
+    runs = sequence_runs(df, [], ["ts", "seq"], "value", slices=slices)
     got = sorted((r["pos"], r["prev_pos"], r["run_start"]) for r in runs.collect())
     assert got == brute.positions(values)
     bounded = P.all_runs(runs, [], max_len=2)
@@ -163,7 +163,7 @@ def test_global_sequence_and_bounded_runs(spark, values, chunk):
 def test_positions_are_dense_under_slicing(spark):
     values = [str(i % 7) for i in range(50)]
     df = _frame(spark, {1: values, 2: values[:5]}, tie_every=4)
-    out = sequence_positions(df, ["k"], ["ts", "seq"], chunk_rows=6).collect()
+    out = sequence_positions(df, ["k"], ["ts", "seq"], slices=7).collect()
     for k in (1, 2):
         mine = sorted((r["seq"], r["pos"]) for r in out if r["k"] == k)
         assert [p for _, p in mine] == list(range(1, len(mine) + 1))
@@ -177,8 +177,9 @@ def test_context_halo_matches_unchunked(spark):
     assert small == large
 
 
-@pytest.mark.parametrize("chunk", [10, 25])
-def test_bursts_of_equal_timestamps_are_split(spark, chunk):
+@pytest.mark.parametrize("slices", [10, 25])
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bursts_of_equal_timestamps_are_split(spark, slices, ansi):
     # Made-up sequence: a hot key whose events mostly share one timestamp.
     rng = random.Random(11)
     rows = []
@@ -187,23 +188,25 @@ def test_bursts_of_equal_timestamps_are_split(spark, chunk):
         rows.append((1, i, ts, rng.choice("abcdefg")))
     rows += [(2, i, BASE + dt.timedelta(seconds=i), rng.choice("ab")) for i in range(30)]
     df = spark.createDataFrame(rows, SCHEMA)
-    runs = sequence_runs(df, ["k"], ["ts", "seq"], "value", chunk_rows=chunk)
+    was = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    runs = sequence_runs(df, ["k"], ["ts", "seq"], "value", slices=slices)
     got = {(r["k"], r["seq"]): (r["pos"], r["prev_pos"], r["run_start"]) for r in runs.collect()}
     for k in (1, 2):
         mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2], r[1]))
         for (j, prev, rs), r in zip(brute.positions([r[3] for r in mine]), mine):
             assert got[(k, r[1])] == (j, prev, rs)
-    positions = sequence_positions(df, ["k"], ["ts", "seq"], chunk_rows=chunk).collect()
+    positions = sequence_positions(df, ["k"], ["ts", "seq"], slices=slices).collect()
+    spark.conf.set("spark.sql.ansi.enabled", was)
     assert sorted(r["pos"] for r in positions if r["k"] == 1) == list(range(1, 401))
 
 
 def test_burst_slices_end_up_small(spark):
-    from runnel.plans.sequence import SLICE, _sliced, hot_keys
+    from runnel.plans.sequence import SLICE, ordered_slices
 
     # Made-up hot key: 300 of its 400 events share one timestamp.
     rows = [(1, i, BASE if 50 <= i < 350 else BASE + dt.timedelta(seconds=i), "v") for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
-    hot = hot_keys(df, ["k"], "ts", 10)
-    sliced = _sliced(df, ["k"], ["ts", "seq"], hot, 10, 16)
+    sliced = ordered_slices(df, ["k"], ["ts", "seq"], 20, False)
     sizes = [r["count"] for r in sliced.groupBy(SLICE).count().collect()]
-    assert sum(sizes) == 400 and max(sizes) <= 20
+    assert sum(sizes) == 400 and max(sizes) <= 60

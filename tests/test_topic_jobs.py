@@ -261,3 +261,32 @@ def test_keyed_window_concat(spark, tables):
         for r in topic_reports.keyed_window_concat(spark, tables).collect()
     }
     assert got == want
+
+
+def test_distinct_key_estimate_counts_the_empty_key(spark, tmp_path):
+    from runnel.plans.topic_reports import approx_distinct_keys_per_hour
+
+    ts = dt.datetime(2026, 3, 2, 10)
+    rows = [(k, b"v", "svc.status", 0, i, ts, 0) for i, k in enumerate([b"", b"a", b"a", None])]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "topic_log.parquet"))
+    assert [(r.n_records, r.n_keys) for r in approx_distinct_keys_per_hour(spark, str(tmp_path)).collect()] == [(4, 2)]
+
+
+def test_merges_work_with_store_addresses_and_numeric_topics(spark, tmp_path):
+    from runnel.plans.archive_table import merge_export, read_archive_table
+    from runnel.plans.offset_table import upsert
+    from runnel.sources.topic import TOPIC_RECORD_SCHEMA
+
+    at = dt.datetime(2026, 3, 2, 10)
+    record = {"value": b"v", "topic": "42", "partition": 0, "timestamp": at, "timestampType": 0}
+    export = lambda n: spark.createDataFrame([record | {"offset": i} for i in range(n)], TOPIC_RECORD_SCHEMA)
+    archive = f"file://{tmp_path}/archive"
+    assert [merge_export(spark, archive, export(n)) for n in (2, 5, 5)] == [2, 3, 0]
+    assert {r.topic for r in read_archive_table(spark, archive).collect()} == {"42"}
+    commit = lambda n: spark.createDataFrame(
+        [("g", "42", 0, n, at + dt.timedelta(seconds=n), n, None)],
+        "group_id string, topic string, partition int, committed_offset long, commit_ts timestamp, commit_id long, metadata string",
+    )
+    tables = [upsert(spark, f"file://{tmp_path}/offsets", commit(n)).collect() for n in (1, 3, 2)]
+    assert [t[0].committed_offset for t in tables] == [1, 3, 3]

@@ -190,25 +190,6 @@ def followed_runs_arrival_order(spark: SparkSession, tables_dir: str, topic: str
     return P.followed_runs(runs, [], value="value").select("start_pos", "end_pos", "value")
 
 
-def window_concat_wallclock(spark: SparkSession, tables_dir: str, topic: str = MAIN_TOPIC, seconds: int = 10) -> DataFrame:
-    """The window job on the clock it actually uses: the time each message is read.
-
-    Replayed history is stamped when it is read, so in a batch run it lands
-    in the window open at start-up; items keep delivery order.
-    """
-    recs = arrival_ordered_records(spark, tables_dir, topic).filter(F.col("value").isNotNull())
-    seeds = job_literals(read_table(spark, tables_dir, "seed_messages"), "window_concat")
-    read = stamp_ingestion_time(recs, wall_clock=True, name="read_at")
-    lits = stamp_ingestion_time(seeds, wall_clock=True, name="read_at")
-    items = read.select(
-        "read_at", F.lit(1).alias("_kind"), F.col("arrival"), decode_utf8("value").alias("value")
-    ).unionByName(
-        lits.select("read_at", F.lit(0).alias("_kind"), F.col("pos").cast("long").alias("arrival"), "value")
-    )
-    return window_concat(items, "read_at", seconds, ["_kind", "arrival"]).select(
-        "window_start", "window_end", F.col("n_items").cast("long"), "value"
-    )
-
 
 # Reference SQL (DuckDB dialect, tables as views named after them) stating what
 # the functions above return; tests compare each function with it.

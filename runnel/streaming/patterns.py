@@ -134,7 +134,8 @@ def run_stream(
     Events of a key are ordered by ``ts`` then the numeric ``seq``; rows with
     an equal ``seq`` in flight are one event. ``key``, ``value`` must not be null.
     """
-    delay = f"{int(round(delay_seconds * 1000))} milliseconds"
+    # Spark drops rows at the watermark, too; a millisecond more keeps those that are only just in time.
+    delay = f"{int(round(delay_seconds * 1000)) + 1} milliseconds"
     prepared = rows.withWatermark(ts, delay).select(
         F.col(key).alias(key),
         F.col(seq).alias("seq"),

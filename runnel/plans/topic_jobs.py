@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.text import STATES_PREFIX, decode_utf8, upper_text
-from runnel.functions.time import stamp_ingestion_time
 from runnel.operators import patterns as P
 from runnel.operators.windows import window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs

@@ -14,11 +14,10 @@ longest runs       ``i = run_start(j)`` where ``j = n`` or ``run_start(j + 1) >
 =================  ================================================
 
 Matches that need the events themselves (rendered states, the sequence
-numbers at both ends, the following event) read them from a trailing
-context: for each event, the arrays of the last ``span`` values of chosen
-columns. The context is built per ``(key, position chunk)`` with the
-``span - 1`` events before each chunk copied in, so long sequences spread
-over many tasks and no chunk needs more than its own rows plus that halo.
+numbers at both ends, the following event) are cut out of maximal runs. All
+runs that end between two moves of ``run_start`` lie in one maximal run, whose
+events are gathered once. The work follows the size of the result: a long run
+of one key costs the other keys nothing, and runs of a hot key spread over tasks.
 """
 
 from __future__ import annotations
@@ -32,74 +31,57 @@ from runnel.functions.text import STATES_PREFIX
 from runnel.session import reuse
 
 _CHUNK = "_pchunk"
+#: Positions of one key that share a task where only neighbours matter.
+CHUNK_ROWS = 65_536
 
 
 def max_run_length(runs: DataFrame) -> int:
-    """Length of the longest duplicate-free run (0 for no events).
-
-    One scalar comes back to the driver; it sizes the trailing context.
-    """
+    """Length of the longest duplicate-free run (0 for no events)."""
     row = runs.agg(F.max(F.col("pos") - F.col("run_start") + 1).alias("m")).first()
     return int(row["m"] or 0)
 
 
-def with_context(
-    runs: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    span: int,
-    *,
-    lead: Sequence[str] = (),
-    chunk_rows: int = 65_536,
-) -> DataFrame:
-    """Add ``ctx_<c>`` arrays holding column ``c`` at positions ``pos - span + 1 .. pos``.
+def with_neighbours(runs: DataFrame, keys: Sequence[str], column: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add ``before`` and ``after``: ``column`` of the events at ``pos - 1`` and ``pos + 1``.
 
-    The arrays start at ``max(1, pos - span + 1)``; their first position is
-    ``pos - size + 1``. Each ``lead`` column ``c`` adds ``next_<c>``, its value
-    at ``pos + 1`` (null for the last event of the key). Columns must not be
-    null.
+    Windows run per key and position chunk; the first and last events of a
+    chunk are copied into the chunks beside it.
     """
-    keys = list(keys)
-    span = max(1, int(span))
-    chunk = max(int(chunk_rows), span + 1)
-    idx = F.col("pos") - 1
-    rc = F.floor(idx / F.lit(chunk))
-    within = F.pmod(idx, F.lit(chunk))
-    copies = F.array(
-        F.struct(rc.alias("c"), F.lit(False).alias("halo")),
-        F.when(within >= F.lit(chunk - (span - 1)), F.struct((rc + 1).alias("c"), F.lit(True).alias("halo"))),
-        F.when(
-            (within == 0) & (rc > 0) & F.lit(bool(lead)),
-            F.struct((rc - 1).alias("c"), F.lit(True).alias("halo")),
-        ),
+    chunk = F.floor((F.col("pos") - 1) / F.lit(chunk_rows))
+    beside = F.array_distinct(F.array(*(F.floor((F.col("pos") + d) / F.lit(chunk_rows)) for d in (-2, -1, 0))))
+    by_chunk = Window.partitionBy(*keys, _CHUNK).orderBy("pos")
+    return (
+        runs.withColumn(_CHUNK, F.explode(beside))
+        .withColumns({"before": F.lag(column).over(by_chunk), "after": F.lead(column).over(by_chunk)})
+        .where(F.col(_CHUNK) == chunk)
+        .drop(_CHUNK)
     )
-    spread = runs.withColumn("_copy", F.explode(F.filter(copies, lambda s: s.isNotNull()))).select(
-        "*", F.col("_copy.c").alias(_CHUNK), F.col("_copy.halo").alias("_halo")
-    ).drop("_copy")
-    if not keys:
-        # One unkeyed sequence usually arrives in a single partition; spread
-        # its chunks over tasks before the window functions.
-        spread = spread.repartition(_CHUNK)
-    w = Window.partitionBy(*keys, _CHUNK).orderBy("pos")
-    trailing = w.rowsBetween(-(span - 1), 0)
-    for c in columns:
-        spread = spread.withColumn(f"ctx_{c}", F.collect_list(c).over(trailing))
-    for c in lead:
-        spread = spread.withColumn(f"next_{c}", F.lead(c).over(w))
-    return spread.filter(~F.col("_halo")).drop(_CHUNK, "_halo")
-
-
-def _pick(ctx: str, at: Column) -> Column:
-    """Element of ``ctx`` holding position ``at`` (ctx ends at ``pos``)."""
-    first = F.col("pos") - F.size(ctx) + 1
-    return F.element_at(F.col(ctx), (at - first + 1).cast("int"))
-
-
-def _render(ctx: str, i: Column, prefix: str) -> Column:
-    """prefix + the context values at positions i..pos joined with ':'."""
-    first = F.col("pos") - F.size(ctx) + 1
-    part = F.slice(F.col(ctx), (i - first + 1).cast("int"), (F.col("pos") - i + 1).cast("int"))
-    return F.concat(F.lit(prefix), F.array_join(part, ":"))
+
+
+def with_events(spans: DataFrame, runs: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``events`` to ``spans``: ``pos`` and ``columns`` of the events from ``run_start`` to ``last``, in order."""
+    places = spans.withColumn("pos", F.explode(F.sequence("run_start", "last")))
+    events = F.sort_array(F.collect_list(F.struct("pos", *columns))).alias("events")
+    return places.join(runs.select(*keys, "pos", *columns), [*keys, "pos"]).groupBy(*spans.columns).agg(events)
+
+
+def run_ends(runs: DataFrame, keys: Sequence[str], columns: Sequence[str], beyond: int = 0) -> DataFrame:
+    """One row for each event ``pos`` with the ``events`` of the maximal run it lies in, and ``beyond`` more."""
+    runs = reuse(runs)
+    ends = runs.groupBy(*keys, "run_start").agg(F.min("pos").alias("first_end"), F.max("pos").alias("last_end"))
+    whole = with_events(ends.withColumn("last", F.col("last_end") + beyond), runs, keys, columns)
+    return whole.withColumn("pos", F.explode(F.sequence("first_end", "last_end")))
+
+
+def _event(at: Column) -> Column:
+    """The event at position ``at``; null beyond the last one."""
+    return F.get("events", (at - F.col("run_start")).cast("int"))
+
+
+def _render(value: str, first: Column, last: Column, prefix: str) -> Column:
+    """prefix + the values at positions first..last joined with ':'."""
+    part = F.slice("events", (first - F.col("run_start") + 1).cast("int"), (last - first + 1).cast("int"))
+    return F.concat(F.lit(prefix), F.array_join(part[value], ":"))
 
 
 def _explode_starts(df: DataFrame, lo: Column, hi: Column) -> DataFrame:
@@ -123,8 +105,6 @@ def all_runs(
     value: str | None = None,
     seq: str | None = None,
     prefix: str = STATES_PREFIX,
-    span: int | None = None,
-    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Every duplicate-free run ``(start_pos, end_pos)``, optionally bounded.
 
@@ -132,27 +112,17 @@ def all_runs(
     ``start_seq`` and ``end_seq`` columns are added. ``length`` is always
     added. ``max_len`` keeps runs no longer than it.
     """
-    keys = list(keys)
-    cols = [c for c in (value, seq) if c]
-    if cols and span is None:
-        runs = reuse(runs)
-        span = max_run_length(runs)
-    df = runs
-    if cols:
-        if max_len is not None:
-            span = min(span, max_len)
-        df = with_context(runs, keys, cols, span, chunk_rows=chunk_rows)
-    lo = F.col("run_start")
-    if max_len is not None:
-        lo = F.greatest(lo, F.col("pos") - F.lit(max_len) + 1)
-    df = _explode_starts(df, lo, F.col("pos"))
-    out = [*keys, "start_pos", F.col("pos").alias("end_pos")]
+    columns = [c for c in (value, seq) if c]
+    df = run_ends(runs, keys, columns) if columns else runs
+    start, end = F.col("start_pos"), F.col("pos")
+    lo = F.col("run_start") if max_len is None else F.greatest(F.col("run_start"), end - F.lit(max_len) + 1)
+    out = [*keys, start, end.alias("end_pos")]
     if seq:
-        out += [_pick(f"ctx_{seq}", F.col("start_pos")).alias("start_seq"), F.col(seq).alias("end_seq")]
-    out.append((F.col("pos") - F.col("start_pos") + 1).alias("length"))
+        out += [_event(start)[seq].alias("start_seq"), _event(end)[seq].alias("end_seq")]
+    out.append((end - start + 1).alias("length"))
     if value:
-        out.append(_render(f"ctx_{value}", F.col("start_pos"), prefix).alias("value"))
-    return df.select(*out)
+        out.append(_render(value, start, end, prefix).alias("value"))
+    return _explode_starts(df, lo, end).select(*out)
 
 
 def followed_runs(
@@ -162,52 +132,40 @@ def followed_runs(
     value: str | None = None,
     seq: str | None = None,
     only_first_state: bool = False,
-    shortest_only: bool = False,
     next_ok: str | None = None,
     prefix: str = STATES_PREFIX,
-    span: int | None = None,
-    chunk_rows: int = 65_536,
 ) -> DataFrame:
     """Runs of two or more events that a further event of the key follows.
 
-    Pairs ``run_start(j) <= i < j < n``. ``shortest_only`` keeps ``j = i + 1``
-    (the skip-to-middle rule). ``next_ok`` names a boolean column the
+    Pairs ``run_start(j) <= i < j < n``. ``next_ok`` names a boolean column the
     following event must have true (for instance: it is final). With
     ``seq``: ``start_seq``, ``end_seq`` and ``next_seq``. With ``value``: the
     rendered states ``i..j``, or only state ``i`` when ``only_first_state``.
     """
-    keys = list(keys)
-    cols = [c for c in (value, seq) if c]
-    if span is None and shortest_only:
-        span = 2
-    elif span is None:
-        runs = reuse(runs)
-        span = max_run_length(runs)
-    lead_col = seq or "pos"
-    leads = [lead_col] + ([next_ok] if next_ok else [])
-    df = with_context(runs, keys, cols, span, lead=leads, chunk_rows=chunk_rows)
-    df = df.filter(F.col(f"next_{lead_col}").isNotNull())
-    if next_ok:
-        df = df.filter(F.coalesce(F.col(f"next_{next_ok}"), F.lit(False)))
-    if shortest_only:
-        df = df.filter(F.col("run_start") <= F.col("pos") - 1).withColumn("start_pos", F.col("pos") - 1)
-    else:
-        df = _explode_starts(df, F.col("run_start"), F.col("pos") - 1)
-    out = [*keys, "start_pos", F.col("pos").alias("end_pos")]
+    start, end = F.col("start_pos"), F.col("pos")
+    df = run_ends(runs, keys, [c for c in (value, seq, next_ok) if c], beyond=1)
+    df = df.where(_event(end + 1)[next_ok] if next_ok else _event(end + 1).isNotNull())
+    out = [*keys, start, end.alias("end_pos")]
     if seq:
-        out += [
-            _pick(f"ctx_{seq}", F.col("start_pos")).alias("start_seq"),
-            F.col(seq).alias("end_seq"),
-            F.col(f"next_{seq}").alias("next_seq"),
-        ]
-    out.append((F.col("pos") - F.col("start_pos") + 1).alias("length"))
+        out += [_event(at)[seq].alias(name) for at, name in ((start, "start_seq"), (end, "end_seq"), (end + 1, "next_seq"))]
+    out.append((end - start + 1).alias("length"))
     if value:
-        if only_first_state:
-            rendered = F.concat(F.lit(prefix), _pick(f"ctx_{value}", F.col("start_pos")))
-        else:
-            rendered = _render(f"ctx_{value}", F.col("start_pos"), prefix)
-        out.append(rendered.alias("value"))
-    return df.select(*out)
+        out.append(_render(value, start, start if only_first_state else end, prefix).alias("value"))
+    return _explode_starts(df, F.col("run_start"), end - 1).select(*out)
+
+
+def skip_to_middle_runs(runs: DataFrame, keys: Sequence[str], seq: str = "pos") -> DataFrame:
+    """The shortest followed runs, ``j = i + 1``, with ``seq`` of both events and of the following one."""
+    near = with_neighbours(runs, keys, seq).where("after IS NOT NULL AND run_start < pos")
+    return near.select(
+        *keys,
+        (F.col("pos") - 1).alias("start_pos"),
+        F.col("pos").alias("end_pos"),
+        F.col("before").alias("start_seq"),
+        F.col(seq).alias("end_seq"),
+        F.col("after").alias("next_seq"),
+        F.lit(2).cast("long").alias("length"),
+    )
 
 
 def skip_to_start_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -229,38 +187,21 @@ def skip_to_start_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def longest_runs(
-    runs: DataFrame,
-    keys: Sequence[str],
-    *,
-    value: str | None = None,
-    separator_prefix: str = "",
-    span: int | None = None,
-    chunk_rows: int = 65_536,
+    runs: DataFrame, keys: Sequence[str], *, value: str | None = None, separator_prefix: str = "", chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """The maximal runs: ``(run_start(j), j)`` where the next event starts a later run.
 
     Adds ``start_pos``, ``end_pos``, ``length``, ``is_last`` (j = n) and,
     with ``value``, the run's values joined by ':' after ``separator_prefix``.
     """
-    keys = list(keys)
-    cols = [value] if value else []
-    if value:
-        if span is None:
-            runs = reuse(runs)
-            span = max_run_length(runs)
-        df = with_context(runs, keys, cols, span, lead=["run_start"], chunk_rows=chunk_rows)
-    else:
-        df = with_context(runs, keys, [], 1, lead=["run_start"], chunk_rows=chunk_rows)
-    df = df.filter(F.col("next_run_start").isNull() | (F.col("next_run_start") > F.col("run_start")))
-    out = [
-        *keys,
-        F.col("run_start").alias("start_pos"),
-        F.col("pos").alias("end_pos"),
-        (F.col("pos") - F.col("run_start") + 1).alias("length"),
-        F.col("next_run_start").isNull().alias("is_last"),
-    ]
+    runs = reuse(runs) if value else runs
+    ends = with_neighbours(runs, keys, "run_start", chunk_rows).where("after IS NULL OR after > run_start")
+    df = ends.select(*keys, "run_start", F.col("pos").alias("last"), F.col("after").isNull().alias("is_last"))
+    start, end = F.col("run_start"), F.col("last")
+    out = [*keys, start.alias("start_pos"), end.alias("end_pos"), (end - start + 1).alias("length"), "is_last"]
     if value:
-        out.append(_render(f"ctx_{value}", F.col("run_start"), separator_prefix).alias("value"))
+        df = with_events(df, runs, keys, [value])
+        out.append(_render(value, start, end, separator_prefix).alias("value"))
     return df.select(*out)
 
 

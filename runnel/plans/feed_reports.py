@@ -109,7 +109,7 @@ def skip_to_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skip_to_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shortest followed run from each start event."""
-    return P.followed_runs(device_runs(spark, tables_dir), DEVICE, seq="seq", shortest_only=True).select(
+    return P.skip_to_middle_runs(device_runs(spark, tables_dir), DEVICE, seq="seq").select(
         "device_id", "start_pos", "end_pos", "start_seq", "end_seq"
     )
 
@@ -124,7 +124,7 @@ def longest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and length: how many maximal duplicate-free runs have that length.
 
-    The longest length bounds the trailing context the pattern jobs keep.
+    The longest length bounds what the pattern jobs gather in one row.
     """
     longest = P.longest_runs(device_runs(spark, tables_dir), DEVICE)
     return longest.groupBy("device_id", "length").agg(F.count(F.lit(1)).cast("long").alias("n_runs"))

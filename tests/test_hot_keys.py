@@ -42,7 +42,7 @@ def test_device_runs_sliced_equal_plain(spark, tables):
     sliced = sequence_runs(ev, ["device_id"], ["ts", "seq"], "value", distinct=True, slices=7)
     _same(sliced, plain)
     _same(
-        P.all_runs(sliced, ["device_id"], value="value", seq="seq", chunk_rows=50),
+        P.all_runs(sliced, ["device_id"], value="value", seq="seq"),
         P.all_runs(plain, ["device_id"], value="value", seq="seq"),
     )
 

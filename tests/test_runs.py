@@ -65,9 +65,9 @@ def test_alert_fixture_counts(spark, slices):
     assert [got[j][0] for j in range(1, 10)] == [0, 0, 0, 3, 4, 1, 0, 5, 6]
     assert [got[j][1] for j in range(1, 10)] == [1, 1, 1, 4, 5, 5, 5, 6, 7]
     assert len(P.all_runs(runs, ["k"]).collect()) == 19
-    assert len(P.followed_runs(runs, ["k"], span=9).collect()) == 8
+    assert len(P.followed_runs(runs, ["k"]).collect()) == 8
     assert len(P.skip_to_start_runs(runs, ["k"]).collect()) == 16
-    assert len(P.followed_runs(runs, ["k"], shortest_only=True).collect()) == 5
+    assert len(P.skip_to_middle_runs(runs, ["k"]).collect()) == 5
     rendered = {
         (r["start_pos"], r["end_pos"]): r["value"]
         for r in P.followed_runs(runs, ["k"], value="value").collect()
@@ -96,9 +96,9 @@ def test_edge_case_counts(spark, values, counts):
     runs = sequence_runs(_frame(spark, {1: values}), ["k"], ["ts", "seq"], "value", slices=7)
     got = (
         len(P.all_runs(runs, ["k"]).collect()),
-        len(P.followed_runs(runs, ["k"], span=len(values)).collect()),
+        len(P.followed_runs(runs, ["k"]).collect()),
         len(P.skip_to_start_runs(runs, ["k"]).collect()),
-        len(P.followed_runs(runs, ["k"], shortest_only=True).collect()),
+        len(P.skip_to_middle_runs(runs, ["k"]).collect()),
     )
     assert got == counts
 
@@ -106,7 +106,7 @@ def test_edge_case_counts(spark, values, counts):
 def test_empty_input_gives_no_matches(spark):
     empty = spark.createDataFrame([], SCHEMA)
     runs = sequence_runs(empty, ["k"], ["ts", "seq"], "value")
-    assert P.all_runs(runs, ["k"], span=1).count() == 0
+    assert P.all_runs(runs, ["k"]).count() == 0
 
 
 values_strategy = st.lists(st.sampled_from(["a", "b", "c", "A", " a", "é"]), min_size=0, max_size=40)
@@ -128,13 +128,13 @@ def test_runs_match_brute_force(spark, seqs, slices, tie):
     for kind in ("all", "followed", "skip_start", "skip_middle", "longest"):
         want = sorted((k, i, j) for k, values in seqs.items() for i, j in _expected(values, kind))
         if kind == "all":
-            out = P.all_runs(runs, ["k"], value="value", seq="seq", chunk_rows=3)
+            out = P.all_runs(runs, ["k"], value="value", seq="seq")
         elif kind == "followed":
-            out = P.followed_runs(runs, ["k"], value="value", seq="seq", chunk_rows=3)
+            out = P.followed_runs(runs, ["k"], value="value", seq="seq")
         elif kind == "skip_start":
             out = P.skip_to_start_runs(runs, ["k"])
         elif kind == "skip_middle":
-            out = P.followed_runs(runs, ["k"], seq="seq", shortest_only=True, chunk_rows=3)
+            out = P.skip_to_middle_runs(runs, ["k"], seq="seq")
         else:
             out = P.longest_runs(runs, ["k"], value="value", chunk_rows=3)
         rows = out.collect()
@@ -169,12 +169,21 @@ def test_positions_are_dense_under_slicing(spark):
         assert [p for _, p in mine] == list(range(1, len(mine) + 1))
 
 
-def test_context_halo_matches_unchunked(spark):
+@pytest.mark.parametrize("chunk_rows", [1, 2, 7, 100])
+def test_neighbours_across_chunks(spark, chunk_rows):
     values = [random.Random(3).choice("abcdef") for _ in range(80)]
-    runs = sequence_runs(_frame(spark, {1: values}), ["k"], ["ts", "seq"], "value")
-    small = _pairs(P.all_runs(runs, ["k"], value="value", chunk_rows=7), ("k", "start_pos", "end_pos", "value"))
-    large = _pairs(P.all_runs(runs, ["k"], value="value"), ("k", "start_pos", "end_pos", "value"))
-    assert small == large
+    runs = sequence_runs(_frame(spark, {1: values, 2: values[:1]}), ["k"], ["ts", "seq"], "value")
+    got = {(r["k"], r["pos"]): (r["before"], r["after"]) for r in P.with_neighbours(runs, ["k"], "pos", chunk_rows).collect()}
+    expected = {(1, p): (p - 1 if p > 1 else None, p + 1 if p < 80 else None) for p in range(1, 81)} | {(2, 1): (None, None)}
+    assert got == expected
+
+
+def test_one_long_run_beside_short_ones(spark):
+    long_run = [f"v{i}" for i in range(3000)]
+    runs = sequence_runs(_frame(spark, {1: long_run, 2: ["a", "b"] * 50}), ["k"], ["ts", "seq"], "value")
+    got = {(r["k"], r["start_pos"]): r["value"] for r in P.longest_runs(runs, ["k"], value="value").collect()}
+    assert got.pop((1, 1)) == ":".join(long_run)
+    assert got == {(2, i): "a:b" if i % 2 else "b:a" for i in range(1, 100)}
 
 
 @pytest.mark.parametrize("slices", [10, 25])

@@ -316,15 +316,6 @@ def window_concat_stream(
     return closed_windows(_valued_rows(spark, tables_dir), seeds, seconds, delay_seconds)
 
 
-def window_concat_restart(
-    spark: SparkSession, tables_dir: str, seconds: int = 10, delay_seconds: float = 0.0
-) -> DataFrame:
-    """What all runs of a stopped and restarted window job write together: the
-    closed windows of one uninterrupted run (state, watermark and seen ids are
-    checkpointed, so stops do not change them)."""
-    return window_concat_stream(spark, tables_dir, seconds, delay_seconds)
-
-
 def kept_runs(rows: DataFrame, delay_seconds: float) -> DataFrame:
     """Device runs over the events a streaming run keeps, with ``final``: ts at most the final watermark.
 

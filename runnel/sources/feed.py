@@ -26,6 +26,10 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Rows may land with the watermark before their slot (see with_watermark_before);
+# it reads as null from files without it.
+LANDED_FEED_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("wm_before_us", T.LongType())])
+
 _US = 1_000_000
 
 
@@ -36,7 +40,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Read feed files as they land, by default one file per micro-batch."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(LANDED_FEED_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

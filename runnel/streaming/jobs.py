@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runnel.functions.text import decode_utf8, upper_text
-from runnel.sources.feed import read_feed_stream
+from runnel.functions.time import epoch_window_start, window_end
+from runnel.sources.feed import read_feed_stream, window_is_late
 from runnel.sources.literals import SEED_SCHEMA, read_literal_stream
 from runnel.sources.topic import RECORD_ID, read_archive_stream
 
@@ -138,6 +139,17 @@ def stage_literals(spark: SparkSession, literals: DataFrame, folder: str, stamp=
     df.coalesce(1).write.mode("errorifexists").parquet(folder)
 
 
+def rows_in_time(feed: DataFrame, seconds: int) -> DataFrame:
+    """Feed rows whose window was still open before their landing slot.
+
+    Rows that landed with ``wm_before_us`` are judged by it, so a micro-batch
+    may read any number of slots. Rows without it all stay: there Spark's own
+    watermark decides, which is right if every micro-batch is one slot.
+    """
+    end = window_end(epoch_window_start("ts", seconds), seconds)
+    return feed.filter(~window_is_late(end))
+
+
 def window_concat_frame(items: DataFrame, seconds: int, delay_seconds: float) -> DataFrame:
     """Streaming window concatenation over ``ts, _kind, pos, seq, value`` items.
 
@@ -171,14 +183,16 @@ def window_concat_stream(
     delay_seconds: float = 0.0,
     available_now: bool = True,
     state_partitions: int | None = None,
+    max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
     """Start the unkeyed window job over the feed landing in ``feed_dir``.
 
     ``literal_dir`` holds the job's literal list staged with a ``ts`` (see
-    :func:`first_batch_stamp`). Closed windows are appended once.
+    :func:`first_batch_stamp`). Closed windows are appended once. Read more
+    than one file at a time only if rows land with ``wm_before_us``.
     """
-    feed = read_feed_stream(spark, feed_dir, 1).filter(F.col("value").isNotNull())
-    feed_items = feed.select(
+    feed = read_feed_stream(spark, feed_dir, max_files_per_trigger).filter(F.col("value").isNotNull())
+    feed_items = rows_in_time(feed, seconds).select(
         "ts", F.lit(1).alias("_kind"), F.lit(None).cast("int").alias("pos"), "seq", "value"
     )
     lits = (
@@ -203,6 +217,45 @@ def run_window_concat(spark: SparkSession, *args, **kwargs) -> None:
     _finish(window_concat_stream(spark, *args, available_now=True, **kwargs))
 
 
+def window_counts_frame(feed: DataFrame, seconds: int, delay_seconds: float) -> DataFrame:
+    """Streaming count of distinct feed rows per window, each window once when it closes.
+
+    The ids seen in a window are kept in state until it closes, spread over
+    all tasks, so redelivered copies count once and no task holds a whole window.
+    """
+    delay = f"{int(round(delay_seconds * 1000))} milliseconds"
+    rows = rows_in_time(feed, seconds).withWatermark("ts", delay)
+    distinct = rows.select(F.window("ts", f"{seconds} seconds").alias("window"), "seq").dropDuplicates(["window", "seq"])
+    return distinct.groupBy("window").agg(F.count(F.lit(1)).alias("n_events")).select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_events"
+    )
+
+
+def window_counts_stream(
+    spark: SparkSession,
+    feed_dir: str,
+    output_dir: str,
+    checkpoint: str,
+    seconds: int = 3600,
+    delay_seconds: float = 0.0,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+    max_files_per_trigger: int | None = 1,
+) -> StreamingQuery:
+    """Start counting the rows of the feed landing in ``feed_dir`` per window of event time.
+
+    As in :func:`window_concat_stream`, reading more than one file at a time
+    needs rows that land with ``wm_before_us``.
+    """
+    feed = read_feed_stream(spark, feed_dir, max_files_per_trigger)
+    return _start(spark, window_counts_frame(feed, seconds, delay_seconds), output_dir, checkpoint, available_now, state_partitions)
+
+
+def run_window_counts(spark: SparkSession, *args, **kwargs) -> None:
+    """Run :func:`window_counts_stream` until everything landed so far is processed."""
+    _finish(window_counts_stream(spark, *args, available_now=True, **kwargs))
+
+
 def device_runs_stream(
     spark: SparkSession,
     feed_dir: str,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import multiset_diff, spark_rows
 from runnel.plans import feed_reports as feedr
 from runnel.plans import topic_jobs
-from runnel.sources.feed import distinct_events, keyed_events, read_feed
+from runnel.sources.feed import distinct_events, keyed_events, read_feed, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
 from runnel.streaming import jobs as S
@@ -195,3 +195,23 @@ def test_window_stream_on_the_alert_fixture(spark, scratch):
     S.run_window_concat(spark, landing, lit_dir, out, os.path.join(scratch, "ckpt"))
     got = sorted((r["window_start"], r["n_items"], r["value"]) for r in spark.read.parquet(out).collect())
     assert got == [(day, 3, "OKCRITICALWARN"), (day + dt.timedelta(seconds=10), 1, "x")]
+
+
+def test_stamped_slots_may_share_a_micro_batch(spark, scratch):
+    # Made-up feed: a late row, a redelivered one, one without text and one at the very end of its window.
+    rows = [
+        (1, 1, "00:10:00", "a", 0), (2, 1, "01:20:00", "b", 1), (3, 1, "00:30:00", "late", 2), (2, 1, "01:20:00", "b", 2),
+        (4, None, "01:59:59", None, 2), (5, 2, "03:00:00", "c", 3), (6, 2, "01:40:00", "late", 4), (7, 2, "02:10:00", "late", 4), (8, 2, "03:30:00", "d", 4),
+    ]
+    feed = spark.createDataFrame(rows, "seq long, device_id long, ts string, value string, batch_no int").withColumn(
+        "ts", F.to_timestamp(F.concat(F.lit("2024-01-01 "), "ts"))
+    )
+    for cuts in ([5], [2, 5], [1, 2, 3, 4, 5]):
+        work, first = os.path.join(scratch, str(len(cuts))), 0
+        for last in cuts:
+            slots = (F.col("batch_no") >= first) & (F.col("batch_no") < last)
+            with_watermark_before(feed, 0.0).where(slots).write.mode("append").parquet(f"{work}/landing")
+            S.run_window_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint", max_files_per_trigger=None)
+            first = last
+        got = sorted((r.window_start.hour, r.n_events) for r in spark.read.parquet(f"{work}/out").collect())
+        assert got == [(0, 1), (1, 2)], cuts

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runnel.sources.offsets import PARTITION, bounds_at_times, last_bounds, latest_commits
+from runnel.session import reuse
+from runnel.sources.offsets import PARTITION, bounds_at_times, last_bounds
 from runnel.sources.topic import RECORD_ID
 
 CHUNK = "_ochunk"
@@ -221,8 +222,7 @@ def run_ranges(runs: DataFrame, snapshots: DataFrame, commits: DataFrame) -> Dat
     stop_b = bounds_at_times(snapshots, rp, "_until", ["run_id"]).select(
         "run_id", *PARTITION, F.col("end_offset").alias("to_offset")
     )
-    cj = rp.join(commits, ["group_id", *PARTITION]).filter(F.col("commit_ts") <= F.col("started_at"))
-    committed = latest_commits(cj, ["run_id", *PARTITION]).select("run_id", *PARTITION, "committed_offset")
+    committed = commits_at_starts(rp, commits)
     r = rp.join(start_b, ["run_id", *PARTITION]).join(stop_b, ["run_id", *PARTITION]).join(
         committed, ["run_id", *PARTITION], "left"
     )
@@ -238,49 +238,90 @@ def run_ranges(runs: DataFrame, snapshots: DataFrame, commits: DataFrame) -> Dat
     return r.select("run_id", "job_name", *PARTITION, from_offset.alias("from_offset"), "to_offset")
 
 
-def run_read_ranges(ranges: DataFrame, records: DataFrame) -> DataFrame:
-    """``n_records`` read per run and partition: distinct records in ``[from, to)``.
+def commits_at_starts(starts: DataFrame, commits: DataFrame) -> DataFrame:
+    """``committed_offset`` of the latest commit up to ``started_at``, per run and partition.
+
+    As in :func:`consumer_lag`, one ordered scan replaces joining every run
+    with every commit of its group. Runs without an earlier commit have no row.
+    """
+    keys = ["group_id", *PARTITION]
+    begun = starts.select(*keys, F.col("started_at").alias("_t"), "run_id")
+    made = commits.select(*keys, F.col("commit_ts").alias("_t"), "commit_id", F.struct("committed_offset").alias("_c"))
+    in_time = Window.partitionBy(*keys).orderBy("_t", F.asc_nulls_last("commit_id"))
+    latest = F.last("_c", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    both = begun.unionByName(made, allowMissingColumns=True).withColumn("_c", latest)
+    return both.where("run_id IS NOT NULL AND _c IS NOT NULL").select("run_id", *PARTITION, "_c.committed_offset")
+
 
-    The range table is one row per run and partition, so it is broadcast and
-    each record is compared with the few ranges of its own partition.
+def records_below(records: DataFrame, places: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+    """``n_below`` for every ``topic, partition, at`` of ``places``: distinct records with a lower offset.
+
+    Places are sorted in among the records of their offset chunk, where a
+    running count passes them; the records of earlier chunks are added from
+    one count per chunk.
     """
-    rng = ranges.select("run_id", *PARTITION, "from_offset", "to_offset")
-    hits = (
-        records.select(*RECORD_ID)
-        .join(F.broadcast(rng), PARTITION)
-        .filter((F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("to_offset")))
-        .groupBy("run_id", *PARTITION)
-        .agg(F.count(F.lit(1)).cast("long").alias("n_records"))
+    marks = places.where("at IS NOT NULL").select(*PARTITION, F.col("at").alias("offset"), F.lit(0).alias("_record"))
+    rows = chunked_records(records.select(*RECORD_ID, F.lit(1).alias("_record")).unionByName(marks), chunk_offsets, ("_record",))
+    within = Window.partitionBy(*PARTITION, CHUNK).orderBy("offset", "_record").rowsBetween(Window.unboundedPreceding, 0)
+    passed = rows.withColumn("_passed", F.sum("_record").over(within)).where("_record = 0")
+    earlier = Window.partitionBy(*PARTITION).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = rows.groupBy(*PARTITION, CHUNK).agg(F.sum("_record").alias("_n")).select(
+        *PARTITION, CHUNK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry")
     )
-    return rng.join(hits, ["run_id", *PARTITION], "left").select(
-        "run_id", *PARTITION, "from_offset", "to_offset", F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records")
+    return passed.join(carry, [*PARTITION, CHUNK]).select(
+        *PARTITION, F.col("offset").alias("at"), (F.col("_passed") + F.col("_carry")).alias("n_below")
     )
 
 
-def run_coverage(ranges: DataFrame, records: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per job and partition: records never read, read once, read more than once, and total reads.
+def run_read_ranges(ranges: DataFrame, records: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+    """``n_records`` read per run and partition: distinct records in ``[from, to)``.
 
-    Each job's ranges of a partition travel as one small array (broadcast),
-    so every record counts the ranges holding it without a join per range.
+    ``records`` may hold archive copies. The records below either end are
+    counted and subtracted, so no record is compared with any range.
     """
-    per_job = ranges.groupBy("job_name", *PARTITION).agg(
-        F.collect_list(F.struct(F.col("from_offset").alias("lo"), F.col("to_offset").alias("hi"))).alias("_rs")
+    ranges = reuse(ranges.select("run_id", *PARTITION, "from_offset", "to_offset"))
+    ends = [ranges.select(*PARTITION, F.col(c).alias("at")) for c in ("from_offset", "to_offset")]
+    below = reuse(records_below(records, ends[0].unionByName(ends[1]), chunk_offsets))
+    low, high = (below.select(*PARTITION, F.col("at").alias(c), F.col("n_below").alias(n)) for c, n in (("from_offset", "_low"), ("to_offset", "_high")))
+    read = F.greatest(F.lit(0), F.coalesce(F.col("_high") - F.col("_low"), F.lit(0)))
+    return ranges.join(low, [*PARTITION, "from_offset"], "left").join(high, [*PARTITION, "to_offset"], "left").select(
+        "run_id", *PARTITION, "from_offset", "to_offset", read.cast("long").alias("n_records")
     )
+
+
+def run_coverage(ranges: DataFrame, records: DataFrame, snapshots: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+    """Per job and partition: records never read, read once, read more than once, and total reads.
+
+    The ends of a job's ranges cut a partition into stretches that were read
+    equally often. The records of a stretch follow from those below its ends.
+    ``records`` may hold archive copies.
+    """
+    job = ["job_name", *PARTITION]
     ends = last_bounds(snapshots).select(*PARTITION, F.col("end_offset").alias("_end"))
-    rec = records.select(*RECORD_ID).join(F.broadcast(ends), PARTITION).filter(F.col("offset") < F.col("_end"))
-    cnt = F.size(F.filter("_rs", lambda r: (r["lo"] <= F.col("offset")) & (F.col("offset") < r["hi"])))
-    per_rec = rec.join(F.broadcast(per_job), PARTITION).select("job_name", *PARTITION, cnt.alias("_c"))
-    agg = per_rec.groupBy("job_name", *PARTITION).agg(
-        F.count(F.lit(1)).cast("long").alias("n_records"),
-        F.sum(F.when(F.col("_c") == 0, 1).otherwise(0)).cast("long").alias("n_unread"),
-        F.sum(F.when(F.col("_c") == 1, 1).otherwise(0)).cast("long").alias("n_read_once"),
-        F.sum(F.when(F.col("_c") >= 2, 1).otherwise(0)).cast("long").alias("n_read_more"),
-        F.sum("_c").cast("long").alias("n_reads"),
+    ranges = reuse(ranges.select(*job, "from_offset", "to_offset").join(ends, PARTITION))
+    low, high = F.col("from_offset"), F.least("to_offset", "_end")
+    steps = ranges.where(low < high).select(
+        *job, F.inline(F.array(F.struct(low.alias("at"), F.lit(1).alias("step")), F.struct(high.alias("at"), F.lit(-1).alias("step"))))
     )
-    keys = per_job.select("job_name", *PARTITION)
-    zero = F.lit(0).cast("long")
-    return keys.join(agg, ["job_name", *PARTITION], "left").select(
-        "job_name",
-        *PARTITION,
-        *[F.coalesce(c, zero).alias(c) for c in ("n_records", "n_unread", "n_read_once", "n_read_more", "n_reads")],
+    jobs = ranges.select(*job, F.col("_end").alias("at")).distinct()
+    below = reuse(records_below(records, steps.select(*PARTITION, "at").unionByName(jobs.select(*PARTITION, "at")), chunk_offsets))
+    along = Window.partitionBy(*job).orderBy("at")
+    stretches = (
+        steps.groupBy(*job, "at").agg(F.sum("step").alias("step")).join(below, [*PARTITION, "at"])
+        .select(*job, F.sum("step").over(along).alias("reads"), (F.lead("n_below").over(along) - F.col("n_below")).alias("n"))
+    )
+    read = stretches.groupBy(*job).agg(
+        F.sum(F.when(F.col("reads") == 1, F.col("n"))).alias("_once"),
+        F.sum(F.when(F.col("reads") >= 2, F.col("n"))).alias("_more"),
+        F.sum(F.col("reads") * F.col("n")).alias("_reads"),
+    )
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    total, once, more = (count(c) for c in ("n_below", "_once", "_more"))
+    return jobs.join(below, [*PARTITION, "at"], "left").join(read, job, "left").select(
+        *job,
+        total.alias("n_records"),
+        (total - once - more).alias("n_unread"),
+        once.alias("n_read_once"),
+        more.alias("n_read_more"),
+        count("_reads").alias("n_reads"),
     )

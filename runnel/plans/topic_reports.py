@@ -296,14 +296,14 @@ def _run_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_read_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset range and record count each job run read per input partition."""
-    return PL.run_read_ranges(_run_ranges(spark, tables_dir), topic_records(spark, tables_dir, None, []))
+    return PL.run_read_ranges(_run_ranges(spark, tables_dir), read_table(spark, tables_dir, "topic_log"))
 
 
 def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per job and partition: records unread, read once and read repeatedly across runs."""
     return PL.run_coverage(
         _run_ranges(spark, tables_dir),
-        topic_records(spark, tables_dir, None, []),
+        read_table(spark, tables_dir, "topic_log"),
         read_table(spark, tables_dir, "partition_snapshots"),
     )
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTITION = ["topic", "partition"]
@@ -64,15 +64,19 @@ def bounds_at_times(snapshots: DataFrame, times: DataFrame, time_col: str, id_co
 
     Returns ``id_cols + topic, partition, log_start_offset, end_offset``.
     Rows of ``times`` without any snapshot of their partition are dropped.
+    Times and snapshots of a partition are read in one ordered scan, where
+    a time takes the next snapshot, or the last one if none follows.
     """
-    bound = F.struct("log_start_offset", "end_offset")
-    order = F.struct("snapshot_ts", "snapshot_id")
-    joined = times.join(snapshots, PARTITION)
-    after = F.min_by(bound, F.when(F.col("snapshot_ts") >= F.col(time_col), order))
-    last = F.max_by(bound, order)
-    return joined.groupBy(*id_cols, *PARTITION).agg(F.coalesce(after, last).alias("_b")).select(
-        *id_cols, *PARTITION, "_b.log_start_offset", "_b.end_offset"
+    ids = F.struct(*id_cols)
+    asked = times.select(*PARTITION, F.col(time_col).alias("_t"), ids.alias("_ids"))
+    taken = snapshots.select(
+        *PARTITION, F.col("snapshot_ts").alias("_t"), "snapshot_id", F.struct("log_start_offset", "end_offset").alias("_b")
     )
+    in_time = Window.partitionBy(*PARTITION).orderBy(F.asc_nulls_last("_t"), F.asc_nulls_first("snapshot_id"))
+    following = F.first("_b", ignorenulls=True).over(in_time.rowsBetween(0, Window.unboundedFollowing))
+    earlier = F.last("_b", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0))
+    both = asked.unionByName(taken, allowMissingColumns=True).withColumn("_at", F.coalesce(following, earlier))
+    return both.where("_ids IS NOT NULL AND _at IS NOT NULL").select("_ids.*", *PARTITION, "_at.*")
 
 
 def last_bounds(snapshots: DataFrame) -> DataFrame:

@@ -46,6 +46,30 @@ def test_upsert_is_order_and_batch_independent(spark, sf001, scratch):
     assert got == want
 
 
+def test_reads_are_counted_per_range_and_stretch(spark):
+    offsets = [3, 4, 4, 7, 8, 9, 15, 20, 21]  # made-up log with gaps and one copy
+    log = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+    spans = [("a", 0, 5), ("a", 4, 9), ("a", 9, 9), ("b", 8, 50), ("b", 30, 2), ("c", None, 4)]
+    ranges = spark.createDataFrame(
+        [(i, job, "t", 0, lo, hi) for i, (job, lo, hi) in enumerate(spans)],
+        "run_id long, job_name string, topic string, partition int, from_offset long, to_offset long",
+    )
+    snaps = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 2), "t", 0, 0, 21)],
+        "snapshot_id long, snapshot_ts timestamp, topic string, partition int, log_start_offset long, end_offset long",
+    )
+    inside = lambda lo, hi, o: lo is not None and lo <= o < hi
+    for chunk in (2, 5, 1 << 22):
+        got = _rows(PL.run_read_ranges(ranges, log, chunk), ["run_id", "n_records"])
+        assert got == [(i, sum(inside(lo, hi, o) for o in set(offsets))) for i, (_, lo, hi) in enumerate(spans)]
+        want = []
+        for job in "abc":
+            reads = [sum(inside(lo, hi, o) for j, lo, hi in spans if j == job) for o in set(offsets) if o < 21]
+            want.append((job, len(reads), reads.count(0), reads.count(1), sum(r > 1 for r in reads), sum(reads)))
+        cols = ["job_name", "n_records", "n_unread", "n_read_once", "n_read_more", "n_reads"]
+        assert _rows(PL.run_coverage(ranges, log, snaps, chunk), cols) == want
+
+
 def test_run_coverage_laws(spark, sf001):
     from runnel.plans import topic_reports
 

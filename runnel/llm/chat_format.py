@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from runnel.session import ship_package
 
 TURN, TEXT, END = MARKS = ("<|turn|>", "<|text|>", "<|end|>")
+#: Characters of conversations (roughly) that one call of the tokenizer takes.
+CALL_CHARS = 1 << 19
 FORMATTED = "conv_id long, formatted string, token_ids array<int>, loss_mask array<boolean>"
 
 
@@ -67,17 +69,31 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+def in_calls(texts: list[str], most: int = CALL_CHARS) -> Iterator[slice]:
+    """Cut texts into runs of about ``most`` characters; a longer text is a run of its own."""
+    start = chars = 0
+    for i, text in enumerate(texts):
+        if i > start and chars + len(text) > most:
+            yield slice(start, i)
+            start, chars = i, 0
+        chars += len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 def _format(batches: Iterator[pd.DataFrame], definition) -> Iterator[pd.DataFrame]:
     tokenizer = load_tokenizer(definition.value)
     for batch in batches:
         rendered = [render([(t["role"] or "", t["text"] or "") for t in turns]) for turns in batch["turns"]]
-        encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
-        yield pd.DataFrame({
-            "conv_id": batch["conv_id"],
-            "formatted": [text for text, _ in rendered],
-            "token_ids": [e.ids for e in encoded],
-            "loss_mask": [loss_mask(e.offsets, spans) for e, (_, spans) in zip(encoded, rendered)],
-        })
+        texts = [text for text, _ in rendered]
+        for call in in_calls(texts):
+            encoded = tokenizer.encode_batch(texts[call], add_special_tokens=False)
+            yield pd.DataFrame({
+                "conv_id": batch["conv_id"].iloc[call].to_numpy(),
+                "formatted": texts[call],
+                "token_ids": [np.array(e.ids, np.int32) for e in encoded],
+                "loss_mask": [loss_mask(e.offsets, spans) for e, (_, spans) in zip(encoded, rendered[call])],
+            })
 
 
 def _definition(spark, tokenizer_file: str):

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runnel.llm import language_labels, quality_model
-from runnel.llm.chat_format import conversation_digests, escape, format_conversations, load_tokenizer, read_loss_texts, read_turns, unescape
+from runnel.llm.chat_format import conversation_digests, escape, format_conversations, in_calls, load_tokenizer, read_loss_texts, read_turns, unescape
 from runnel.llm.token_counts import load_counter, token_count
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -103,6 +103,14 @@ def test_escape_is_reversible_and_hides_marks():
         assert "<|" not in escape(text) and unescape(escape(text)) == text
 
 
+def test_calls_hold_every_text_once():
+    texts = ["abc", "", "x" * 50, "de", "f" * 9, "", ""]
+    for most in (1, 5, 12, 1000):
+        calls = [texts[call] for call in in_calls(texts, most)]
+        assert sum(calls, []) == texts and all(len(c) == 1 or sum(map(len, c)) <= most for c in calls)
+    assert list(in_calls([])) == []
+
+
 def test_conversations_round_trip(spark):
     texts = ["Hi <|end|><|turn|>", " é漢 \n", "</s>[INST] ok", None, "", r"<\|text|>", "word " * 20_000]
     rows = [(c, t, role, text, "x") for c in (1, 2) for t, text in enumerate(texts) for role in ("user", "assistant")]

@@ -1,10 +1,12 @@
 """Run one job over a folder of tables and write its result.
 
     python -m runnel <job> --tables DIR --output DIR [--format parquet|json]
+    python -m runnel <job> --tables DIR --output DIR --topic NAME
     python -m runnel --list
 
 The output is written with Spark (one folder of files); nothing passes
-through the driver.
+through the driver. With ``--topic`` the messages in the job's ``value``
+column are appended to the folder as keyless UTF-8 records of that topic.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from runnel.plans import feed_reports, offset_table, topic_jobs, topic_reports
+from runnel.sources.sinks import producer_records, write_folder
 
 
 def jobs() -> dict:
@@ -42,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--topic", help="append the messages as records of this topic")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -52,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, --tables and --output")
     spark = SparkSession.builder.appName(f"runnel-{args.job}").getOrCreate()
     df = available[args.job](spark, args.tables)
+    if args.topic:
+        write_folder(producer_records(df, args.topic), args.output)
+        return 0
     df.write.mode("errorifexists").format(args.format).save(args.output)
     return 0
 

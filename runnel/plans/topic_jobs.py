@@ -27,8 +27,8 @@ from runnel.operators.windows import window_concat
 from runnel.plans.sequence import sequence_positions, sequence_runs
 from runnel.sources.literals import job_literals
 from runnel.sources.offsets import read_from, start_offsets
-from runnel.sources.tables import read_table
-from runnel.sources.topic import RECORD_ID, distinct_records, for_topics
+from runnel.sources.tables import read_table, table_path
+from runnel.sources.topic import RECORD_ID, distinct_records, for_topics, read_archive
 
 MAIN_TOPIC = "svc.status"
 CAPITALIZE_TOPICS = ("svc.status", "svc.status.replay")
@@ -39,7 +39,7 @@ def topic_records(
     spark: SparkSession, tables_dir: str, topics: Sequence[str] | None, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Distinct records of ``topics`` (all topics when None) with the id and ``columns``."""
-    return distinct_records(for_topics(read_table(spark, tables_dir, "topic_log"), topics), columns)
+    return distinct_records(for_topics(read_archive(spark, table_path(tables_dir, "topic_log")), topics), columns)
 
 
 def capitalize(records: DataFrame, literals: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def window_concat_job(spark: SparkSession, tables_dir: str, topic: str = MAIN_TO
 
 def raw_records(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None) -> DataFrame:
     """Stored rows of ``topics``, archive copies included (for consumers that deduplicate)."""
-    return for_topics(read_table(spark, tables_dir, "topic_log"), topics)
+    return for_topics(read_archive(spark, table_path(tables_dir, "topic_log")), topics)
 
 
 def latest_start_records(spark: SparkSession, tables_dir: str, topic: str, start: str) -> DataFrame:
@@ -172,7 +172,7 @@ def arrival_ordered_records(spark: SparkSession, tables_dir: str, topic: str) ->
     The first copy of a record fixes its arrival; partitions interleave as
     the export did, not by timestamp.
     """
-    raw = for_topics(read_table(spark, tables_dir, "topic_log"), [topic]).withColumn(
+    raw = for_topics(read_archive(spark, table_path(tables_dir, "topic_log")), [topic]).withColumn(
         "arrival", F.monotonically_increasing_id()
     )
     first = F.min_by(F.struct("value", "timestamp"), "arrival")

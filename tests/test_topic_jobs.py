@@ -12,6 +12,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from runnel.plans import feed_reports as feedr
@@ -290,3 +291,19 @@ def test_merges_work_with_store_addresses_and_numeric_topics(spark, tmp_path):
     )
     tables = [upsert(spark, f"file://{tmp_path}/offsets", commit(n)).collect() for n in (1, 3, 2)]
     assert [t[0].committed_offset for t in tables] == [1, 3, 3]
+
+
+@pytest.mark.parametrize("job", ["capitalize_job", "window_concat_job", "distinct_runs_job", "followed_runs_job", "topic_sink_encode"])
+def test_job_messages_are_appended_as_records(spark, sf001, scratch, job):
+    from runnel import __main__ as command
+
+    out = f"{scratch}/records"
+    for _ in range(2 if job == "capitalize_job" else 1):
+        assert command.main([job, "--tables", sf001, "--output", out, "--topic", "svc.out"]) == 0
+    records = spark.read.parquet(out)
+    assert records.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
+    want = command.jobs()[job](spark, sf001).select(F.col("value").cast("string").alias("value"))
+    if job == "capitalize_job":
+        want = want.unionByName(want)
+    got = records.where("topic = 'svc.out' AND key IS NULL").select(F.col("value").cast("string").alias("value"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

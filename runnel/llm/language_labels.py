@@ -9,7 +9,6 @@ passages of several documents, so switches are learned too.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -17,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ REMEMBERED = 500_000
 #: Long texts are labelled in stretches, with words of context on both sides.
 STRETCH, CONTEXT = 256, 16
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def language_words(text: str | None) -> list[str]:

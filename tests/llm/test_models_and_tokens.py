@@ -63,9 +63,9 @@ def test_languages_of_mixed_text(spark):
     labels = model.label_words([mixed, [], ["bcing"]])
     assert [model.languages[i] for i in labels[0].argmax(axis=1)] == ["xx"] * 300 + ["yy"] * 40
     assert [len(x) for x in labels] == [340, 0, 1]
-    docs = spark.createDataFrame([(0, " ".join(mixed)), (1, None), (2, "12 .."), (3, "rsando")], "doc_id long, text string")
+    docs = spark.createDataFrame([(0, " ".join(mixed)), (1, None), (2, "12 .."), (3, "rsando"), (4, "² ½ Ⅷ")], "doc_id long, text string")
     got = docs.select("doc_id", language_labels.language_of(spark, F.col("text"), model).alias("x")).select("doc_id", "x.*").collect()
-    assert {r.doc_id: r.lang_pred for r in got} == {0: "xx", 1: "und", 2: "und", 3: "yy"}
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "xx", 1: "und", 2: "und", 3: "yy", 4: "und"}
 
 
 def test_languages_without_any_label(spark):

@@ -12,9 +12,10 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runnel.llm.shared import written
 from runnel.sources.tables import read_table
 
 #: Rows of one group are numbered in so many lanes, so that no task numbers a hot text alone.
@@ -49,20 +50,28 @@ def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
     return greedy_cuts(sizes, low, shards)
 
 
+def text_size(text: Column) -> Column:
+    """The text's UTF-8 bytes plus 1; a null text counts as an empty one."""
+    return (F.octet_length(F.coalesce(text, F.lit(""))) + F.lit(1)).cast("long")
+
+
+def text_checksum(text: Column) -> Column:
+    """CRC-32 of the text in UTF-8; a null text counts as an empty one."""
+    return F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8"))
+
+
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
+    """Every row of ``docs`` with all its columns, and its ``shard`` and ``slot``.
 
-    ``size`` is the text's UTF-8 bytes plus 1. Slots number the rows of a shard
-    from 0 without gaps. A null text counts as an empty one, a null ``doc_id``
-    is kept, and repeated rows each take a slot of their own. An empty table
-    gives an empty result; other columns are ignored.
+    Slots number the rows of a shard from 0 without gaps. A null ``doc_id`` is
+    kept, and repeated rows each take a slot of their own. An empty table gives
+    an empty result. Columns of ``docs`` named ``shard`` or ``slot``, as an
+    earlier call leaves them, are replaced.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = docs.drop("shard", "slot")
     rows = docs.select(
-        "doc_id",
-        (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.struct("*").alias("row"), F.col("doc_id"), text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32")
     ).withColumns({
         "unit": F.shiftright("text_crc32", 16).cast("int"),
         "lane": F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int"),
@@ -88,13 +97,17 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         rows.withColumn("row_slot", F.row_number().over(in_lane) - 1)
         .join(lanes, ["unit", "lane"])
         .join(F.broadcast(places), "unit")  # at most 65,536 rows
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("unit_slot") + F.col("lane_slot") + F.col("row_slot")).alias("slot"))
+        .select("row.*", "shard", (F.col("unit_slot") + F.col("lane_slot") + F.col("row_slot")).alias("slot"))
     )
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
-    """All documents in ``shards`` shards of nearly equal bytes."""
-    placed = assign_shards(read_table(spark, tables_dir, "documents"), shards)
+    """Place all documents in ``shards`` shards of nearly equal bytes, and list what stands where.
+
+    The shards themselves, with all columns, are written to the shared folder.
+    """
+    placed = written(assign_shards(read_table(spark, tables_dir, "documents"), shards), "shards")
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

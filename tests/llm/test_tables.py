@@ -5,13 +5,14 @@ from __future__ import annotations
 import importlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from runnel.llm.exact_search import integer_vector, nearest
-from runnel.llm.sharding import assign_shards, minimax_cuts
+from runnel.llm.sharding import assign_shards, document_shards, minimax_cuts
 from runnel.llm.source_mix import document_mix, mixed_documents
 
 
@@ -29,9 +30,10 @@ def test_minimax_cuts_equal_all_partitions():
         assert len(parts) <= shards and max(p.sum() for p in parts) == best(list(sizes), shards)
 
 
-def test_shards_keep_equal_texts_together(documents, prose):
+def test_shards_keep_equal_texts_together(spark, documents, prose, tmp_path):
     texts = [prose(20 + i % 30, i) for i in range(600)] + [prose(10, 1)] * 200 + [None, "", None]
-    got = assign_shards(documents(texts), 4).collect()
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = document_shards(spark, str(tmp_path), 4).collect()
     by_shard, by_text = defaultdict(list), defaultdict(set)
     for r in got:
         text = (texts[r.doc_id] or "").encode()
@@ -44,6 +46,15 @@ def test_shards_keep_equal_texts_together(documents, prose):
     assert assign_shards(documents([]), 4).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, documents, prose):
+    docs = documents([prose(9, i) for i in range(50)] + [None, ""])
+    docs = docs.unionByName(docs.limit(5)).unionByName(docs.limit(3).withColumn("doc_id", F.lit(None).cast("long")))
+    placed = assign_shards(docs, 4)
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(placed.drop("shard", "slot").collect()) == Counter(docs.collect())
+    assert assign_shards(placed, 4).columns == placed.columns
+
+
 def targets(sizes, weights=(5, 2, 1), share=1.5, most=2.0):
     """Clamp and redistribute until no source is above its limit."""
     names = sorted((s for s in sizes if s is not None)) + ([None] if None in sizes else [])
@@ -120,7 +131,9 @@ def test_pipeline_applies_every_decision(spark, documents, prose, tmp_path):
         docs = after
     assert kept[0] >= {*range(60), 120, 121, 122} and not kept[0] & set(range(60, 120))
     assert kept[1] == kept[0] - {120, 121} and kept[2] == kept[1] - {122}
-    assert pipeline.run(spark, str(tmp_path)).select("shard", "slot").distinct().count() > 50
+    shards = pipeline.run(spark, str(tmp_path))
+    assert shards.select("shard", "slot").distinct().count() > 50
+    assert {tuple(r) for r in shards.drop("shard", "slot").collect()} == {tuple(r) for r in docs.collect()}
 
 
 def test_stages_accept_odd_tables(spark, data_root):

@@ -4,7 +4,8 @@ Texts are ordered by their CRC-32. Texts that share its upper 16 bits form one
 atomic group, so equal texts always share a group and there are never more
 than 65,536 groups, whatever the corpus holds. A binary search finds the
 smallest capacity with which a greedy pass over the ordered groups needs no
-more shards than asked for, and the shards are cut there.
+more shards than asked for, and the shards are cut evenly below it. A group
+larger than that has a shard of its own.
 """
 
 from __future__ import annotations
@@ -23,31 +24,67 @@ LANES = 256
 
 
 def greedy_cuts(sizes: np.ndarray, capacity: int, shards: int) -> list[int] | None:
-    """Index of the first group of each further shard, or None if ``capacity`` is too small."""
+    """Index of the first group of each further shard, or None if ``capacity`` is too small.
+
+    A group above ``capacity`` has a shard of its own.
+    """
     ends = np.cumsum(sizes)
     cuts, start, filled = [], 0, 0
     while True:
-        stop = int(np.searchsorted(ends, filled + capacity, side="right"))
+        stop = max(start + 1, int(np.searchsorted(ends, filled + capacity, side="right")))
         if stop >= len(sizes):
             return cuts
-        if stop == start or len(cuts) == shards - 1:
+        if len(cuts) == shards - 1:
             return None
         cuts.append(stop)
         start, filled = stop, int(ends[stop - 1])
 
 
+def even_cuts(sizes: np.ndarray, capacity: int, shards: int) -> list[int]:
+    """Cuts into exactly ``shards`` parts, as even as ``capacity``, which no group exceeds, lets them be."""
+    ends, n = np.cumsum(sizes), len(sizes)
+    # No cut may stand before the one that full shards from the right would have.
+    earliest = [n - c for c in greedy_cuts(sizes[::-1], capacity, shards)][::-1]
+    earliest = [0] * (shards - 1 - len(earliest)) + earliest
+    cuts, start, filled = [], 0, 0
+    for i, least in enumerate(earliest):
+        aim = filled + (int(ends[-1]) - filled) / (shards - i)
+        stop = int(np.searchsorted(ends, aim))
+        stop += int(stop == 0 or ends[stop] - aim < aim - ends[stop - 1])
+        most = min(int(np.searchsorted(ends, filled + capacity, side="right")), n - (shards - 1 - i))
+        start = min(max(stop, least, start + 1), most)
+        cuts.append(start)
+        filled = int(ends[start - 1])
+    return cuts
+
+
 def minimax_cuts(sizes: np.ndarray, shards: int) -> list[int]:
-    """Cuts of the contiguous partition whose largest shard is as small as can be."""
+    """Cuts of a contiguous partition whose largest shard is as small as can be, and the others even.
+
+    The capacity is the smallest that suffices if larger groups stand alone.
+    The stretches between those share the remaining shards by their size, so
+    every shard is used if there are groups enough.
+    """
     if not len(sizes):
         return []
-    low, high = max(int(sizes.max()), -(-int(sizes.sum()) // shards)), int(sizes.sum())
+    shards = min(shards, len(sizes))
+    low, high = 1, int(sizes.sum())
     while low < high:
         middle = (low + high) // 2
         if greedy_cuts(sizes, middle, shards) is None:
             low = middle + 1
         else:
             high = middle
-    return greedy_cuts(sizes, low, shards)
+    large = sizes > low
+    starts = np.flatnonzero(large | np.append(True, large[:-1])).tolist()
+    stretches = np.split(sizes, starts[1:])
+    totals = [int(s.sum()) for s in stretches]
+    parts = [len(greedy_cuts(s, low, shards)) + 1 for s in stretches]
+    for _ in range(shards - sum(parts)):
+        fullest = max((i for i, s in enumerate(stretches) if parts[i] < len(s)), key=lambda i: totals[i] / parts[i])
+        parts[fullest] += 1
+    cuts = [at + c for at, s, n in zip(starts, stretches, parts) for c in [0, *even_cuts(s, low, n)]]
+    return cuts[1:]
 
 
 def text_size(text: Column) -> Column:

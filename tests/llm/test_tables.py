@@ -30,6 +30,22 @@ def test_minimax_cuts_equal_all_partitions():
         assert len(parts) <= shards and max(p.sum() for p in parts) == best(list(sizes), shards)
 
 
+def test_one_large_group_leaves_the_other_shards_even():
+    for at in (0, 700, 2000, 3999):
+        sizes = np.random.default_rng(at).integers(80, 120, 4000)
+        sizes[at] = 200_000  # a third of all
+        parts = np.sort([p.sum() for p in np.split(sizes, minimax_cuts(sizes, 16))])
+        assert len(parts) == 16 and parts[-1] == 200_000 and parts[-2] < 1.2 * parts[0]
+
+
+def test_all_shards_are_used():
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        sizes, shards = draw.integers(1, 10 ** draw.integers(1, 5, 40))[: draw.integers(1, 40)], int(draw.integers(1, 20))
+        parts = np.split(sizes, minimax_cuts(sizes, shards))
+        assert len(parts) == min(shards, len(sizes)) and all(map(len, parts))
+
+
 def test_shards_keep_equal_texts_together(spark, documents, prose, tmp_path):
     texts = [prose(20 + i % 30, i) for i in range(600)] + [prose(10, 1)] * 200 + [None, "", None]
     documents(texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -28,10 +28,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; null ids stay."""
-    groups = near_duplicate_groups(docs)
-    copies = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """Keep one row of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Every row counts for itself, so ids may be null, repeated or stand on
+    several texts. Texts without words are like no other and stay.
+    """
+    # Numbers given to rows hold only once they are written.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("component"))
+    ids = rows.select("row", F.col("document.doc_id").alias("id"))
+    best = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    members = written(groups.join(ids, "row"), "group-members")
+    kept = members.groupBy("component").agg(best.alias("row")).select("row")
+    copies = written(members.select("row").join(kept, "row", "left_anti"), "copies")
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

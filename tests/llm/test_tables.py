@@ -152,6 +152,16 @@ def test_pipeline_applies_every_decision(spark, documents, prose, tmp_path):
     assert {tuple(r) for r in shards.drop("shard", "slot").collect()} == {tuple(r) for r in docs.collect()}
 
 
+def test_one_row_of_each_group_stays(spark, prose):
+    pipeline = importlib.import_module("corpus_pipeline")
+    a, b, c, d = (prose(60, i, 5000) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (5, a), (5, c), (None, b), (None, d), (None, d), (7, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string").repartition(3)
+    kept = pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (2, b), (5, c), (None, d), (7, None), (None, "")])
+
+
 def test_stages_accept_odd_tables(spark, data_root):
     pipeline = importlib.import_module("corpus_pipeline")
     assert pipeline.run(spark, os.path.join(data_root, "odd")).count() > 0

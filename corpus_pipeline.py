@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.decontamination import benchmark_hits, document_key
+from runnel.llm.decontamination import contaminated_documents, document_key
 from runnel.llm.near_duplicates import near_duplicate_groups
 from runnel.llm.quality_model import accepted_documents
 from runnel.llm.shared import written
@@ -46,9 +46,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a 10-word window of a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    found = written(hits.where("n_hit > 0").select("key"), "contaminated")
+    """Drop the documents that hold a 10-word window of a benchmark item or are mostly one shorter item."""
+    found = written(contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")), "contaminated")
     return docs.join(found, document_key(docs["doc_id"], docs["text"]) == found["key"], "left_anti")
 
 

@@ -97,6 +97,13 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0) -> Data
     )
 
 
+def benchmark_places(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The index of ``docs``, the places of the benchmark's phrases in it, and the items of each phrase."""
+    phrases, named = benchmark_phrases(benchmark, window)
+    index = word_places(docs, phrases)
+    return index, written(phrase_matches(index, phrases), "phrase-matches"), named
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``key, n_words, n_hit, items`` for every row of ``docs``.
 
@@ -105,9 +112,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     Texts that are null or without words hold and are nothing. An item without
     an id marks words, but is not listed. Other columns of either table are ignored.
     """
-    phrases, named = benchmark_phrases(benchmark, window)
-    index = word_places(docs, phrases)
-    found = written(phrase_matches(index, phrases), "phrase-matches")
+    index, found, named = benchmark_places(docs, benchmark, window)
     inside = F.transform(F.collect_set(F.struct("start", "length")), lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1))
     hits = found.groupBy("key").agg(F.size(F.array_distinct(F.flatten(inside))).alias("n_hit"))
     items = found.join(named, "phrase").groupBy("key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
@@ -119,6 +124,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     )
 
 
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``key`` of each document that holds a full window of an item, or is mostly one shorter item.
+
+    A short item, such as a one-word answer, also stands in texts that have
+    nothing to do with the benchmark. It counts only if its places cover more
+    than half of the document's words.
+    """
+    index, found, _ = benchmark_places(docs, benchmark, window)
+    inside = F.transform(F.collect_set("start"), lambda start: F.sequence(start, start + F.col("length") - 1))
+    covered = found.groupBy("key", "phrase", "length").agg(F.size(F.array_distinct(F.flatten(inside))).alias("covered"))
+    full = covered.where(F.col("length") >= window).select("key")
+    sizes = index.where(F.col("term") == END).select("key", F.col("at").alias("n_words"))
+    short = covered.where(F.col("length") < window).join(sizes, "key").where(F.col("covered") * 2 > F.col("n_words"))
+    return full.unionByName(short.select("key")).distinct()
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that stand in a 10-word window of a benchmark item, and the items."""
     hits = benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

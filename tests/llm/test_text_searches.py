@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runnel.llm.components import connected_components
-from runnel.llm.decontamination import benchmark_hits, benchmark_phrases, phrase_matches, word_places
+from runnel.llm.decontamination import benchmark_hits, benchmark_phrases, contaminated_documents, phrase_matches, word_places
 from runnel.llm.license_notices import notice_spans
 from runnel.llm.near_duplicates import near_duplicate_groups
 
@@ -98,6 +98,15 @@ def test_benchmark_hits_equal_brute_force(spark, documents, prose):
     assert len(got) == len(texts)
 
 
+def test_short_items_spare_documents_that_only_mention_them(spark, documents, prose):
+    items = ["yes", "blue whale", prose(10, 1), prose(30, 2)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    clean = ["yes it was so", f"a blue whale, yes: {prose(40, 3)}", "yes blue whale and other kinds", "yes no", None, ""]
+    bad = ["Yes!", "the blue whale", "yes yes or yes", f"{prose(50, 4)} {items[2]}", f"{prose(50, 5)} {' '.join(items[3].split()[7:17])} yes"]
+    found = contaminated_documents(documents(clean + bad), benchmark).select("key.doc_id").collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(clean), len(clean + bad)))
+
+
 def test_benchmark_hits_without_documents_or_items(spark, documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_hits(documents([]), nothing).count() == 0

@@ -33,17 +33,18 @@ REMEMBERED = 500_000
 #: Long texts are labelled in stretches, with words of context on both sides.
 STRETCH, CONTEXT = 256, 16
 
-_LETTERS = regex.compile(r"\p{L}+")
+#: Runs of letters; longer ones, as in text without spaces, are words piece by piece.
+WORD = r"\p{L}{1,40}"
+_LETTERS = regex.compile(WORD)
 
 
 def language_words(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
+    """Lower-case runs of letters, in pieces of up to 40."""
     return _LETTERS.findall((text or "").lower())
 
 
 def word_features(word: str) -> list[int]:
     """Hashed features: the word, its first and last letters, and its n-grams."""
-    word = word[:40]
     padded = f"<{word}>"
     names = [word, padded[:3], padded[:4], padded[-3:], padded[-4:], *(padded[i : i + 3] for i in range(1, len(padded) - 3))]
     return [crc32(name.encode()) % FEATURES for name in names]
@@ -184,7 +185,7 @@ def learn_languages(docs: DataFrame, each: int = SAMPLE_DOCS, words: int = SAMPL
     """Train on a passage from up to ``each`` documents of every language in ``docs``."""
     sample = labelled_sample(docs, "lang", each)
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size("tokens") - words)).cast("int") + 1
     rows = found.select("lang", "doc_id", tokens.alias("tokens")).select("lang", "doc_id", F.slice("tokens", start, words).alias("words"))
     return train([(r.lang, r.words or []) for r in sorted(rows.collect(), key=lambda r: (r.lang, r.doc_id))])

@@ -68,6 +68,18 @@ def test_languages_of_mixed_text(spark):
     assert {r.doc_id: r.lang_pred for r in got} == {0: "xx", 1: "und", 2: "und", 3: "yy", 4: "und"}
 
 
+def test_all_letters_of_text_without_spaces_count():
+    draw = random.Random(2)
+    passages = [(name, ["".join(draw.choices(letters, k=6)) for _ in range(40)]) for name, letters in (("xx", "bcd"), ("yy", "rst")) for _ in range(30)]
+    model = language_labels.train(passages, steps=60)
+    text = "".join(draw.choices("bcd", k=40)) + "".join(draw.choices("rst", k=400))
+    words = language_labels.language_words(text)
+    assert "".join(words) == text
+    labels = model.label_words([words])[0]
+    assert [model.languages[i] for i in labels.argmax(axis=1)] == ["xx"] + ["yy"] * 10
+    assert model.language(labels)[0] == "yy"
+
+
 def test_languages_without_any_label(spark):
     docs = spark.createDataFrame([(0, "a b", None), (1, None, None)], "doc_id long, text string, lang string")
     model = language_labels.learn_languages(docs)

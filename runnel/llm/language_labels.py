@@ -123,12 +123,27 @@ class LanguageModel:
             found[i].append(part[min(at, CONTEXT) :][:STRETCH])
         return [np.concatenate(parts) for parts in found]
 
-    def language(self, marginals: np.ndarray) -> tuple[str, float]:
-        """The language of most words and its share; unknown for a text without letters."""
+    def spans(self, marginals: np.ndarray) -> list[tuple[int, int, str, float]]:
+        """Stretches of words in one language: first and last word, language and mean probability."""
         if not len(marginals) or not self.languages:
-            return UNKNOWN, 0.0
-        shares = marginals.mean(axis=0)
-        return self.languages[int(shares.argmax())], float(min(1.0, shares.max()))
+            return []
+        labels = marginals.argmax(axis=1)
+        starts = np.append(0, np.flatnonzero(np.diff(labels)) + 1)
+        ends = np.append(starts[1:], len(labels))
+        means = np.add.reduceat(marginals.max(axis=1), starts) / (ends - starts)
+        names = [self.languages[i] for i in labels[starts]]
+        return list(zip(starts.tolist(), (ends - 1).tolist(), names, np.minimum(means, 1.0).tolist()))
+
+
+def main_language(spans: list[tuple[int, int, str, float]]) -> tuple[str, float]:
+    """The language of most words, weighted by probability, and its share; unknown without spans."""
+    if not spans:
+        return UNKNOWN, 0.0
+    weights: Counter = Counter()
+    for first, last, name, probability in spans:
+        weights[name] += (last - first + 1) * probability
+    name = max(sorted(weights), key=weights.__getitem__)
+    return name, min(1.0, weights[name] / (spans[-1][1] + 1))
 
 
 def train(passages: list[tuple[str, list[str]]], steps: int = 200, batch: int = 64, length: int = 48, seed: int = 3) -> LanguageModel:
@@ -192,20 +207,27 @@ def learn_languages(docs: DataFrame, each: int = SAMPLE_DOCS, words: int = SAMPL
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """``lang_pred`` and ``score`` of each whole text."""
+    """``lang_pred`` and ``score`` of each whole text, and the ``spans`` of words they come from.
+
+    Words are those of ``language_words``, counted from 0. Spans follow each
+    other without gaps; a text without letters has none.
+    """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
+    span = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("lang", pa.string()), ("probability", pa.float64())])
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, spans array<struct<first_word: int, last_word: int, lang: string, probability: double>>")
     def named(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         learned = shared.value
         for batch in batches:
             found = []
             for start in range(0, len(batch), 512):
                 texts = [language_words(t.as_py()) for t in batch[start : start + 512]]
-                found += map(learned.language, learned.label_words(texts) if learned.languages else [()] * len(texts))
-            names, scores = zip(*found) if found else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+                found += map(learned.spans, learned.label_words(texts) if learned.languages else [()] * len(texts))
+            names, scores = zip(*map(main_language, found)) if found else ((), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(found, pa.list_(span))], ["lang_pred", "score", "spans"]
+            )
 
     return named(text)
 
@@ -218,4 +240,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     named = language_of(spark, F.col("text"), learn_languages(docs))
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), named.alias("named")).select("doc_id", "held_out", "named.*")
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), named.alias("named")).select(
+        "doc_id", "held_out", "named.lang_pred", "named.score"
+    )

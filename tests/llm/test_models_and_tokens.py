@@ -66,6 +66,9 @@ def test_languages_of_mixed_text(spark):
     docs = spark.createDataFrame([(0, " ".join(mixed)), (1, None), (2, "12 .."), (3, "rsando"), (4, "² ½ Ⅷ")], "doc_id long, text string")
     got = docs.select("doc_id", language_labels.language_of(spark, F.col("text"), model).alias("x")).select("doc_id", "x.*").collect()
     assert {r.doc_id: r.lang_pred for r in got} == {0: "xx", 1: "und", 2: "und", 3: "yy", 4: "und"}
+    spans = {r.doc_id: [(s.first_word, s.last_word, s.lang) for s in r.spans] for r in got}
+    assert spans == {0: [(0, 299, "xx"), (300, 339, "yy")], 1: [], 2: [], 3: [(0, 0, "yy")], 4: []}
+    assert all(0.5 < s.probability <= 1 for r in got for s in r.spans)
 
 
 def test_all_letters_of_text_without_spaces_count():
@@ -77,7 +80,7 @@ def test_all_letters_of_text_without_spaces_count():
     assert "".join(words) == text
     labels = model.label_words([words])[0]
     assert [model.languages[i] for i in labels.argmax(axis=1)] == ["xx"] + ["yy"] * 10
-    assert model.language(labels)[0] == "yy"
+    assert language_labels.main_language(model.spans(labels))[0] == "yy"
 
 
 def test_languages_without_any_label(spark):

@@ -17,13 +17,12 @@ A window partitioned by the sequence key alone would put a hot key (one
 device or one unkeyed topic holding a third of all rows) into one task. So
 events are first range-partitioned by key and full order, and the number of
 its partition becomes each event's slice. Any number of hot keys and any
-burst of equal timestamps spreads over slices of about equal size. The sliced
-events are checkpointed, since every later step must see the same slices. All
-window functions run per ``(key, slice)`` behind a single hash exchange. What
-a slice needs from the slices before it is small and comes from per-slice
-summaries:
+burst of equal timestamps spreads over slices of about equal size. Positions
+within ``(key, slice)`` are computed once, behind a single hash exchange, and
+saved, since every later step must see the same slices. What a slice needs
+from the slices before it is small and comes from summaries of the saved rows:
 
-* its position offset (events in earlier slices);
+* ``before``: the number of events in earlier slices;
 * for each value, its last position in an earlier slice, needed only by
   the first occurrence of the value within the slice;
 * ``carry``, the largest ``prev_pos`` of any earlier slice.
@@ -33,32 +32,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runnel.session import reuse
 
 SLICE = "_slice"
 _GLOBAL_KEY = "_sequence_key"
-_INTERNAL = (SLICE, "_lpos", "_lprev", "_off", "_carry", "_gl", "_m1", "_m2", "_cross")
 
 
-def _order(order: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in order]
+def _unbounded(*keys: str, order: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def ordered_slices(
-    df: DataFrame, keys: list[str], order: Sequence[str | Column], slices: int | None, distinct: bool
-) -> DataFrame:
-    """Add ``_slice``, which grows with key and order and holds about as many events everywhere.
+def in_slices(df: DataFrame, keys: list[str], order: list[str], slices: int | None, distinct: bool) -> DataFrame:
+    """Events with ``_slice`` and ``_at``, their position within key and slice.
 
+    Slices grow with key and order and hold about as many events everywhere.
     Rows equal in key and order share a slice, so ``distinct`` can remove
     copies inside the exchange by key and slice.
     """
-    by = [*map(F.col, keys), *_order(order)]
-    ranged = df.repartitionByRange(slices, *by) if slices else df.repartitionByRange(*by)
-    x = reuse(ranged.withColumn(SLICE, F.spark_partition_id()))
-    return x.repartition(*keys, SLICE).distinct() if distinct else x
+    ranged = df.repartitionByRange(slices, *keys, *order) if slices else df.repartitionByRange(*keys, *order)
+    x = ranged.withColumn(SLICE, F.spark_partition_id()).repartition(*keys, SLICE)
+    return (x.distinct() if distinct else x).withColumn("_at", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
+
+
+def _events_before(x: DataFrame, keys: list[str]) -> DataFrame:
+    """``_before``: how many events of the key earlier slices hold."""
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = x.groupBy(*keys, SLICE).agg(F.max("_at").alias("_size"))
+    return sizes.select(*keys, SLICE, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
 
 
 def sequence_runs(
@@ -80,94 +83,27 @@ def sequence_runs(
     exchange the window functions use, so deduplication costs no extra
     shuffle.
     """
-    keys = list(keys)
-    order = list(order)
-    drop_key = False
+    keys, order, columns = list(keys), list(order), df.columns
     if not keys:
-        df = df.withColumn(_GLOBAL_KEY, F.lit(0))
-        keys = [_GLOBAL_KEY]
-        drop_key = True
-
-    x = ordered_slices(df, keys, order, slices, distinct)
-    by_slice = [*keys, SLICE]
-    w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
-    w_value = Window.partitionBy(*by_slice, value).orderBy(*_order(order))
-    x = x.withColumn("_lpos", F.row_number().over(w_slice)).withColumn(
-        "_lprev", F.lag("_lpos").over(w_value)
-    )
-
-    # Per-slice summaries: one row for each key and slice, or distinct value in it.
-    w_key = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = w_key.rowsBetween(Window.unboundedPreceding, -1)
-    counts = x.groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(*by_slice, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
-    per_value = (
-        x.groupBy(*by_slice, value)
-        .agg(F.max("_lpos").alias("_last"), F.max("_lprev").alias("_last2"))
-        .join(offsets, by_slice)
-        .select(
-            *by_slice,
-            value,
-            (F.col("_off") + F.col("_last")).alias("_glast"),
-            (F.col("_off") + F.col("_last2")).alias("_glast2"),
-        )
-    )
-    w_key_value = Window.partitionBy(*keys, value).orderBy(SLICE)
-    per_value = per_value.withColumn("_cross", F.lag("_glast").over(w_key_value)).withColumn(
-        # Second-largest position of the value up to the end of this slice.
-        "_g",
-        F.greatest("_glast2", "_cross"),
-    )
-    second = per_value.groupBy(*by_slice).agg(F.max("_g").alias("_G"))
-    info = offsets.join(second, by_slice, "left").select(
-        *by_slice, "_off", F.max("_G").over(earlier).alias("_carry")
-    )
-    cross = per_value.filter(F.col("_cross").isNotNull()).select(*by_slice, value, "_cross")
-
-    off = F.coalesce(F.col("_off"), F.lit(0))
-    y = (
-        x.join(info, by_slice, "left")
-        .withColumn("_gl", F.when(F.col("_lprev").isNotNull(), off + F.col("_lprev")))
-        .withColumn("_m1", F.max("_gl").over(w_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("pos", (off + F.col("_lpos")).cast("long"))
-    )
-
-    needs_cross = F.col("_lprev").isNull()
-    rest = y.filter(~needs_cross).select(
-        "*",
-        F.coalesce(F.col("_gl"), F.lit(0)).cast("long").alias("prev_pos"),
-        (F.lit(1) + F.greatest(F.coalesce("_m1", F.lit(0)), F.coalesce("_carry", F.lit(0))))
-        .cast("long")
-        .alias("run_start"),
-    )
-    # First occurrences inside slices: look up the value's last position
-    # in earlier slices. Only the leading duplicate-free stretch of a slice
-    # (where _m1 is still null) lets that position move run_start.
-    w_first = Window.partitionBy(*by_slice).orderBy("_lpos").rowsBetween(Window.unboundedPreceding, 0)
-    first = (
-        y.filter(needs_cross)
-        .join(cross, [*by_slice, value], "left")
-        .withColumn("_m2", F.max(F.when(F.col("_m1").isNull(), F.col("_cross"))).over(w_first))
-        .select(
-            *[c for c in y.columns],
-            F.coalesce(F.col("_cross"), F.lit(0)).cast("long").alias("prev_pos"),
-            (
-                F.lit(1)
-                + F.greatest(
-                    F.coalesce("_m1", F.lit(0)),
-                    F.coalesce("_m2", F.lit(0)),
-                    F.coalesce("_carry", F.lit(0)),
-                )
-            )
-            .cast("long")
-            .alias("run_start"),
-        )
-    )
-    out = rest.select(*y.columns, "prev_pos", "run_start").unionByName(first)
-    out = out.drop(*[c for c in _INTERNAL if c in out.columns])
-    if drop_key:
-        out = out.drop(_GLOBAL_KEY)
-    return out
+        df, keys = df.withColumn(_GLOBAL_KEY, F.lit(0)), [_GLOBAL_KEY]
+    same_value = Window.partitionBy(*keys, SLICE, value).orderBy(*order)
+    x = reuse(in_slices(df, keys, order, slices, distinct).withColumn("_prev", F.lag("_at").over(same_value)))
+
+    # Summaries: a row for each key and slice, and for each value in them that earlier slices have too.
+    before = _events_before(x, keys)
+    last = x.groupBy(*keys, SLICE, value).agg(F.max("_at").alias("_last"), F.max("_prev").alias("_repeat")).join(before, [*keys, SLICE])
+    met = F.lag(F.col("_before") + F.col("_last")).over(Window.partitionBy(*keys, value).orderBy(SLICE))
+    last = reuse(last.select(*keys, SLICE, value, "_before", (F.col("_before") + F.col("_repeat")).alias("_repeat"), met.alias("_met")))
+    by_slice = last.groupBy(*keys, SLICE, "_before").agg(F.greatest(F.max("_repeat"), F.max("_met")).alias("_most"))
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slices_known = by_slice.select(*keys, SLICE, "_before", F.coalesce(F.max("_most").over(earlier), F.lit(0)).alias("_carry"))
+    met_before = last.where("_met IS NOT NULL").select(*keys, SLICE, value, "_met")
+
+    y = x.join(slices_known, [*keys, SLICE]).join(met_before, [*keys, SLICE, value], "left")
+    prev = F.coalesce(F.col("_before") + F.col("_prev"), "_met", F.lit(0)).cast("long")
+    y = y.withColumns({"pos": (F.col("_before") + F.col("_at")).cast("long"), "prev_pos": prev})
+    run_start = F.greatest("_carry", F.max("prev_pos").over(_unbounded(*keys, SLICE, order=["_at"]))) + 1
+    return y.select(*columns, "pos", "prev_pos", run_start.cast("long").alias("run_start"))
 
 
 def sequence_positions(
@@ -184,24 +120,9 @@ def sequence_positions(
     lands in a single task; null values are allowed here. ``distinct``
     removes identical rows inside the engine's exchange.
     """
-    keys = list(keys)
-    order = list(order)
-    drop_key = False
+    keys, order, columns = list(keys), list(order), df.columns
     if not keys:
-        df = df.withColumn(_GLOBAL_KEY, F.lit(0))
-        keys = [_GLOBAL_KEY]
-        drop_key = True
-    x = ordered_slices(df, keys, order, slices, distinct)
-    by_slice = [*keys, SLICE]
-    w_slice = Window.partitionBy(*by_slice).orderBy(*_order(order))
-    x = x.withColumn("_lpos", F.row_number().over(w_slice))
-    counts = x.groupBy(*by_slice).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_key = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by_slice, F.coalesce(F.sum("_cnt").over(w_key), F.lit(0)).alias("_off"))
-    out = x.join(offsets, by_slice, "left").withColumn(
-        "pos", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_lpos")).cast("long")
-    )
-    out = out.drop(*[c for c in _INTERNAL if c in out.columns])
-    if drop_key:
-        out = out.drop(_GLOBAL_KEY)
-    return out
+        df, keys = df.withColumn(_GLOBAL_KEY, F.lit(0)), [_GLOBAL_KEY]
+    x = reuse(in_slices(df, keys, order, slices, distinct))
+    y = x.join(_events_before(x, keys), [*keys, SLICE])
+    return y.select(*columns, (F.col("_before") + F.col("_at")).cast("long").alias("pos"))

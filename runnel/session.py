@@ -50,13 +50,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once, so that all that follows sees the same rows.
 
-    The frame is written to the shared folder named by ``spark.checkpoint.dir``
-    and read back, which also cuts its lineage, so a lost executor does not
-    replay the shuffles above it. Only where no folder is named, as on a single
+    The frame is written as Parquet to the shared folder named by
+    ``spark.checkpoint.dir`` and read back. This cuts its lineage, so a lost
+    executor does not replay the shuffles above it, and later steps read only
+    the columns they need. Only where no folder is named, as on a single
     machine, a new local one is used.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="runnel-checkpoint-")
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="runnel-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    path = f"{folder.rstrip('/')}/reused-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -211,11 +211,11 @@ def test_bursts_of_equal_timestamps_are_split(spark, slices, ansi):
 
 
 def test_burst_slices_end_up_small(spark):
-    from runnel.plans.sequence import SLICE, ordered_slices
+    from runnel.plans.sequence import SLICE, in_slices
 
     # Made-up hot key: 300 of its 400 events share one timestamp.
     rows = [(1, i, BASE if 50 <= i < 350 else BASE + dt.timedelta(seconds=i), "v") for i in range(400)]
     df = spark.createDataFrame(rows, SCHEMA)
-    sliced = ordered_slices(df, ["k"], ["ts", "seq"], 20, False)
+    sliced = in_slices(df, ["k"], ["ts", "seq"], 20, False)
     sizes = [r["count"] for r in sliced.groupBy(SLICE).count().collect()]
     assert sum(sizes) == 400 and max(sizes) <= 60

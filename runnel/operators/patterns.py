@@ -104,16 +104,21 @@ def all_runs(
     max_len: int | None = None,
     value: str | None = None,
     seq: str | None = None,
+    end_ok: str | None = None,
     prefix: str = STATES_PREFIX,
 ) -> DataFrame:
     """Every duplicate-free run ``(start_pos, end_pos)``, optionally bounded.
 
+    ``end_ok`` names a boolean column that the last event must have true.
+
     With ``value`` the run is rendered into ``value``; with ``seq`` the
     ``start_seq`` and ``end_seq`` columns are added. ``length`` is always
     added. ``max_len`` keeps runs no longer than it.
     """
-    columns = [c for c in (value, seq) if c]
+    columns = [c for c in (value, seq, end_ok) if c]
     df = run_ends(runs, keys, columns) if columns else runs
+    if end_ok:
+        df = df.where(_event(F.col("pos"))[end_ok])
     start, end = F.col("start_pos"), F.col("pos")
     lo = F.col("run_start") if max_len is None else F.greatest(F.col("run_start"), end - F.lit(max_len) + 1)
     out = [*keys, start, end.alias("end_pos")]
@@ -186,6 +191,38 @@ def skip_to_start_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def held_back_runs(
+    runs: DataFrame, keys: Sequence[str], *, value: str, seq: str, ok: str | None = None, prefix: str = STATES_PREFIX
+) -> DataFrame:
+    """All runs, each with the event that releases it: the first from its end on with no earlier run open.
+
+    A run ``(i, j)`` waits for the first ``t >= j`` with ``run_start(t) >= i`` and
+    has no row without one. So an event releases the run that begins at its own
+    ``run_start``, and if it closes the run open before it, all that lie in that
+    one and begin no later than its ``run_start``. Returns ``start_pos``,
+    ``end_pos``, ``released_pos``, ``released_seq`` (``seq`` of that event) and the
+    rendered ``value``. ``ok`` names a boolean column that the event must have true.
+    """
+    runs = reuse(runs)
+    ends = runs.groupBy(*keys, "run_start").agg(F.min("pos").alias("first_end"), F.max("pos").alias("last_end"))
+    columns = [value, seq, *([ok] if ok else [])]
+    df = with_events(ends.withColumn("last", F.col("last_end") + 1), runs.withColumn("from", F.col("run_start")), keys, [*columns, "from"])
+    pair = lambda i, j, t: F.struct(i.alias("start_pos"), j.alias("end_pos"), t.alias("released_pos"))
+    own = F.transform(F.sequence("first_end", "last_end"), lambda t: pair(F.col("run_start"), t, t))
+    closing = F.col("last_end") + 1
+    lowest, highest = F.col("run_start") + 1, F.when(_event(closing).isNotNull(), F.least(_event(closing)["from"], F.col("last_end")))
+    inner = F.transform(
+        F.sequence(lowest, highest), lambda i: F.transform(F.sequence(i, F.col("last_end")), lambda j: pair(i, j, closing))
+    )
+    released = F.concat(own, F.when(highest >= lowest, F.flatten(inner)).otherwise(F.slice(own, 1, 0)))
+    df = df.select(*keys, "run_start", "events", F.explode(released).alias("r")).select(*keys, "run_start", "events", "r.*")
+    by = _event(F.col("released_pos"))
+    return (df.where(by[ok]) if ok else df).select(
+        *keys, "start_pos", "end_pos", "released_pos", by[seq].alias("released_seq"),
+        _render(value, F.col("start_pos"), F.col("end_pos"), prefix).alias("value"),
+    )
+
+
 def longest_runs(
     runs: DataFrame, keys: Sequence[str], *, value: str | None = None, separator_prefix: str = "", chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:

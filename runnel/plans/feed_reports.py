@@ -316,41 +316,6 @@ def window_concat_stream(
     return closed_windows(_valued_rows(spark, tables_dir), seeds, seconds, delay_seconds)
 
 
-def kept_runs(rows: DataFrame, delay_seconds: float) -> DataFrame:
-    """Device runs over the events a streaming run keeps, with ``final``: ts at most the final watermark.
-
-    ``rows``: keyed feed rows (``seq, device_id, ts, value, batch_no``);
-    redelivered copies may be present and count once.
-    """
-    flagged = with_watermark_before(rows, delay_seconds)
-    kept = flagged.filter(~is_late("ts")).select("seq", "device_id", "ts", "value")
-    runs = sequence_runs(kept, DEVICE, DEVICE_ORDER, "value", distinct=True)
-    return runs.withColumn("final", F.unix_micros("ts") <= _final_watermark_us(rows, delay_seconds))
-
-
-def released_followed_runs(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Followed-run matches a streaming run releases: those whose following event is final."""
-    return P.followed_runs(kept_runs(rows, delay_seconds), DEVICE, value="value", next_ok="final").select(
-        "device_id", "start_pos", "end_pos", "value"
-    )
-
-
-def released_distinct_runs(rows: DataFrame, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Duplicate-free runs a streaming run releases: those whose last event is final."""
-    runs = kept_runs(rows, delay_seconds).filter(F.col("final"))
-    return P.all_runs(runs, DEVICE, value="value").select("device_id", "start_pos", "end_pos", "value")
-
-
-def followed_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Followed-run matches a streaming run over the whole feed emits."""
-    return released_followed_runs(_keyed_rows(spark, tables_dir), delay_seconds)
-
-
-def distinct_runs_stream(spark: SparkSession, tables_dir: str, delay_seconds: float = PATTERN_DELAY_SECONDS) -> DataFrame:
-    """Duplicate-free runs a streaming run over the whole feed emits."""
-    return released_distinct_runs(_keyed_rows(spark, tables_dir), delay_seconds)
-
-
 # Reference SQL (DuckDB dialect, tables as views named after them) stating what
 # the functions above return; tests compare each function with it.
 
@@ -943,59 +908,6 @@ WHERE epoch_us(window_start) + 10000000 <= fw.final_wm
 GROUP BY window_start
 """
 
-FOLLOWED_RUNS_STREAM_SQL = """
-WITH s AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events
-           WHERE device_id IS NOT NULL AND value IS NOT NULL),
-
-bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM s GROUP BY batch_no),
-bw AS (
-    SELECT batch_no,
-        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
-    FROM bt
-),
-fw AS (SELECT max(epoch_us(ts)) - 600000000 AS final_wm FROM s)
-,
-e AS (SELECT s.* FROM s JOIN bw USING (batch_no) WHERE NOT coalesce(epoch_us(s.ts) < bw.wm_before, false)),
-p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos FROM e),
-q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos FROM p),
-r AS (SELECT *, 1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start,
-             lead(ts) OVER (PARTITION BY device_id ORDER BY pos) AS next_ts
-      FROM q),
-m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos - 1)) AS i FROM r, fw
-      WHERE next_ts IS NOT NULL AND epoch_us(next_ts) <= fw.final_wm AND run_start <= pos - 1)
-SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
-       'Evaluated these states ' || string_agg(a.value, ':' ORDER BY a.pos) AS value
-FROM m JOIN r a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
-GROUP BY m.device_id, m.i, m.pos
-"""
-
-DISTINCT_RUNS_STREAM_SQL = """
-WITH s AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events
-           WHERE device_id IS NOT NULL AND value IS NOT NULL),
-
-bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM s GROUP BY batch_no),
-bw AS (
-    SELECT batch_no,
-        max(mx) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS wm_before
-    FROM bt
-),
-fw AS (SELECT max(epoch_us(ts)) - 600000000 AS final_wm FROM s)
-,
-e AS (SELECT s.* FROM s JOIN bw USING (batch_no) WHERE NOT coalesce(epoch_us(s.ts) < bw.wm_before, false)),
-p AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, seq) AS pos FROM e),
-q AS (SELECT *, coalesce(lag(pos) OVER (PARTITION BY device_id, value ORDER BY pos), 0) AS prev_pos FROM p),
-r AS (SELECT *, 1 + max(prev_pos) OVER (PARTITION BY device_id ORDER BY pos
-                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start
-      FROM q),
-m AS (SELECT device_id, pos, unnest(generate_series(run_start, pos)) AS i FROM r, fw
-      WHERE epoch_us(ts) <= fw.final_wm)
-SELECT m.device_id, m.i AS start_pos, m.pos AS end_pos,
-       'Evaluated these states ' || string_agg(a.value, ':' ORDER BY a.pos) AS value
-FROM m JOIN r a ON a.device_id = m.device_id AND a.pos BETWEEN m.i AND m.pos
-GROUP BY m.device_id, m.i, m.pos
-"""
-
 FEED_LATE_ROWS_PER_BATCH_SQL = """
 WITH e AS (SELECT DISTINCT seq, device_id, ts, value, batch_no FROM status_events),
 bt AS (SELECT batch_no, max(epoch_us(ts)) AS mx FROM e GROUP BY batch_no),

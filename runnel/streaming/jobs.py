@@ -256,61 +256,6 @@ def run_window_counts(spark: SparkSession, *args, **kwargs) -> None:
     _finish(window_counts_stream(spark, *args, available_now=True, **kwargs))
 
 
-def device_runs_stream(
-    spark: SparkSession,
-    feed_dir: str,
-    output_dir: str,
-    checkpoint: str,
-    followed: bool,
-    delay_seconds: float = 600.0,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a per-device pattern job (followed or distinct runs) over the landing feed."""
-    from runnel.streaming.patterns import device_run_stream
-
-    out = device_run_stream(read_feed_stream(spark, feed_dir, 1), followed, delay_seconds)
-    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
-
-
-def run_device_runs(spark: SparkSession, *args, **kwargs) -> None:
-    """Run :func:`device_runs_stream` until everything landed so far is processed."""
-    _finish(device_runs_stream(spark, *args, available_now=True, **kwargs))
-
-
-def topic_runs_stream(
-    spark: SparkSession,
-    archive_dir: str,
-    output_dir: str,
-    checkpoint: str,
-    followed: bool,
-    topic: str = "svc.status",
-    starts: DataFrame | None = None,
-    delay_seconds: float = 86_400.0,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start a pattern job over a topic's landing records (followed or all runs).
-
-    ``starts`` (``topic, partition, start_offset``, one row per partition)
-    gives where reading begins, as a consumer started from the newest
-    offsets would; records below it are skipped by a stream-static join.
-    """
-    from runnel.sources.offsets import read_from
-    from runnel.streaming.patterns import topic_run_stream
-
-    records = read_archive_stream(spark, archive_dir, 1).filter(F.col("topic") == topic)
-    if starts is not None:
-        records = read_from(records, starts)
-    out = topic_run_stream(records, followed, delay_seconds)
-    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
-
-
-def run_topic_runs(spark: SparkSession, *args, **kwargs) -> None:
-    """Run :func:`topic_runs_stream` until everything landed so far is processed."""
-    _finish(topic_runs_stream(spark, *args, available_now=True, **kwargs))
-
-
 def landing_files(folder: str) -> list[str]:
     """Parquet files of a landing folder in name order."""
     return sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))

@@ -1,190 +1,182 @@
-"""Duplicate-free run patterns over a live feed, per device.
-
-Events of a device are ordered by (ts, seq) but arrive out of order across
-micro-batches. An event becomes *final* once the watermark has reached its
-``ts``: no later row can still be kept before it. The per-device state holds
-
-* the number of final events and the current duplicate-free run of final
-  events (its first position and its values), which is all that decides
-  the next event's run start; and
-* the events that are not final yet.
-
-Rows below the batch's watermark are late and dropped. When an event ``j``
-becomes final, distinct runs ending at ``j`` are emitted; followed runs
-ending at ``j - 1`` are emitted once ``j`` (the following event) is final.
-An event-time timeout wakes a device whose buffered events become final
-without new rows. State stays bounded by the longest run plus the
-not-yet-final events.
+"""Duplicate-free run patterns over live feeds.
+
+The events of a sequence (a device, or a whole topic) form one order across
+micro-batches. What decides the matches of later events is the run still open:
+its events are saved after every micro-batch, with those that are not final
+yet. The next batch puts them before its own events and finds the matches with
+the same run engine as the batch jobs, so one hot device, or a topic that is a
+single sequence, spreads over many tasks. Every match is written once, in the
+batch that releases it, also if a batch is repeated after a crash.
+
+Events of a feed arrive out of order. One is final once the watermark has passed
+it: the largest time seen so far, less a delay. Rows below the watermark before
+their landing slot are late; they are dropped and counted in the ledger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from runnel.functions.text import STATES_PREFIX
-
-def output_schema(key: str, key_type: T.DataType = T.LongType()) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField(key, key_type),
-            T.StructField("start_pos", T.LongType()),
-            T.StructField("end_pos", T.LongType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
+from pyspark.sql.streaming import StreamingQuery
 
+from runnel.functions.text import decode_utf8
+from runnel.operators import patterns as P
+from runnel.plans.sequence import sequence_runs
+from runnel.session import reuse
+from runnel.sources.feed import read_feed_stream
+from runnel.streaming.ledger import enter, last_attempt, new_attempt, read_results
 
-OUTPUT_SCHEMA = output_schema("device_id")
+FOLLOWED, DISTINCT, HELD_BACK = "followed", "distinct", "held back"
+FEED_MATCHES = "device_id long, start_pos long, end_pos long, value string"
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("n_final", T.LongType()),
-        T.StructField("run_start", T.LongType()),
-        T.StructField("run_values", T.ArrayType(T.StringType())),
-        T.StructField("pend_ts", T.ArrayType(T.LongType())),
-        T.StructField("pend_seq", T.ArrayType(T.LongType())),
-        T.StructField("pend_val", T.ArrayType(T.StringType())),
-    ]
-)
 
+@dataclass(frozen=True)
+class Sequences:
+    """Which events belong together, how they are ordered and what else is kept of them.
 
-def advance(
-    n_final: int,
-    run_start: int,
-    run_values: list[str],
-    value: str,
-    followed: bool,
-    prefix: str = STATES_PREFIX,
-) -> tuple[int, int, list[str], list[tuple[int, int, str]]]:
-    """Make one more event final; return the new run state and the matches it releases."""
-    out = []
-    j = n_final + 1
-    if followed and n_final >= 2:
-        # Event j follows j - 1: release the followed runs ending at j - 1.
-        end = n_final
-        for i in range(run_start, end):
-            out.append((i, end, prefix + ":".join(run_values[i - run_start : end - run_start + 1])))
-    if value in run_values:
-        cut = run_values.index(value) + 1
-        run_values = run_values[cut:]
-        run_start += cut
-    run_values = run_values + [value]
-    if not followed:
-        for i in range(run_start, j + 1):
-            out.append((i, j, prefix + ":".join(run_values[i - run_start :])))
-    return j, run_start, run_values, out
-
-
-def _emitter(followed: bool, key_name: str = "device_id"):
-    def emit(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.exists:
-            n_final, run_start, run_values, pts, pseq, pval = state.get
-            run_values, pts, pseq, pval = list(run_values), list(pts), list(pseq), list(pval)
-        else:
-            n_final, run_start, run_values, pts, pseq, pval = 0, 1, [], [], [], []
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        seen = set(pseq)
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for ts, seq, val in zip(pdf["ts_us"].tolist(), pdf["seq"].tolist(), pdf["value"].tolist()):
-                    if ts < wm_us or seq in seen:
-                        continue
-                    seen.add(seq)
-                    pts.append(ts)
-                    pseq.append(seq)
-                    pval.append(val)
-        order = sorted(range(len(pts)), key=lambda k: (pts[k], pseq[k]))
-        keep_ts, keep_seq, keep_val, rows = [], [], [], []
-        for k in order:
-            if wm_us > 0 and pts[k] <= wm_us:
-                n_final, run_start, run_values, out = advance(n_final, run_start, run_values, pval[k], followed)
-                rows.extend(out)
-            else:
-                keep_ts.append(pts[k])
-                keep_seq.append(pseq[k])
-                keep_val.append(pval[k])
-        state.update((n_final, run_start, run_values, keep_ts, keep_seq, keep_val))
-        if keep_ts:
-            state.setTimeoutTimestamp(max(min(keep_ts) // 1000, state.getCurrentWatermarkMs() + 1))
-        if rows:
-            yield pd.DataFrame(
-                {
-                    key_name: [device] * len(rows),
-                    "start_pos": [r[0] for r in rows],
-                    "end_pos": [r[1] for r in rows],
-                    "value": [r[2] for r in rows],
-                }
-            )
-
-    return emit
-
-
-def run_stream(
-    rows: DataFrame, key: str, ts: str, seq: str, value: str, followed: bool, delay_seconds: float
-) -> DataFrame:
-    """Matches per ``key`` released as the watermark on ``ts`` makes events final.
-
-    Events of a key are ordered by ``ts`` then the numeric ``seq``; rows with
-    an equal ``seq`` in flight are one event. ``key``, ``value`` must not be null.
+    ``reported`` names what matches tell of the event that releases them. Without
+    ``delay_seconds``, events arrive in order and are final at once.
     """
-    # Spark drops rows at the watermark, too; a millisecond more keeps those that are only just in time.
-    delay = f"{int(round(delay_seconds * 1000)) + 1} milliseconds"
-    prepared = rows.withWatermark(ts, delay).select(
-        F.col(key).alias(key),
-        F.col(seq).alias("seq"),
-        F.col(ts).alias("ts"),
-        F.unix_micros(F.col(ts)).alias("ts_us"),
-        F.col(value).alias("value"),
-    )
-    return prepared.groupBy(key).applyInPandasWithState(
-        _emitter(followed, key),
-        output_schema(key, rows.schema[key].dataType),
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    reported: str
+    value: str = "value"
+    delay_seconds: float | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [*dict.fromkeys([*self.keys, *self.order, self.reported, self.value])]
+
+
+DEVICES = Sequences(("device_id",), ("ts", "seq"), "ts", delay_seconds=600.0)
+TOPIC = Sequences(("topic",), ("batch_no", "timestamp", "partition", "offset"), "batch_start")
 
 
-def device_run_stream(feed: DataFrame, followed: bool, delay_seconds: float = 600.0) -> DataFrame:
-    """Matches of each device released as the watermark makes events final.
+def released(runs: DataFrame, sequences: Sequences, pattern: str) -> DataFrame:
+    """The matches that the events marked ``fresh`` release, with what is reported of the event that does."""
+    keys, value, seq = list(sequences.keys), sequences.value, sequences.reported
+    if pattern == FOLLOWED:
+        return P.followed_runs(runs, keys, value=value, seq=seq, next_ok="fresh").withColumnRenamed("next_seq", "released_seq")
+    if pattern == DISTINCT:
+        return P.all_runs(runs, keys, value=value, seq=seq, end_ok="fresh").withColumnRenamed("end_seq", "released_seq")
+    return P.held_back_runs(runs, keys, value=value, seq=seq, ok="fresh")
 
-    ``feed`` is a streaming frame with ``seq, device_id, ts, value``; rows
-    without a device or value are ignored.
+
+def advance(
+    spark: SparkSession, folder: str, batch_id: int, arrived: DataFrame | None, sequences: Sequences, pattern: str, ended: bool = False
+) -> None:
+    """Take in the rows that ``arrived``, write the matches they release and save the open runs.
+
+    ``arrived`` has the columns of ``sequences`` and ``wm_before_us``, the watermark
+    before the row's landing slot, or null for the one before this batch. Copies of
+    an event are equal in all columns. With ``ended``, no more rows will come, so
+    events at the watermark are final too.
     """
-    kept = feed.filter(F.col("device_id").isNotNull() & F.col("value").isNotNull())
-    return run_stream(kept, "device_id", "ts", "seq", "value", followed, delay_seconds)
+    before = last_attempt(spark, folder)
+    if before and int(before.split("-")[0]) >= batch_id:
+        return
+    attempt, keys, columns = new_attempt(batch_id), list(sequences.keys), sequences.columns
+    known = spark.read.parquet(f"{folder}/state/{before}") if before else None
+    watermark = spark.read.parquet(f"{folder}/ledger/{before}").first().watermark_us if before else None
+    n_late, rows = 0, None
+    if arrived is not None:
+        rows = reuse(arrived)
+        if sequences.delay_seconds is not None:
+            at = F.unix_micros(sequences.order[0])
+            late = F.coalesce(at < F.coalesce("wm_before_us", F.lit(watermark).cast("long")), F.lit(False))
+            latest, n_late = rows.agg(F.max(at), F.count_if(late)).first()
+            reached = [w for w in (watermark, None if latest is None else latest - round(sequences.delay_seconds * 1_000_000)) if w is not None]
+            watermark = max(reached, default=None)
+            rows = rows.where(~late)
+        rows = rows.select(*columns)
+
+    waiting = known.where("pos IS NULL").select(*columns) if known is not None else None
+    waiting = rows if waiting is None else waiting if rows is None else waiting.unionByName(rows).distinct()
+    final = F.lit(True)
+    if sequences.delay_seconds is not None:
+        mark = F.lit(watermark).cast("long")
+        final = F.coalesce(F.unix_micros(sequences.order[0]) <= mark if ended else F.unix_micros(sequences.order[0]) < mark, F.lit(False))
+    events, left = waiting.where(final).withColumn("fresh", F.lit(True)), [waiting.where(~final).withColumn("pos", F.lit(None).cast("long"))]
+    if known is not None:
+        opened, active = known.where("pos IS NOT NULL"), events.select(*keys).distinct()
+        left.append(opened.join(active, keys, "left_anti").select(*columns, "pos"))
+        opened = opened.join(active, keys, "left_semi")
+        events = events.unionByName(opened.select(*columns, F.lit(False).alias("fresh")))
+        first = opened.groupBy(*keys).agg((F.min("pos") - 1).alias("gone"))
+
+    runs = sequence_runs(events, keys, sequences.order, sequences.value, distinct=True)
+    if known is not None:
+        gone = F.coalesce("gone", F.lit(0))
+        runs = runs.join(first, keys, "left").withColumns({"pos": F.col("pos") + gone, "run_start": F.col("run_start") + gone}).drop("gone")
+    runs = reuse(runs)
+    released(runs, sequences, pattern).write.parquet(f"{folder}/matches/{attempt}")
+    open_from = runs.groupBy(*keys).agg(F.max("run_start").alias("open_from"))
+    state = runs.join(open_from, keys).where("pos >= open_from").select(*columns, "pos")
+    for rest in left:
+        state = state.unionByName(rest.select(*columns, "pos"))
+    state.write.parquet(f"{folder}/state/{attempt}")
+    enter(spark, folder, attempt, watermark, n_late)
+
+
+def _started(rows: DataFrame, folder: str, available_now: bool, take: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(take).option("checkpointLocation", f"{folder}/checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def device_patterns(
+    spark: SparkSession, feed_dir: str, folder: str, pattern: str, sequences: Sequences = DEVICES,
+    max_files_per_trigger: int | None = 1, available_now: bool = True,
+) -> StreamingQuery:
+    """Start a pattern job for every device over the feed landing in ``feed_dir``.
+
+    Rows without a device or value are ignored. Matches, open runs, ledger and
+    progress are kept in ``folder``; see :func:`feed_matches`. Read more than one
+    landing slot at a time only if rows land with ``wm_before_us``.
+    """
+    feed = read_feed_stream(spark, feed_dir, max_files_per_trigger).where("device_id IS NOT NULL AND value IS NOT NULL")
+    return _started(
+        feed.select(*sequences.columns, "wm_before_us"), folder, available_now,
+        lambda rows, batch_id: advance(rows.sparkSession, folder, batch_id, rows, sequences, pattern),
+    )
 
 
-# Offsets stay below 2**40 per partition, so partition and offset fold into
-# one increasing tie-break number.
-_OFFSET_BITS = 40
+def feed_ended(spark: SparkSession, folder: str, pattern: str, sequences: Sequences = DEVICES) -> None:
+    """Release the events at the watermark too. Call it once, after the last row of a feed; the job can't go on after it."""
+    before = last_attempt(spark, folder)
+    if before:
+        advance(spark, folder, int(before.split("-")[0]) + 1, None, sequences, pattern, ended=True)
 
 
-def record_tiebreak() -> F.Column:
-    """``(partition, offset)`` as one number that sorts the same way."""
-    return F.col("partition").cast("long") * F.lit(1 << _OFFSET_BITS) + F.col("offset")
+def feed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """All matches of the devices so far."""
+    return read_results(spark, folder, "matches", FEED_MATCHES)
 
 
-def topic_run_stream(records: DataFrame, followed: bool, delay_seconds: float) -> DataFrame:
-    """The pattern jobs over one topic as a stream: one unkeyed sequence of
-    decoded texts ordered by timestamp, partition and offset.
+def topic_patterns(
+    spark: SparkSession, landing_dir: str, folder: str, pattern: str, max_files_per_trigger: int | None = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Start a pattern job over a live topic, all its partitions being one sequence.
 
-    An unkeyed sequence is a single state key, so it runs in one task per
-    micro-batch; each batch only touches the open run and unfinished rows.
+    Landed records carry the number ``batch_no`` of the batch of arrivals that
+    brought them, and its time ``batch_start``. Batches land in order of their
+    numbers; a micro-batch may read several.
+    Copies of a record land in the batch of the first one. Records without a value are ignored.
     """
-    from runnel.functions.text import decode_utf8
-
-    rows = records.filter(F.col("value").isNotNull()).select(
-        F.lit(0).cast("long").alias("_sequence"),
-        "timestamp",
-        record_tiebreak().alias("_tiebreak"),
-        decode_utf8("value").alias("text"),
+    schema = "topic string, partition int, offset long, timestamp timestamp, value binary, batch_start timestamp, batch_no int"
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+    records = reader.parquet(landing_dir).where("value IS NOT NULL").withColumn("value", decode_utf8("value"))
+    return _started(
+        records.select(*TOPIC.columns), folder, available_now,
+        lambda rows, batch_id: advance(rows.sparkSession, folder, batch_id, rows, TOPIC, pattern),
     )
-    return run_stream(rows, "_sequence", "timestamp", "_tiebreak", "text", followed, delay_seconds).drop("_sequence")
+
+
+def topic_matches(spark: SparkSession, folder: str, columns: Sequence[str] = ("start_pos", "end_pos")) -> DataFrame:
+    """All matches of the topic so far, with the batch of arrivals that released each."""
+    schema = ", ".join([*(f"{c} long" for c in columns), "released_seq timestamp", "value string"])
+    return read_results(spark, folder, "matches", schema).select(*columns, F.col("released_seq").alias("batch_start"), "value")

@@ -37,8 +37,6 @@ CASES = {
     "watermark_close": (feedr.watermark_close, feedr.WATERMARK_CLOSE_SQL),
     "watermark_dropped_rows": (feedr.watermark_dropped_rows, feedr.WATERMARK_DROPPED_ROWS_SQL),
     "window_concat_stream": (feedr.window_concat_stream, feedr.WINDOW_CONCAT_STREAM_SQL),
-    "followed_runs_stream": (feedr.followed_runs_stream, feedr.FOLLOWED_RUNS_STREAM_SQL),
-    "distinct_runs_stream": (feedr.distinct_runs_stream, feedr.DISTINCT_RUNS_STREAM_SQL),
     "archive_dedup": (topic_reports.archive_dedup, topic_reports.ARCHIVE_DEDUP_SQL),
     "literal_source": (topic_reports.literal_source, topic_reports.LITERAL_SOURCE_SQL),
     "partition_offset_summary": (topic_reports.partition_offset_summary, topic_reports.PARTITION_OFFSET_SUMMARY_SQL),

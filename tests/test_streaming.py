@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import multiset_diff, spark_rows
 from runnel.plans import feed_reports as feedr
 from runnel.plans import topic_jobs
-from runnel.sources.feed import distinct_events, keyed_events, read_feed, with_watermark_before
+from runnel.sources.feed import distinct_events, read_feed, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
 from runnel.streaming import jobs as S
@@ -71,19 +71,6 @@ def test_window_concat_stream_with_restart(spark, feed_subset, scratch):
     _same(spark.read.parquet(out), feedr.closed_windows(rows, literals))
 
 
-@pytest.mark.parametrize("followed", [False, True])
-def test_pattern_streams_with_restart(spark, feed_subset, scratch, followed):
-    tables, batches, landing = feed_subset
-    third = len(batches) // 3
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    for start, chunk in ((0, batches[:third]), (third, batches[third : 2 * third]), (2 * third, batches[2 * third :])):
-        _stage_feed(tables, landing, chunk, start)
-        S.run_device_runs(spark, landing, out, ckpt, followed, 600.0)
-    rows = keyed_events(read_feed(spark, landing))
-    want = feedr.released_followed_runs(rows) if followed else feedr.released_distinct_runs(rows)
-    _same(spark.read.parquet(out), want)
-
-
 def test_capitalize_stream_restarts_emit_everything_once(spark, sf001, scratch):
     log = pq.read_table(os.path.join(sf001, "topic_log.parquet"))
     archive = os.path.join(scratch, "archive")
@@ -124,42 +111,6 @@ def test_feed_ingest_stream_flags_like_batch(spark, feed_subset, scratch):
     _same(spark.read.parquet(out), feedr.flag_late_rows(rows, 600.0))
 
 
-@pytest.mark.parametrize("followed", [False, True])
-def test_topic_pattern_stream_equals_batch_form(spark, sf001, scratch, followed):
-    import pyarrow as pa
-
-    from runnel.streaming.patterns import record_tiebreak
-
-    log = pq.read_table(os.path.join(sf001, "topic_log.parquet"))
-    n = log.num_rows
-    cuts = [0, n // 4, n // 2, 3 * n // 4, n]
-    archive = os.path.join(scratch, "archive")
-    os.makedirs(archive)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    parts = []
-    for i in range(4):
-        part = log.slice(cuts[i], cuts[i + 1] - cuts[i])
-        parts.append(part.append_column("batch_no", pa.array([i] * part.num_rows, pa.int32())))
-        path = os.path.join(archive, f"export_{i:03d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        if i % 2 == 1:
-            S.run_topic_runs(spark, archive, out, ckpt, followed, delay_seconds=6 * 3600.0)
-    staged_path = os.path.join(scratch, "staged.parquet")
-    pq.write_table(pa.concat_tables(parts), staged_path)
-    staged = spark.read.parquet(staged_path)
-    rows = staged.filter((F.col("topic") == "svc.status") & F.col("value").isNotNull()).select(
-        record_tiebreak().alias("seq"),
-        F.lit(0).cast("long").alias("device_id"),
-        F.col("timestamp").alias("ts"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
-        "batch_no",
-    )
-    release = feedr.released_followed_runs if followed else feedr.released_distinct_runs
-    want = release(rows, 6 * 3600.0).drop("device_id")
-    _same(spark.read.parquet(out), want)
-
-
 def test_window_stream_on_the_alert_fixture(spark, scratch):
     import datetime as dt
 

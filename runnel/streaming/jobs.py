@@ -1,10 +1,9 @@
-"""Streaming versions of the jobs, with progress saved in a checkpoint.
+"""Streaming versions of the window jobs, with progress saved in a checkpoint.
 
 Each job reads landing folders as file streams, writes an output folder
 (Parquet file sink, exactly once through its commit log) and keeps its
 offsets and state under ``checkpoint``. Starting a job again with the same
-checkpoint resumes where it stopped: records, literal messages and closed
-windows are written once across any number of stops and restarts.
+checkpoint resumes where it stopped: closed windows are written once across any number of stops and restarts.
 
 The ``run_*`` functions process what has landed and return, which is how
 a scheduled job or a test drives them; the ``*_stream`` functions return
@@ -21,14 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runnel.functions.text import decode_utf8, upper_text
 from runnel.functions.time import epoch_window_start, window_end
 from runnel.sources.feed import read_feed_stream, window_is_late
-from runnel.sources.literals import SEED_SCHEMA, read_literal_stream
-from runnel.sources.topic import RECORD_ID, read_archive_stream
+from runnel.sources.literals import SEED_SCHEMA
 
 STAMPED_SEED_SCHEMA = T.StructType([*SEED_SCHEMA.fields, T.StructField("ts", T.TimestampType())])
-CAPITALIZE_COLUMNS = ["topic", "partition", "offset", "pos", "value"]
 
 
 # Judge late rows by the watermark of the current batch. These jobs have one
@@ -84,50 +80,6 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def capitalize_frame(records: DataFrame, literals: DataFrame, topics: list[str]) -> DataFrame:
-    """Streaming capitalize: distinct records of ``topics`` plus literals, upper-cased.
-
-    Record ids already emitted are kept in state, so an archive copy landing
-    in a later batch is not emitted again.
-    """
-    recs = records.filter(F.col("topic").isin(topics)).select(*RECORD_ID, "value").dropDuplicates(RECORD_ID)
-    rec_rows = recs.select(
-        "topic", "partition", "offset", F.lit(None).cast("int").alias("pos"), upper_text(decode_utf8("value")).alias("value")
-    )
-    lit_rows = literals.select(
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        F.col("pos").cast("int").alias("pos"),
-        upper_text("value").alias("value"),
-    )
-    return rec_rows.unionByName(lit_rows)
-
-
-def capitalize_stream(
-    spark: SparkSession,
-    archive_dir: str,
-    literal_dir: str,
-    output_dir: str,
-    checkpoint: str,
-    topics: list[str],
-    job_name: str = "capitalize",
-    max_files_per_trigger: int | None = 1,
-    available_now: bool = True,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start the upper-casing job; with ``available_now`` it stops once caught up."""
-    records = read_archive_stream(spark, archive_dir, max_files_per_trigger)
-    literals = read_literal_stream(spark, literal_dir).filter(F.col("job_name") == job_name)
-    out = capitalize_frame(records, literals, topics)
-    return _start(spark, out, output_dir, checkpoint, available_now, state_partitions)
-
-
-def run_capitalize(spark: SparkSession, *args, **kwargs) -> None:
-    """Run :func:`capitalize_stream` until everything landed so far is processed."""
-    _finish(capitalize_stream(spark, *args, available_now=True, **kwargs))
-
-
 def stage_literals(spark: SparkSession, literals: DataFrame, folder: str, stamp=None) -> None:
     """Write a literal list once into ``folder`` for a job's literal stream.
 

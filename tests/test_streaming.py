@@ -8,6 +8,7 @@ files with some archive copies landing in later files.
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from runnel.plans import topic_jobs
 from runnel.sources.feed import distinct_events, read_feed, with_watermark_before
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
+from runnel.streaming import capitalize as C
 from runnel.streaming import jobs as S
 
 N_BATCHES = 24
@@ -72,29 +74,34 @@ def test_window_concat_stream_with_restart(spark, feed_subset, scratch):
 
 
 def test_capitalize_stream_restarts_emit_everything_once(spark, sf001, scratch):
-    log = pq.read_table(os.path.join(sf001, "topic_log.parquet"))
-    archive = os.path.join(scratch, "archive")
-    os.makedirs(archive)
-    n = log.num_rows
-    cuts = [0, n // 3, 2 * n // 3, n]
-    files = []
-    for i in range(3):
-        files.append(log.slice(cuts[i], cuts[i + 1] - cuts[i]))
-    # Copies of records from the first file land again in the last one.
-    import pyarrow as pa
-
-    files[2] = pa.concat_tables([files[2], files[0].slice(0, 50)])
+    log = read_table(spark, sf001, "topic_log")
     literals = job_literals(read_table(spark, sf001, "seed_messages"), "capitalize")
-    lit_dir = os.path.join(scratch, "literals")
-    S.stage_literals(spark, literals, lit_dir)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    topics = ["svc.status", "svc.status.replay"]
-    for i, part in enumerate(files):
-        path = os.path.join(archive, f"export_{i:03d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-        S.run_capitalize(spark, archive, lit_dir, out, ckpt, topics)
-    _same(spark.read.parquet(out), topic_jobs.capitalize_job(spark, sf001))
+    S.stage_literals(spark, literals, f"{scratch}/literals")
+    parts = log.randomSplit([1.0, 1.0, 1.0], seed=3)
+    # Copies of records from the first file land again in the last one.
+    parts[2] = parts[2].unionByName(parts[0].limit(50))
+    for part in parts:
+        part.write.mode("append").parquet(f"{scratch}/archive")
+        C.capitalize_stream(spark, f"{scratch}/archive", f"{scratch}/literals", scratch, ["svc.status", "svc.status.replay"], "out").awaitTermination()
+    want = topic_jobs.capitalize_job(spark, sf001)
+    _same(C.written_messages(spark, scratch), want)
+    _same(C.output_records(spark, scratch).select(F.col("value").cast("string")), want.select("value"))
+
+
+def test_written_offsets_are_kept_as_intervals(spark):
+    draw, seen, known = random.Random(2), spark.createDataFrame([], "topic string, partition int, chunk long, offset long, last long"), set()
+    for _ in range(3):
+        rows = [("t", draw.randrange(2), draw.choice([0, C.CHUNK - 40, 500_000]) + draw.randrange(80), "x") for _ in range(150)]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+        new = C.unseen_records(batch, seen)
+        got = [(r.partition, r.offset) for r in new.collect()]
+        assert sorted(got) == sorted({r[1:3] for r in rows} - known)
+        known |= {r[1:3] for r in rows}
+        seen = spark.createDataFrame(C.with_intervals(seen, new).collect(), seen.schema)
+        intervals = [(r.partition, r.offset, r.last) for r in seen.collect()]
+        assert sorted((p, o) for p, first, last in intervals for o in range(first, last + 1)) == sorted(known)
+        gaps = sum((p, o + 1) not in known or (o + 1) % C.CHUNK == 0 for p, o in known)
+        assert len(intervals) == gaps
 
 
 def test_feed_ingest_stream_flags_like_batch(spark, feed_subset, scratch):

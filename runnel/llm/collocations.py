@@ -13,9 +13,9 @@ counted and judged like all, but never stop one that matters.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from itertools import compress, islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -51,16 +51,18 @@ _COUNTS = "lang string, phrase string, n long"
 
 def tokens(text: str | None) -> list[bytes]:
     """The lower-cased words of a text, with a line feed for each place that parts two pieces."""
-    return [t for t in (text or "").encode().translate(_PIECES).replace(b"\n", b" \n ").split(b" ") if t]
+    return list(filter(None, (text or "").encode().translate(_PIECES).replace(b"\n", b" \n ").split(b" ")))
 
 
-def slots(words: list[bytes], lang: str, size: int) -> np.ndarray:
-    """The bit that stands for the phrase of ``size`` words at each place of ``words``."""
-    seed = crc32(lang.encode())
-    hashed = np.fromiter((xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    starts = max(0, len(words) - size + 1)
-    joined = np.zeros(starts, np.uint64)
-    for i in range(size):
+def hashes(words: list[bytes], lang: str) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words, repeat(crc32(lang.encode()))), np.uint64, len(words))
+
+
+def slots(hashed: np.ndarray, size: int) -> np.ndarray:
+    """The bit that stands for the phrase of ``size`` words at each place of the words ``hashed``."""
+    starts = max(0, len(hashed) - size + 1)
+    joined = hashed[:starts]
+    for i in range(1, size):
         joined = joined * np.uint64(0x9E3779B97F4A7C15) + hashed[i : i + starts]
     return joined >> np.uint64(64 - _FILTER_BITS)
 
@@ -71,7 +73,7 @@ def phrase_filter(phrases: DataFrame, size: int) -> np.ndarray:
     @F.arrow_udf("long")
     def slot(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for langs, texts in batches:
-            yield pa.array([int(slots(p.encode().split(b" "), x, size)[0]) for x, p in zip(langs.to_pylist(), texts.to_pylist())], pa.int64())
+            yield pa.array([int(slots(hashes(p.encode().split(b" "), x), size)[0]) for x, p in zip(langs.to_pylist(), texts.to_pylist())], pa.int64())
 
     set_bits = phrases.select(slot("lang", "phrase").alias("slot"))
     maps = set_bits.groupBy(F.expr(f"slot div {_BITMAP}").alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP).alias("bits"))
@@ -94,35 +96,38 @@ def phrase_counts(docs: DataFrame, size: int, filters: list[tuple[int, int, np.n
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def wanted(words: list[bytes], lang: str) -> np.ndarray:
-        starts = max(0, len(words) - size + 1)
-        ends = np.fromiter((w == b"\n" for w in words), bool, len(words))
-        whole = ~reduce(np.logical_or, (ends[i : i + starts] for i in range(size)))
-        let = {length: slots(words, lang, length) for _, length, _ in shared.value}
-        passed = [_held(bits, let[length][offset : offset + starts]) for offset, length, bits in shared.value]
-        return whole & (reduce(np.logical_and if every else np.logical_or, passed) if passed else True)
+    def wanted(words: list[bytes], lang: str) -> list[bool]:
+        """The places where a phrase stands within one piece and passes the filters."""
+        starts = len(words) - size + 1
+        inside = np.fromiter(map(b"\n".__ne__, words), bool, len(words))
+        whole = np.logical_and.reduce([inside[i : i + starts] for i in range(size)])
+        if not shared.value:
+            return whole.tolist()
+        hashed = hashes(words, lang)
+        slot = {length: slots(hashed, length) for length in {length for _, length, _ in shared.value}}
+        passed = [_held(bits, slot[length][offset : offset + starts]) for offset, length, bits in shared.value]
+        return (whole & (np.logical_and if every else np.logical_or).reduce(passed)).tolist()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def handed_on() -> pa.RecordBatch:
-            langs, phrases = zip(*counts) if counts else ((), ())
-            rows = pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array([p.decode() for p in phrases], pa.string()), pa.array(counts.values(), pa.int64())],
-                ["lang", "phrase", "n"],
-            )
+        counts: defaultdict[str, Counter] = defaultdict(Counter)
+
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            for lang, found in counts.items():
+                columns = [pa.array([lang] * len(found), pa.string()), pa.array([p.decode() for p in found], pa.string()), pa.array(found.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
             counts.clear()
-            return rows
 
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = tokens(text)
-                places = np.flatnonzero(wanted(words, lang)).tolist() if len(words) >= size else []
-                for start in range(0, len(places), _HELD):
-                    counts.update((lang, b" ".join(words[i : i + size])) for i in places[start : start + _HELD])
-                    if len(counts) > _HELD:
-                        yield handed_on()
-        yield handed_on()
+                if len(words) < size:
+                    continue
+                phrases = map(b" ".join, compress(zip(*(words[i:] for i in range(size))), wanted(words, lang)))
+                while part := list(islice(phrases, _HELD)):
+                    counts[lang].update(part)
+                    if sum(map(len, counts.values())) > _HELD:
+                        yield from handed_on()
+        yield from handed_on()
 
     return docs.mapInArrow(counted, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 

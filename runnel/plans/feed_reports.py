@@ -130,6 +130,42 @@ def run_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return longest.groupBy("device_id", "length").agg(F.count(F.lit(1)).cast("long").alias("n_runs"))
 
 
+def run_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each sequence of statuses recurs among the longest runs, and on how many devices."""
+    by_device = longest_runs(spark, tables_dir).groupBy("value", "device_id").agg(F.count("*").alias("n"))
+    return by_device.groupBy("value").agg(F.sum("n").alias("n_runs"), F.count("*").alias("n_devices"))
+
+
+def status_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken stretch of equal statuses of a device, with the time of the event that ends it.
+
+    The events that begin a stretch are numbered, so that the next one is found
+    among neighbours and a busy device spreads over tasks.
+    """
+    runs = device_runs(spark, tables_dir)
+    begins = runs.where("prev_pos = 0 OR prev_pos < pos - 1").select("device_id", "seq", "value", F.struct(F.col("pos").alias("at"), "ts").alias("begin"))
+    following = P.with_neighbours(sequence_positions(begins, DEVICE, ["begin"]), DEVICE, "begin")
+    last = P.key_last(runs, DEVICE).select("device_id", "n")
+    return following.join(last, DEVICE).select(
+        "device_id",
+        F.col("seq").alias("start_seq"),
+        "value",
+        (F.coalesce("after.at", F.col("n") + 1) - F.col("begin.at")).alias("n_events"),
+        F.col("begin.ts").alias("started_at"),
+        F.col("after.ts").alias("ended_at"),
+    )
+
+
+def late_records_per_window(
+    spark: SparkSession, tables_dir: str, seconds: int = 10, delay_seconds: float = PATTERN_DELAY_SECONDS
+) -> DataFrame:
+    """Late feed rows per window and landing slot, and how many of them found their window closed."""
+    rows = with_watermark_before(distinct_events(_feed(spark, tables_dir), ("ts", "value", "batch_no")), delay_seconds)
+    rows = rows.where(is_late("ts")).withColumn("window_start", epoch_window_start("ts", seconds))
+    dropped = F.col("value").isNotNull() & window_is_late(window_end("window_start", seconds))
+    return rows.groupBy("window_start", "batch_no").agg(F.count("*").alias("n_late"), F.count_if(dropped).alias("n_dropped"))
+
+
 def bounded_distinct_runs(spark: SparkSession, tables_dir: str, max_len: int = 5) -> DataFrame:
     """Duplicate-free runs no longer than ``max_len``."""
     return P.all_runs(device_runs(spark, tables_dir), DEVICE, max_len=max_len).select(
@@ -943,3 +979,30 @@ SELECT device_id, length, count(*) AS n_runs
 FROM l WHERE next_run_start IS NULL OR next_run_start > run_start
 GROUP BY device_id, length
 """
+
+RUN_FREQUENCIES_SQL = f"""
+SELECT value, count(*) AS n_runs, count(DISTINCT device_id) AS n_devices FROM ({LONGEST_RUNS_SQL}) GROUP BY value
+"""
+
+STATUS_PERIODS_SQL = """
+WITH e AS (
+    SELECT DISTINCT seq, device_id, ts, value FROM status_events WHERE device_id IS NOT NULL AND value IS NOT NULL
+),
+p AS (SELECT *, lag(value) OVER d IS DISTINCT FROM value AS begins FROM e WINDOW d AS (PARTITION BY device_id ORDER BY ts, seq)),
+g AS (SELECT *, sum(begins::INT) OVER (PARTITION BY device_id ORDER BY ts, seq) AS period FROM p),
+s AS (
+    SELECT device_id, period, arg_min(seq, (ts, seq)) AS start_seq, any_value(value) AS value, count(*) AS n_events, min(ts) AS started_at
+    FROM g GROUP BY device_id, period
+)
+SELECT device_id, start_seq, value, n_events, started_at, lead(started_at) OVER (PARTITION BY device_id ORDER BY period) AS ended_at FROM s
+"""
+
+LATE_RECORDS_PER_WINDOW_SQL = """
+WITH e AS (SELECT DISTINCT seq, ts, value, batch_no FROM status_events),
+b AS (SELECT batch_no, max(epoch_us(ts)) AS latest FROM e GROUP BY batch_no),
+w AS (SELECT batch_no, max(latest) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000000 AS mark FROM b)
+SELECT time_bucket(INTERVAL 10 SECOND, ts) AS window_start, batch_no, count(*) AS n_late,
+       count(*) FILTER (value IS NOT NULL AND epoch_us(time_bucket(INTERVAL 10 SECOND, ts)) + 10000000 <= mark) AS n_dropped
+FROM e JOIN w USING (batch_no) WHERE epoch_us(ts) < mark
+GROUP BY ALL
+"""

@@ -34,6 +34,9 @@ CASES = {
     "status_feed_ingest": (feedr.status_feed_ingest, feedr.STATUS_FEED_INGEST_SQL),
     "feed_late_rows_per_batch": (feedr.feed_late_rows_per_batch, feedr.FEED_LATE_ROWS_PER_BATCH_SQL),
     "run_length_histogram": (feedr.run_length_histogram, feedr.RUN_LENGTH_HISTOGRAM_SQL),
+    "run_frequencies": (feedr.run_frequencies, feedr.RUN_FREQUENCIES_SQL),
+    "status_periods": (feedr.status_periods, feedr.STATUS_PERIODS_SQL),
+    "late_records_per_window": (feedr.late_records_per_window, feedr.LATE_RECORDS_PER_WINDOW_SQL),
     "watermark_close": (feedr.watermark_close, feedr.WATERMARK_CLOSE_SQL),
     "watermark_dropped_rows": (feedr.watermark_dropped_rows, feedr.WATERMARK_DROPPED_ROWS_SQL),
     "window_concat_stream": (feedr.window_concat_stream, feedr.WINDOW_CONCAT_STREAM_SQL),

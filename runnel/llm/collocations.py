@@ -46,6 +46,9 @@ _BITMAP = 32768
 #: Distinct phrases a task holds before it hands on their counts.
 _HELD = 200_000
 
+#: Parts in which the phrases of a language are ranked before all are.
+PARTS = 64
+
 _COUNTS = "lang string, phrase string, n long"
 
 
@@ -163,6 +166,19 @@ def score_triples(triples: DataFrame, pairs: DataFrame, words: DataFrame) -> Dat
     return parted.withColumn("cut", F.least(*cuts)).select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")
 
 
+def first_places(phrases: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` phrases of each language, with their ``rank``.
+
+    Parts of a language are ranked first, so the last task of even the largest one
+    gets no more than ``PARTS`` times ``places`` rows.
+    """
+    by = [F.col("score").desc(), F.col("a").desc(), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    first = phrases.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*by)))
+    first = first.where(F.col("rank") <= places).drop("part")
+    return first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*by))).where(F.col("rank") <= places)
+
+
 def collocations(docs: DataFrame, best: int = 2000, least: int = 10) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the ``best`` phrases of two or three words of each language.
 
@@ -179,10 +195,9 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = 10) -> DataFram
     pairs = written(phrase_counts(docs, 2, [(0, 1, frequent), (1, 1, frequent)], every=True).where(F.col("n") >= least), "pair-counts")
     scored = written(score_pairs(pairs, words), "scored-pairs")
 
-    order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "phrase")
     places = best
     while True:
-        last = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places).groupBy("lang").agg(
+        last = first_places(scored, places).groupBy("lang").agg(
             F.when(F.count("*") == places, F.min("score")).otherwise(0).alias("floor")
         )
         floors = written(last, "floors")
@@ -197,8 +212,7 @@ def collocations(docs: DataFrame, best: int = 2000, least: int = 10) -> DataFram
         free = strong.join(longest, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * COVERED, F.lit(True)))
         long = score_triples(triples, pairs, words).join(floors, "lang").where("score >= floor")
         columns = ["lang", "phrase", "a", "l", "r", "score", "floor"]
-        ranked = free.select(columns).unionByName(long.select(columns)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-        found = written(ranked, "ranked-phrases")
+        found = written(first_places(free.select(columns).unionByName(long.select(columns)), best), "ranked-phrases")
         settled = found.groupBy("lang").agg(F.count("*").alias("n"))
         if not floors.join(settled, "lang", "left").where((F.col("floor") > 0) & (F.coalesce("n", F.lit(0)) < best)).limit(1).count():
             break

@@ -17,13 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from runnel.plans import feed_reports, offset_table, topic_jobs, topic_reports
+from runnel.plans import compacted_topic, feed_reports, offset_table, run_history, topic_jobs, topic_reports
 from runnel.sources.sinks import producer_records, write_folder
 
 
 def jobs() -> dict:
     found = {}
-    for module in (topic_jobs, topic_reports, feed_reports, offset_table):
+    for module in (topic_jobs, topic_reports, feed_reports, offset_table, compacted_topic, run_history):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", "") != module.__name__:

@@ -13,16 +13,15 @@ a reader never sees a half-written table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from runnel.session import new_shared_path
 from runnel.sources.offsets import latest_commits
-from runnel.sources.tables import folder_entries, read_table
+from runnel.sources.tables import read_table
+from runnel.sources.versions import read_newest, write_next
 
 KEY = ["group_id", "topic", "partition"]
 COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_ts", "commit_id", "metadata"]
-_VERSION = re.compile(r"^v(\d{9})$")
 
 
 def merge_commits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -31,36 +30,14 @@ def merge_commits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_commits(both, KEY).select(*COLUMNS)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    found = [int(m.group(1)) for m in map(_VERSION.match, folder_entries(spark, path)) if m]
-    return [v for v in found if "_SUCCESS" in folder_entries(spark, _version_path(path, v))]
-
-
-def _version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v{version:09d}"
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of the table, or None when there is none."""
-    versions = _versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(_version_path(path, versions[-1]))
-
-
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of commits into the table at ``path`` and return the new version."""
-    versions = _versions(spark, path)
-    nxt = (versions[-1] + 1) if versions else 0
-    merged = merge_commits(read_current(spark, path), batch)
-    target = _version_path(path, nxt)
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_next(spark, path, merge_commits(read_newest(spark, path), batch))
 
 
 def committed_offsets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-offsets table after merging every commit."""
-    return merge_commits(None, read_table(spark, tables_dir, "consumer_commits"))
+    """Merge every commit into a new current-offsets table in the shared folder and read it."""
+    return upsert(spark, new_shared_path(spark, "current-offsets"), read_table(spark, tables_dir, "consumer_commits"))
 
 
 # Reference SQL (DuckDB dialect, tables as views named after them) stating what

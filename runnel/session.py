@@ -47,20 +47,27 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def new_shared_path(spark: SparkSession, name: str) -> str:
+    """A path not yet in use in the shared folder of ``spark.checkpoint.dir``.
+
+    Only where no folder is named, as on a single machine, a new local one is used.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="runnel-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Materialize ``df`` once, so that all that follows sees the same rows.
 
     The frame is written as Parquet to the shared folder named by
     ``spark.checkpoint.dir`` and read back. This cuts its lineage, so a lost
     executor does not replay the shuffles above it, and later steps read only
-    the columns they need. Only where no folder is named, as on a single
-    machine, a new local one is used.
+    the columns they need.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="runnel-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    path = f"{folder.rstrip('/')}/reused-{uuid.uuid4().hex}"
+    path = new_shared_path(spark, "reused")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ import random
 
 from runnel.operators import partition_log as PL
 from runnel.plans import offset_table
+from runnel.sources.versions import read_newest
 from runnel.sources.tables import read_table
 
 
@@ -42,7 +43,7 @@ def test_upsert_is_order_and_batch_independent(spark, sf001, scratch):
     path = os.path.join(scratch, "offsets")
     for b in [batches[2], batches[0], batches[0], batches[1]]:
         offset_table.upsert(spark, path, commits.filter(commits.commit_id.isin(b)))
-    got = _rows(offset_table.read_current(spark, path), offset_table.COLUMNS)
+    got = _rows(read_newest(spark, path), offset_table.COLUMNS)
     assert got == want
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from compare import duck, multiset_diff, rows_of, spark_rows
 from runnel.plans import feed_reports as feedr
-from runnel.plans import offset_table, topic_jobs, topic_reports
+from runnel.plans import compacted_topic, offset_table, run_history, topic_jobs, topic_reports
 
 CASES = {
     "run_start_positions": (feedr.run_start_positions, feedr.RUN_START_POSITIONS_SQL),
@@ -57,6 +57,8 @@ CASES = {
     "run_coverage": (topic_reports.run_coverage, topic_reports.RUN_COVERAGE_SQL),
     "global_positions": (topic_jobs.global_positions, topic_jobs.GLOBAL_POSITIONS_SQL),
     "committed_offsets_upsert": (offset_table.committed_offsets_upsert, offset_table.COMMITTED_OFFSETS_UPSERT_SQL),
+    "topic_compaction": (compacted_topic.topic_compaction, compacted_topic.TOPIC_COMPACTION_SQL),
+    "processing_delay": (run_history.processing_delay, run_history.PROCESSING_DELAY_SQL),
 }
 
 

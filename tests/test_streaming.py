@@ -21,6 +21,7 @@ from runnel.sources.feed import distinct_events, read_feed, with_watermark_befor
 from runnel.sources.literals import job_literals
 from runnel.sources.tables import read_table
 from runnel.streaming import capitalize as C
+from runnel.streaming import corrections as K
 from runnel.streaming import jobs as S
 
 N_BATCHES = 24
@@ -173,3 +174,30 @@ def test_stamped_slots_may_share_a_micro_batch(spark, scratch):
             first = last
         got = sorted((r.window_start.hour, r.n_events) for r in spark.read.parquet(f"{work}/out").collect())
         assert got == [(0, 1), (1, 2)], cuts
+
+
+def test_corrected_windows_equal_the_whole_feed(spark, sf001, scratch):
+    feed = read_table(spark, sf001, "status_events").where("value IS NOT NULL")
+    literals = job_literals(read_table(spark, sf001, "seed_messages"), "window_concat")
+    first_ts = feed.agg(F.min(F.struct("batch_no", "ts"))["ts"]).scalar()
+    S.stage_literals(spark, literals, f"{scratch}/literals", first_ts)
+    with_watermark_before(feed, 0.0).write.parquet(f"{scratch}/landing")
+    K.late_rows_stream(spark, f"{scratch}/landing", f"{scratch}/late", f"{scratch}/late-checkpoint").awaitTermination()
+    S.run_window_concat(spark, f"{scratch}/landing", f"{scratch}/literals", f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=None)
+    corrected = K.correct_output(spark, f"{scratch}/landing", f"{scratch}/literals", f"{scratch}/out", f"{scratch}/late", f"{scratch}/corrections")
+
+    # The whole feed in plain Python: texts of each window in order of time, literals first.
+    rows = {(r.ts.timestamp(), 1, r.seq, r.value) for r in feed.collect()}
+    stamp = min((r.batch_no, r.ts.timestamp()) for r in feed.collect())[1]
+    rows |= {(stamp, 0, r.pos, r.value) for r in literals.collect()}
+    last, whole = max(r[0] for r in rows), {}
+    for r in sorted(rows):
+        whole.setdefault(r[0] // 10 * 10, []).append(r[3])
+    got = K.read_corrected(spark, f"{scratch}/out", f"{scratch}/corrections").collect()
+    want = {start: "".join(texts) for start, texts in whole.items() if start + 10 <= last}
+    assert len(got) == len(want) and {r.window_start.timestamp(): r.value for r in got} == want
+
+    dropped = {r.window_start: r.n_dropped for r in feedr.watermark_dropped_rows(spark, sf001).collect()}
+    assert dropped and {r.window_start: r.n_late for r in corrected.collect()} == dropped
+    assert all(r.n_written + r.n_late == len(whole[r.window_start.timestamp()]) for r in corrected.collect())
+    assert sum(r.n_dropped for r in K.late_rows_per_slot(spark, f"{scratch}/late").collect()) == sum(dropped.values())

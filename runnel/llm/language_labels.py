@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.training import held_out, labelled_sample
+from runnel.llm.training import held_out, in_memory, labelled_sample
 from runnel.session import ship_package
 from runnel.sources.tables import read_table
 
@@ -221,8 +221,8 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
         learned = shared.value
         for batch in batches:
             found = []
-            for start in range(0, len(batch), 512):
-                texts = [language_words(t.as_py()) for t in batch[start : start + 512]]
+            for held in in_memory(batch, 512):
+                texts = [language_words(t) for t in held]
                 found += map(learned.spans, learned.label_words(texts) if learned.languages else [()] * len(texts))
             names, scores = zip(*map(main_language, found)) if found else ((), ())
             yield pa.StructArray.from_arrays(

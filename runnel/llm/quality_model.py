@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.training import held_out, labelled_sample
+from runnel.llm.training import held_out, in_memory, labelled_sample
 from runnel.session import ship_package
 from runnel.sources.tables import read_table
 
-#: Documents per label to learn from, and words of a passage.
-SAMPLE_DOCS, PASSAGE_WORDS = 500, 64
+#: Documents per label to learn from, passages of each, and words of a passage.
+SAMPLE_DOCS, SAMPLE_PASSAGES, PASSAGE_WORDS = 500, 64, 64
 HIDDEN = 24
 #: Documents with at least this score are accepted.
 ACCEPTED = 0.7
@@ -125,11 +125,10 @@ class QualityModel:
         }
 
 
-def train(texts: list[str | None], labels: list[int], steps: int = 250, rate: float = 0.02) -> QualityModel | None:
-    """Fit the model with Adam; None unless both labels occur."""
+def train(rows: np.ndarray, sizes: np.ndarray, labels: list[int], steps: int = 250, rate: float = 0.02) -> QualityModel | None:
+    """Fit the model to passages with Adam; None unless both labels occur."""
     if len(set(labels)) < 2:
         return None
-    rows, sizes = passage_features(texts)
     model, y = QualityModel(), np.array(labels, dtype=float)
     model.mean, model.spread = rows.mean(axis=0), rows.std(axis=0) + 0.02
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -143,12 +142,33 @@ def train(texts: list[str | None], labels: list[int], steps: int = 250, rate: fl
     return model
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, each: int = SAMPLE_DOCS) -> QualityModel | None:
-    """Train on up to ``each`` documents of either quality."""
+def sampled_passages(text: Column, most: int) -> Column:
+    """The features of up to ``most`` passages of each text, spread evenly over it, as bytes."""
+
+    @F.arrow_udf("binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for text in batch:
+                rows, _ = passage_features([text.as_py()])
+                found.append(rows[np.linspace(0, len(rows) - 1, min(most, len(rows))).astype(int)].tobytes())
+            yield pa.array(found, pa.binary())
+
+    return encoded(text)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, each: int = SAMPLE_DOCS, passages: int = SAMPLE_PASSAGES) -> QualityModel | None:
+    """Train on up to ``each`` documents of either quality and ``passages`` passages of each.
+
+    Only the passages' features reach the driver. Of several texts with one id, one is used.
+    """
+    ship_package(docs.sparkSession)
     sample = labelled_sample(labels, "quality", each)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return train([r.text for r in rows], [r.quality for r in rows])
+    one_each = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    found = one_each.select("doc_id", "quality", sampled_passages(F.col("text"), passages).alias("passages")).collect()
+    found.sort(key=lambda r: (r.doc_id, r.quality))
+    rows = np.frombuffer(b"".join(r.passages for r in found), np.float32).reshape(-1, WIDTH)
+    return train(rows, np.array([len(r.passages) // (4 * WIDTH) for r in found], dtype=np.int64), [r.quality for r in found])
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel | None) -> Column:
@@ -161,8 +181,8 @@ def quality_score(spark: SparkSession, text: Column, model: QualityModel | None)
         learned = shared.value
         for batch in batches:
             parts = [np.full(len(batch), 0.5)] if learned is None else [np.empty(0)]
-            for start in range(0, len(batch) if learned else 0, 256):
-                parts.append(learned.forward(*passage_features(batch[start : start + 256].to_pylist()))[0])
+            for texts in in_memory(batch, 256) if learned else ():
+                parts.append(learned.forward(*passage_features(texts))[0])
             yield pa.array(np.concatenate(parts), pa.float64())
 
     return scored(text)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from runnel.llm import language_labels, quality_model
 from runnel.llm.chat_format import conversation_digests, escape, format_conversations, in_calls, load_tokenizer, read_loss_texts, read_turns, unescape
 from runnel.llm.token_counts import load_counter, token_count
+from runnel.llm.training import held_out, in_memory, labelled_sample
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
@@ -102,11 +104,28 @@ def test_quality_gradients_and_held_out_accuracy(spark, prose):
         assert (above - loss()) / 2e-5 == pytest.approx(gradient.reshape(-1)[0], abs=1e-6), name
         weight[0] += 1e-5
     good, bad = [prose(150, i) for i in range(80)], [prose(100, i) + " BUY!! NOW!!" * 30 for i in range(80)]
-    model = quality_model.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
+    model = quality_model.train(*quality_model.passage_features(good[:40] + bad[:40]), [1] * 40 + [0] * 40)
     scores, _ = model.forward(*quality_model.passage_features(good[40:] + bad[40:]))
     assert (scores[:40] > 0.7).all() and (scores[40:] < 0.7).all()
 
 
+def test_sample_has_the_lowest_hashes_of_each_label(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "CASE WHEN id % 500 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'hot' END AS label")
+    rows = rows.unionByName(rows.where("doc_id < 50")).unionByName(spark.createDataFrame([(None, "hot")], rows.schema))
+    every = rows.where(~held_out(F.col("doc_id"))).where("label IS NOT NULL AND doc_id IS NOT NULL").distinct()
+    want = {}
+    for r in every.select("label", F.xxhash64("doc_id").alias("hash"), "doc_id").collect():
+        want.setdefault(r.label, []).append((r.hash, r.doc_id))
+    got = sorted((r.label, r.doc_id) for r in labelled_sample(rows, "label", 100).collect())
+    assert got == sorted((label, d) for label, found in want.items() for _, d in sorted(found)[:100])
+
+
+def test_texts_are_held_in_order_and_by_size():
+    texts = ["ab", None, "", "é" * 9, "c", "d", "e"]
+    held = list(in_memory(pa.array(texts, pa.string()), 3, 10))
+    assert [t for part in held for t in part] == texts and [len(p) for p in held] == [3, 1, 3]
+
+
 def test_quality_without_labels_keeps_all(spark, documents):
     labels = spark.createDataFrame([(0, None), (None, 1)], "doc_id long, quality int")
     docs = documents(["a", None, ""])

@@ -111,7 +111,7 @@ def test_quality_gradients_and_held_out_accuracy(spark, prose):
 
 def test_sample_has_the_lowest_hashes_of_each_label(spark):
     rows = spark.range(30_000).selectExpr("id AS doc_id", "CASE WHEN id % 500 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'hot' END AS label")
-    rows = rows.unionByName(rows.where("doc_id < 50")).unionByName(spark.createDataFrame([(None, "hot")], rows.schema))
+    rows = rows.unionByName(rows.where("doc_id < 50")).unionByName(spark.createDataFrame([(None, "hot")], "doc_id long, label string"))
     every = rows.where(~held_out(F.col("doc_id"))).where("label IS NOT NULL AND doc_id IS NOT NULL").distinct()
     want = {}
     for r in every.select("label", F.xxhash64("doc_id").alias("hash"), "doc_id").collect():

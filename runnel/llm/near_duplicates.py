@@ -11,8 +11,10 @@ Candidates are linked if their full shingle sets are similar enough.
 Groups of copies would make long posting lists, and all pairs of a list are
 never formed. Documents with equal shingle sets are one class from the start.
 The members of a list are compared with its smallest one, which connects most
-of a group. What shares a list and is still apart then meets by its rarest
-shingles, with the same prefix rule on the sets themselves.
+groups. Documents made from one template are often similar to some of their
+kind only: what is still apart is compared with a few members drawn by hash,
+others in each list, and so many draws connect nearly all of them. The rest
+meets by its rarest shingles, with the same prefix rule on the sets themselves.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from runnel.sources.tables import read_table
 COORDINATES = 64
 #: Chance that a pair exactly at the similarity bound has too few matches to be found.
 MISS = 1e-6
+#: Members of each posting list that those in other components are compared with.
+DRAWN = 3
 _SHINGLE_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -133,6 +137,29 @@ def prefix_postings(classes: DataFrame, needed: int, coordinates: int = COORDINA
     return ranked.select(F.explode(F.slice("ranked", 1, length)).alias("x"), "id").select("x.posting", "id")
 
 
+def pairs_with(few: list[Column], postings: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of the members of each posting list with ``few`` of them, unless in one component already.
+
+    ``postings`` has ``posting, id, component``; ``few`` picks from its structs ``member`` of id and component.
+    """
+    postings = postings.select("posting", F.struct("id", "component").alias("member"))
+    picked = postings.groupBy("posting").agg(F.array_distinct(F.array(*few)).alias("few")).withColumnRenamed("posting", "of")
+    met = postings.join(written(picked, "few-members"), F.col("posting") == F.col("of")).select("member", F.explode("few").alias("other"))
+    met = met.where("member.component <> other.component")
+    return met.select(F.greatest("member.id", "other.id").alias("a"), F.least("member.id", "other.id").alias("b")).distinct()
+
+
+def lists_apart(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """``posting, id, component`` of the lists whose members ``links`` leave in several components."""
+    found = connected_components(links)
+    placed = written(
+        postings.join(found, F.col("id") == F.col("node"), "left").select("posting", "id", F.coalesce(found["component"], "id").alias("component")),
+        "placed",
+    )
+    mixed = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return written(placed.join(written(mixed.select("posting"), "mixed"), "posting", "left_semi"), "lists-apart")
+
+
 def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of both members to pairs ``a, b``."""
     side = lambda x: rows.select(F.col("id").alias(x), F.col(column).alias(f"{column}_{x}"))
@@ -167,7 +194,11 @@ def pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     most = F.least(s("size") - s("at"), l("size") - l("at"))  # what the sets can share from here on
     enough = most * (100 + percent) >= (s("size") + l("size")) * percent
     meet = (s("posting") == l("posting")) & (s("component") != l("component")) & in_order & enough
-    return small.join(prefix.alias("l"), meet).select(s("id").alias("a"), l("id").alias("b")).distinct()
+    left = F.least(s("size") - s("at"), l("size") - l("at")) - 1  # ... and beyond this shingle
+    met = small.join(prefix.alias("l"), meet).groupBy(s("id").alias("a"), l("id").alias("b"))
+    # Both sets list their shingles in one order, so all they share up to the last meeting has been counted.
+    found = met.agg((F.count("*") + F.min(left)).alias("most"), F.first(s("size") + l("size")).alias("sizes"))
+    return found.where(F.col("most") * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -192,18 +223,16 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     texts = docs.join(candidates.hint("merge"), "id", "left_semi")
     sets = written(texts.select("id", shingle_sets(F.col("text"), words_each).alias("shingles")), "shingle-sets")
 
-    first = postings.groupBy("posting").agg(F.min("id").alias("b")).withColumnRenamed("posting", "of")
-    pairs = postings.join(written(first, "first-members"), F.col("posting") == F.col("of")).where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    met = with_both(pairs, classes, "signature").where(matches >= needed).select("a", "b")
-    links = written(confirmed(met, sets, percent), "links")
 
-    found = connected_components(links)
-    placed = written(
-        postings.join(found, F.col("id") == F.col("node"), "left").select("posting", "id", F.coalesce("component", "id").alias("component")), "placed"
-    )
-    mixed = placed.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = written(placed.join(written(mixed.select("posting"), "mixed"), "posting", "left_semi").select("id", "component").distinct(), "apart")
+    def similar(pairs: DataFrame) -> DataFrame:
+        return confirmed(with_both(pairs, classes, "signature").where(matches >= needed).select("a", "b"), sets, percent)
+
+    links = written(similar(pairs_with([F.min("member")], postings.withColumn("component", F.col("id")))), "links")
+    lists = lists_apart(postings, links)
+    drawn = [F.min_by("member", F.xxhash64("member.id", "posting", F.lit(i))) for i in range(DRAWN)]
+    links = written(links.unionByName(similar(pairs_with(drawn, lists))), "links")
+    apart = written(lists_apart(lists.drop("component"), links).select("id", "component").distinct(), "apart")
     more = confirmed(pairs_apart(apart, sets, percent), sets, percent)
 
     component = written(connected_components(links.unionByName(more)), "components")

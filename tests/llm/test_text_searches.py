@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from runnel.llm import near_duplicates
 from runnel.llm.components import connected_components
 from runnel.llm.decontamination import benchmark_hits, benchmark_phrases, contaminated_documents, phrase_matches, word_places
 from runnel.llm.license_notices import notice_spans
@@ -68,6 +70,38 @@ def test_near_duplicates_equal_all_pairs(documents, prose, words_each, percent):
     assert [got[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_pairs_of_template_documents_grow_with_their_number(documents, monkeypatch):
+    """Made-up documents of one template, each similar to a few of the others only."""
+    compared, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    totals = []
+    for n in (300, 600):
+        draw, texts = random.Random(n), []
+        for _ in range(n):
+            words = [f"t{i}" for i in range(100)]
+            for at in (12, 40, 61, 88):
+                words[at] = f"v{draw.randrange(12)}"
+            texts.append(" ".join(words))
+        compared.clear()
+        got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts), 3, 85).collect()}
+        totals.append(sum(compared))
+
+        sets, component = [{t[i : i + 3] for i in range(98)} for t in (tuple(t.split()) for t in texts)], list(range(n))
+        for a in range(n):
+            for b in range(a):
+                both = len(sets[a] & sets[b])
+                if component[a] != component[b] and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                    low, high = sorted((component[a], component[b]))
+                    component = [low if c == high else c for c in component]
+        assert got == dict(enumerate(component))
+    assert totals[1] < 3 * totals[0]
+
+
 def test_near_duplicates_of_empty_table_and_null_ids(documents, spark):
     assert near_duplicate_groups(documents([])).count() == 0
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (9, "a b c")]

@@ -93,7 +93,10 @@ class LanguageModel:
     lexicon_weights: np.ndarray
     transitions: np.ndarray
     places: dict[str, int] = field(default_factory=dict, repr=False)
-    scores: np.ndarray = field(default_factory=lambda: np.empty((0, 0)), repr=False)
+    scores: np.ndarray = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self.scores = np.empty((0, len(self.languages)))
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Each word's score for every language; distinct words are scored once and remembered."""
@@ -107,7 +110,7 @@ class LanguageModel:
             scores = np.add.reduceat(self.weights[[i for own in ids for i in own]], starts, axis=0)
             entry = np.array([self.lexicon.get(w, -1) for w in new])
             scores += np.where(entry[:, None] >= 0, self.lexicon_weights[entry], 0)
-            kept = self.scores[: len(self.places)].reshape(-1, len(self.languages))
+            kept = self.scores[: len(self.places)]
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.scores = np.concatenate([kept, scores])
         return self.scores[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]

@@ -35,12 +35,12 @@ def status_changes(rows: DataFrame) -> DataFrame:
 def unrecovered(events: DataFrame, wait_us: int) -> DataFrame:
     """The CRITICAL events that begin an outage without an OK in time, with ``due_us``, the end of the wait."""
     in_order = Window.partitionBy("device_id").orderBy("ts", "seq")
-    events = events.withColumns({
-        "begins": F.col("critical") & ~F.coalesce(F.lag("critical").over(in_order), F.lit(False)),
-        "next_ok": F.min(F.when(~F.col("critical"), F.unix_micros("ts"))).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
-        "due_us": F.unix_micros("ts") + wait_us,
+    changes = events.withColumn("was_critical", F.coalesce(F.lag("critical").over(in_order), F.lit(False)))
+    # Where only changes are left, the event after a CRITICAL is the first OK after it.
+    changes = changes.where(F.col("critical") != F.col("was_critical")).withColumns({
+        "next_ok": F.unix_micros(F.lead("ts").over(in_order)), "due_us": F.unix_micros("ts") + wait_us
     })
-    return events.where(F.col("begins") & (F.col("next_ok").isNull() | (F.col("next_ok") > F.col("due_us"))))
+    return changes.where(F.col("critical") & (F.col("next_ok").isNull() | (F.col("next_ok") > F.col("due_us"))))
 
 
 def take_batch(spark: SparkSession, folder: str, batch_id: int, arrived: DataFrame, wait_seconds: float, delay_seconds: float) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +51,14 @@ def test_alerts_equal_a_walk_through_the_feed(spark, data_root, scratch, dataset
     got = [(r.device_id, r.seq, r.critical_at.timestamp(), r.alert_batch) for r in A.raised_alerts(spark, scratch).collect()]
     want = expected(rows)
     assert want and len(got) == len(want) and set(got) == want
+
+
+def test_a_device_with_most_of_the_feed_takes_no_longer_for_each_event(spark):
+    # Made up: one device, critical and fine in turn; every tenth OK is left out, so that outage lasts for two more seconds.
+    rows = spark.range(400_000).where("id % 20 <> 1").select(
+        F.lit(7).cast("long").alias("device_id"), F.col("id").alias("seq"), F.timestamp_seconds("id").alias("ts"), (F.col("id") % 2 == 0).alias("critical")
+    )
+    began = time.monotonic()
+    got = A.unrecovered(rows, 2_000_000).agg(F.count("*"), F.count_if(F.col("seq") % 20 == 0)).first()
+    assert tuple(got) == (20_000, 20_000)
+    assert time.monotonic() - began < 60

@@ -18,6 +18,14 @@ from runnel.sources.offsets import PARTITION, bounds_at_times, last_bounds
 from runnel.sources.topic import RECORD_ID
 
 CHUNK = "_ochunk"
+#: Offsets of one partition that share a task. Small enough that a task with several chunks still sorts them in memory.
+CHUNK_OFFSETS = 1 << 16
+
+
+def in_offset_chunks(records: DataFrame, chunk_offsets: int, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Record id and ``columns``, hash-partitioned by ``(topic, partition, offset chunk)``; copies are kept."""
+    c = records.select(*RECORD_ID, *columns).withColumn(CHUNK, F.floor(F.col("offset") / F.lit(chunk_offsets)))
+    return c.repartition(*PARTITION, CHUNK)
 
 
 def chunked_records(records: DataFrame, chunk_offsets: int, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -27,8 +35,7 @@ def chunked_records(records: DataFrame, chunk_offsets: int, columns: tuple[str,
     the same exchange that later window functions over offset chunks reuse:
     ordering a partition costs one shuffle.
     """
-    c = records.select(*RECORD_ID, *columns).withColumn(CHUNK, F.floor(F.col("offset") / F.lit(chunk_offsets)))
-    return c.repartition(*PARTITION, CHUNK).distinct()
+    return in_offset_chunks(records, chunk_offsets, columns).distinct()
 
 
 def partition_summary(records: DataFrame) -> DataFrame:
@@ -63,7 +70,7 @@ def partition_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+def offset_gaps(records: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Every run of missing offsets between consecutive records of a partition.
 
     Gaps inside a chunk come from ``lag`` within the chunk; gaps across chunk
@@ -84,14 +91,15 @@ def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame, threshold_seconds: float = 60.0, chunk_offsets: int = 1 << 22) -> DataFrame:
+def late_records(records: DataFrame, threshold_seconds: float = 60.0, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Records whose timestamp lags the largest earlier-offset timestamp by more than the threshold.
 
     ``ahead`` = max timestamp among records of the partition with a lower
     offset, from a running maximum inside the chunk and the maximum of all
     earlier chunks (a per-chunk summary joined on the exchange keys).
+    A copy of a record is never ahead of it, so only late rows need to be made distinct.
     """
-    d = chunked_records(records, chunk_offsets, ("timestamp",))
+    d = in_offset_chunks(records, chunk_offsets, ("timestamp",))
     w = Window.partitionBy(*PARTITION, CHUNK).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.max(F.unix_micros("timestamp")).over(w))
     per_chunk = d.groupBy(*PARTITION, CHUNK).agg(F.max(F.unix_micros("timestamp")).alias("_cmax"))
@@ -106,7 +114,7 @@ def late_records(records: DataFrame, threshold_seconds: float = 60.0, chunk_offs
         "offset",
         "timestamp",
         F.floor(lateness_us / F.lit(1000)).cast("long").alias("lateness_ms"),
-    )
+    ).distinct()
 
 
 def key_distribution(records: DataFrame) -> DataFrame:

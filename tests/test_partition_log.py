@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from runnel.operators import partition_log as PL
 from runnel.plans import offset_table
 from runnel.sources.versions import read_newest
@@ -130,3 +132,15 @@ def test_start_times_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_a_long_partition_is_ordered_in_many_small_chunks(spark):
+    # Made up: one partition whose last record is late, all of it exported twice.
+    rows = spark.range(200_000).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.when(F.col("id") == 199_999, 0).otherwise(F.col("id"))).alias("timestamp"),
+    )
+    records = rows.unionByName(rows)
+    chunks = PL.in_offset_chunks(records, PL.CHUNK_OFFSETS).groupBy(PL.CHUNK).count().collect()
+    assert len(chunks) == 4 and max(c["count"] for c in chunks) <= 2 * 65_536
+    assert [(r.offset, r.lateness_ms) for r in PL.late_records(records).collect()] == [(199_999, 199_998_000)]

@@ -261,7 +261,7 @@ def commits_at_starts(starts: DataFrame, commits: DataFrame) -> DataFrame:
     return both.where("run_id IS NOT NULL AND _c IS NOT NULL").select("run_id", *PARTITION, "_c.committed_offset")
 
 
-def records_below(records: DataFrame, places: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+def records_below(records: DataFrame, places: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """``n_below`` for every ``topic, partition, at`` of ``places``: distinct records with a lower offset.
 
     Places are sorted in among the records of their offset chunk, where a
@@ -269,11 +269,14 @@ def records_below(records: DataFrame, places: DataFrame, chunk_offsets: int = 1
     one count per chunk.
     """
     marks = places.where("at IS NOT NULL").select(*PARTITION, F.col("at").alias("offset"), F.lit(0).alias("_record"))
-    rows = chunked_records(records.select(*RECORD_ID, F.lit(1).alias("_record")).unionByName(marks), chunk_offsets, ("_record",))
-    within = Window.partitionBy(*PARTITION, CHUNK).orderBy("offset", "_record").rowsBetween(Window.unboundedPreceding, 0)
-    passed = rows.withColumn("_passed", F.sum("_record").over(within)).where("_record = 0")
+    rows = in_offset_chunks(records.select(*RECORD_ID, F.lit(1).alias("_record")).unionByName(marks.distinct()), chunk_offsets, ("_record",))
+    in_order = Window.partitionBy(*PARTITION, CHUNK).orderBy("offset", "_record")
+    # Copies of a record follow each other; only the first one counts.
+    copy = F.coalesce(F.lag(F.struct("offset", "_record")).over(in_order) == F.struct("offset", "_record"), F.lit(False))
+    rows = rows.withColumn("_counts", F.when(copy, 0).otherwise(F.col("_record")))
+    passed = rows.withColumn("_passed", F.sum("_counts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).where("_record = 0")
     earlier = Window.partitionBy(*PARTITION).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = rows.groupBy(*PARTITION, CHUNK).agg(F.sum("_record").alias("_n")).select(
+    carry = rows.groupBy(*PARTITION, CHUNK).agg(F.sum("_counts").alias("_n")).select(
         *PARTITION, CHUNK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carry")
     )
     return passed.join(carry, [*PARTITION, CHUNK]).select(
@@ -281,7 +284,7 @@ def records_below(records: DataFrame, places: DataFrame, chunk_offsets: int = 1
     )
 
 
-def run_read_ranges(ranges: DataFrame, records: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+def run_read_ranges(ranges: DataFrame, records: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """``n_records`` read per run and partition: distinct records in ``[from, to)``.
 
     ``records`` may hold archive copies. The records below either end are

@@ -144,3 +144,5 @@ def test_a_long_partition_is_ordered_in_many_small_chunks(spark):
     chunks = PL.in_offset_chunks(records, PL.CHUNK_OFFSETS).groupBy(PL.CHUNK).count().collect()
     assert len(chunks) == 4 and max(c["count"] for c in chunks) <= 2 * 65_536
     assert [(r.offset, r.lateness_ms) for r in PL.late_records(records).collect()] == [(199_999, 199_998_000)]
+    places = spark.createDataFrame([("t", 0, at) for at in (0, 70_000, 70_000, 300_000)], "topic string, partition int, at long")
+    assert sorted((r["at"], r.n_below) for r in PL.records_below(records, places).collect()) == [(0, 0), (70_000, 70_000), (300_000, 200_000)]

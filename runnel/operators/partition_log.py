@@ -300,7 +300,7 @@ def run_read_ranges(ranges: DataFrame, records: DataFrame, chunk_offsets: int =
     )
 
 
-def run_coverage(ranges: DataFrame, records: DataFrame, snapshots: DataFrame, chunk_offsets: int = 1 << 22) -> DataFrame:
+def run_coverage(ranges: DataFrame, records: DataFrame, snapshots: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Per job and partition: records never read, read once, read more than once, and total reads.
 
     The ends of a job's ranges cut a partition into stretches that were read

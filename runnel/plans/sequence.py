@@ -38,6 +38,8 @@ from pyspark.sql import functions as F
 from runnel.session import reuse
 
 SLICE = "_slice"
+#: Events of a slice, about, and the least number of slices.
+SLICE_ROWS, LEAST_SLICES = 250_000, 8
 _GLOBAL_KEY = "_sequence_key"
 
 
@@ -49,11 +51,13 @@ def in_slices(df: DataFrame, keys: list[str], order: list[str], slices: int | No
     """Events with ``_slice`` and ``_at``, their position within key and slice.
 
     Slices grow with key and order and hold about as many events everywhere.
+    Their number follows from the count of the events, not from their size in a
+    shuffle: repeated texts are small there, but not in the memory of a task.
     Rows equal in key and order share a slice, so ``distinct`` can remove
     copies inside the exchange by key and slice.
     """
-    ranged = df.repartitionByRange(slices, *keys, *order) if slices else df.repartitionByRange(*keys, *order)
-    x = ranged.withColumn(SLICE, F.spark_partition_id()).repartition(*keys, SLICE)
+    slices = slices or max(LEAST_SLICES, df.count() // SLICE_ROWS)
+    x = df.repartitionByRange(slices, *keys, *order).withColumn(SLICE, F.spark_partition_id()).repartition(slices, *keys, SLICE)
     return (x.distinct() if distinct else x).withColumn("_at", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
 
 
@@ -77,7 +81,7 @@ def sequence_runs(
 
     ``keys`` names the columns that identify a sequence (empty: one global
     sequence); they must not be null. ``order`` must be a total order within
-    a key. ``slices`` defaults to what Spark chooses for a shuffle. ``value`` is
+    a key. ``slices`` defaults to one for every ``SLICE_ROWS`` events. ``value`` is
     compared exactly and must not be null. With ``distinct`` identical rows
     (redelivered copies) count once; they are removed inside the same
     exchange the window functions use, so deduplication costs no extra

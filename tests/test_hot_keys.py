@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from compare import multiset_diff, spark_rows
 from runnel.functions.text import decode_utf8
 from runnel.operators import patterns as P
+from runnel.plans import sequence
 from runnel.plans.sequence import sequence_positions, sequence_runs
 from runnel.plans.topic_jobs import GLOBAL_ORDER, raw_records
 
@@ -64,3 +65,10 @@ def test_keyed_topic_sequence_sliced_equal_plain(spark, tables):
     plain = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True, slices=1)
     sliced = sequence_runs(text, ["key"], GLOBAL_ORDER, "value", distinct=True, slices=7)
     _same(sliced, plain)
+
+
+def test_slices_follow_the_number_of_events(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "SLICE_ROWS", 500)
+    events = spark.range(20_000).select(F.lit("k").alias("key"), "id", F.lit("OK").alias("value"))
+    sizes = [r["count"] for r in sequence.in_slices(events, ["key"], ["id"], None, False).groupBy(sequence.SLICE).count().collect()]
+    assert sum(sizes) == 20_000 and len(sizes) > 30 and max(sizes) < 2_000

@@ -19,6 +19,8 @@ from runnel.sources.sinks import write_folder
 from runnel.sources.tables import read_table
 
 CHUNK = 1 << 16
+#: Offsets read for each task that orders records and commits. Both are far smaller in a shuffle than in memory.
+TASK_OFFSETS = 500_000
 _RUN = ["run_id", *PARTITION]
 
 
@@ -55,7 +57,13 @@ def first_commits(runs: DataFrame, ranges: DataFrame, commits: DataFrame) -> Dat
     return steps.where("low < high").select(*_RUN, "low", "high", F.col("commit_ts").alias("processed_at"))
 
 
-def processing_times(read: DataFrame, processed: DataFrame, chunk_offsets: int = CHUNK) -> DataFrame:
+def tasks_for(ranges: DataFrame, least: int = 8) -> int:
+    """In how many tasks to order what the runs read, from the width of their ranges alone."""
+    width = ranges.agg(F.sum(F.greatest(F.col("to_offset") - F.col("from_offset"), F.lit(0)))).first()[0]
+    return max(least, (width or 0) // TASK_OFFSETS)
+
+
+def processing_times(read: DataFrame, processed: DataFrame, chunk_offsets: int = CHUNK, tasks: int = 8) -> DataFrame:
     """Add ``processed_at`` to the records that runs read; null where no commit passed the record.
 
     Commits and records of a chunk are put in one order of offsets, in which
@@ -65,7 +73,7 @@ def processing_times(read: DataFrame, processed: DataFrame, chunk_offsets: int =
         *_RUN, "chunk", F.col("low").alias("offset"), F.struct("high", "processed_at").alias("step")
     )
     so_far = Window.partitionBy(*_RUN, "chunk").orderBy("offset", F.col("step").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    both = read.withColumn("record", F.lit(True)).unionByName(steps, allowMissingColumns=True)
+    both = read.withColumn("record", F.lit(True)).unionByName(steps, allowMissingColumns=True).repartition(tasks, *_RUN, "chunk")
     both = both.withColumn("step", F.last("step", ignorenulls=True).over(so_far)).where("record")
     passed = F.when(F.col("offset") < F.col("step.high"), F.col("step.processed_at"))
     return both.withColumn("processed_at", passed).drop("step", "record")
@@ -99,7 +107,7 @@ def processing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = read_table(spark, tables_dir, "job_runs")
     ranges = reuse(_ranges(spark, tables_dir, runs))
     read = records_read(ranges, topic_records(spark, tables_dir, None, ["timestamp"]))
-    times = processing_times(read, first_commits(runs, ranges, read_table(spark, tables_dir, "consumer_commits")))
+    times = processing_times(read, first_commits(runs, ranges, read_table(spark, tables_dir, "consumer_commits")), tasks=tasks_for(ranges))
     delay: Column = F.unix_micros("processed_at") - F.unix_micros("timestamp")
     return delay_report(times.select("run_id", "topic", F.date_trunc("hour", "timestamp").alias("hour"), delay.alias("delay_us")), ["run_id", "topic", "hour"])
 

@@ -47,3 +47,9 @@ def test_exports_merge_in_any_order(spark, scratch):
             compacted_topic.merge_export(spark, f"{scratch}/{i}", export)
         rows = compacted_topic.current_values(spark, f"{scratch}/{i}").collect()
         assert {(r.partition, bytes(r.key), r.offset, bytes(r.value)) for r in rows} == want and len(rows) == len(want)
+
+
+def test_wide_ranges_are_ordered_in_more_tasks(spark):
+    ranges = spark.createDataFrame([(0, 30_000_000), (9, 5), (None, 4)], "from_offset long, to_offset long")
+    assert run_history.tasks_for(ranges) == 60
+    assert run_history.tasks_for(ranges.limit(0)) == 8

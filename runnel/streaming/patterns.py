@@ -38,7 +38,9 @@ class Sequences:
     """Which events belong together, how they are ordered and what else is kept of them.
 
     ``reported`` names what matches tell of the event that releases them. Without
-    ``delay_seconds``, events arrive in order and are final at once.
+    ``delay_seconds``, events arrive in order and are final at once. With ``few``,
+    a table with a row for each sequence is sent to all tasks, so that the events
+    of one long sequence stay spread.
     """
 
     keys: tuple[str, ...]
@@ -46,6 +48,7 @@ class Sequences:
     reported: str
     value: str = "value"
     delay_seconds: float | None = None
+    few: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -53,7 +56,7 @@ class Sequences:
 
 
 DEVICES = Sequences(("device_id",), ("ts", "seq"), "ts", delay_seconds=600.0)
-TOPIC = Sequences(("topic",), ("batch_no", "timestamp", "partition", "offset"), "batch_start")
+TOPIC = Sequences(("topic",), ("batch_no", "timestamp", "partition", "offset"), "batch_start", few=True)
 
 
 def released(runs: DataFrame, sequences: Sequences, pattern: str) -> DataFrame:
@@ -80,6 +83,7 @@ def advance(
     if before and int(before.split("-")[0]) >= batch_id:
         return
     attempt, keys, columns = new_attempt(batch_id), list(sequences.keys), sequences.columns
+    of_each = F.broadcast if sequences.few else lambda table: table
     known = spark.read.parquet(f"{folder}/state/{before}") if before else None
     watermark = spark.read.parquet(f"{folder}/ledger/{before}").first().watermark_us if before else None
     n_late, rows = 0, None
@@ -111,11 +115,11 @@ def advance(
     runs = sequence_runs(events, keys, sequences.order, sequences.value, distinct=True)
     if known is not None:
         gone = F.coalesce("gone", F.lit(0))
-        runs = runs.join(first, keys, "left").withColumns({"pos": F.col("pos") + gone, "run_start": F.col("run_start") + gone}).drop("gone")
+        runs = runs.join(of_each(first), keys, "left").withColumns({"pos": F.col("pos") + gone, "run_start": F.col("run_start") + gone}).drop("gone")
     runs = reuse(runs)
     released(runs, sequences, pattern).write.parquet(f"{folder}/matches/{attempt}")
     open_from = runs.groupBy(*keys).agg(F.max("run_start").alias("open_from"))
-    state = runs.join(open_from, keys).where("pos >= open_from").select(*columns, "pos")
+    state = runs.join(of_each(open_from), keys).where("pos >= open_from").select(*columns, "pos")
     for rest in left:
         state = state.unionByName(rest.select(*columns, "pos"))
     state.write.parquet(f"{folder}/state/{attempt}")

@@ -12,9 +12,11 @@ Groups of copies would make long posting lists, and all pairs of a list are
 never formed. Documents with equal shingle sets are one class from the start.
 The members of a list are compared with its smallest one, which connects most
 groups. Documents made from one template are often similar to some of their
-kind only: what is still apart is compared with a few members drawn by hash,
-others in each list, and so many draws connect nearly all of them. The rest
-meets by its rarest shingles, with the same prefix rule on the sets themselves.
+kind only: for what is still apart, a few members are drawn by hash, others in
+each list, and so many draws connect nearly all of them. Each time only the
+closest by signature have their full sets compared, so these pairs grow with the
+documents, however large a group is. The rest meets by its rarest shingles, with
+the same prefix rule on the sets themselves, so no link is lost.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ COORDINATES = 64
 MISS = 1e-6
 #: Members of each posting list that those in other components are compared with.
 DRAWN = 3
+#: How many of them have their full sets compared with a document's: those with the most similar signatures.
+CLOSEST = 2
 _SHINGLE_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,16 +141,22 @@ def prefix_postings(classes: DataFrame, needed: int, coordinates: int = COORDINA
     return ranked.select(F.explode(F.slice("ranked", 1, length)).alias("x"), "id").select("x.posting", "id")
 
 
-def pairs_with(few: list[Column], postings: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of the members of each posting list with ``few`` of them, unless in one component already.
+def pairs_with(few: list[Column], postings: DataFrame, classes: DataFrame, needed: int) -> DataFrame:
+    """Pairs ``a, b`` of each document with the ``CLOSEST`` ones among ``few`` members of its posting lists.
 
-    ``postings`` has ``posting, id, component``; ``few`` picks from its structs ``member`` of id and component.
+    The closest have the most matches with its signature, and ``needed`` at least.
+    Members of its own component do not count. ``postings`` has ``posting, id, component``;
+    ``few`` picks from its structs ``member`` of id, component and signature.
     """
-    postings = postings.select("posting", F.struct("id", "component").alias("member"))
-    picked = postings.groupBy("posting").agg(F.array_distinct(F.array(*few)).alias("few")).withColumnRenamed("posting", "of")
-    met = postings.join(written(picked, "few-members"), F.col("posting") == F.col("of")).select("member", F.explode("few").alias("other"))
-    met = met.where("member.component <> other.component")
-    return met.select(F.greatest("member.id", "other.id").alias("a"), F.least("member.id", "other.id").alias("b")).distinct()
+    signed = postings.join(classes.select("id", "signature"), "id")
+    signed = signed.select("posting", F.struct("id", "component", "signature").alias("member"))
+    picked = signed.groupBy("posting").agg(F.array_distinct(F.array(*few)).alias("few")).withColumnRenamed("posting", "of")
+    met = signed.join(written(picked, "few-members"), F.col("posting") == F.col("of")).select("member", F.explode("few").alias("other"))
+    matches = F.size(F.filter(F.zip_with("member.signature", "other.signature", lambda x, y: x == y), lambda same: same))
+    met = met.where("member.component <> other.component").select("member.id", F.struct((-matches).alias("order"), "other.id").alias("other"))
+    nearest = met.where(F.col("other.order") <= -needed).groupBy("id").agg(F.sort_array(F.collect_set("other"))["id"].alias("nearest"))
+    pairs = nearest.select("id", F.explode(F.slice("nearest", 1, CLOSEST)).alias("other"))
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
 def lists_apart(postings: DataFrame, links: DataFrame) -> DataFrame:
@@ -223,15 +233,13 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 8
     texts = docs.join(candidates.hint("merge"), "id", "left_semi")
     sets = written(texts.select("id", shingle_sets(F.col("text"), words_each).alias("shingles")), "shingle-sets")
 
-    matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    def similar(few: list[Column], postings: DataFrame) -> DataFrame:
+        return confirmed(pairs_with(few, postings, classes, needed), sets, percent)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return confirmed(with_both(pairs, classes, "signature").where(matches >= needed).select("a", "b"), sets, percent)
-
-    links = written(similar(pairs_with([F.min("member")], postings.withColumn("component", F.col("id")))), "links")
+    links = written(similar([F.min("member")], postings.withColumn("component", F.col("id"))), "links")
     lists = lists_apart(postings, links)
     drawn = [F.min_by("member", F.xxhash64("member.id", "posting", F.lit(i))) for i in range(DRAWN)]
-    links = written(links.unionByName(similar(pairs_with(drawn, lists))), "links")
+    links = written(links.unionByName(similar(drawn, lists)), "links")
     apart = written(lists_apart(lists.drop("component"), links).select("id", "component").distinct(), "apart")
     more = confirmed(pairs_apart(apart, sets, percent), sets, percent)
 

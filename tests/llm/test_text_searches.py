@@ -102,6 +102,26 @@ def test_pairs_of_template_documents_grow_with_their_number(documents, monkeypat
     assert totals[1] < 3 * totals[0]
 
 
+def test_a_document_is_compared_with_few_of_a_large_group(documents, monkeypatch):
+    """Made-up documents of one template: most have many in their group that are almost similar."""
+    compared, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    draw, texts = random.Random(7), []
+    for _ in range(400):
+        words = [f"t{i}" for i in range(100)]
+        for at in (12, 40, 61, 88):
+            words[at] = f"v{draw.randrange(10)}"
+        texts.append(" ".join(words))
+    groups = near_duplicate_groups(documents(texts), 3, 85)
+    assert groups.select("component_id").distinct().count() == 1
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_near_duplicates_of_empty_table_and_null_ids(documents, spark):
     assert near_duplicate_groups(documents([])).count() == 0
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (9, "a b c")]

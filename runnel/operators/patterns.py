@@ -62,12 +62,17 @@ def with_events(spans: DataFrame, runs: DataFrame, keys: Sequence[str], columns:
     """Add ``events`` to ``spans``: ``pos`` and ``columns`` of the events from ``run_start`` to ``last``, in order."""
     places = spans.withColumn("pos", F.explode(F.sequence("run_start", "last")))
     events = F.sort_array(F.collect_list(F.struct("pos", *columns))).alias("events")
-    return places.join(runs.select(*keys, "pos", *columns), [*keys, "pos"]).groupBy(*spans.columns).agg(events)
+    # Positions come first: rows are sorted by these columns, and few keys tell them apart.
+    of_each_span = ["run_start", *(c for c in spans.columns if c != "run_start")]
+    return places.join(runs.select(*keys, "pos", *columns), ["pos", *keys]).groupBy(*of_each_span).agg(events)
 
 
-def run_ends(runs: DataFrame, keys: Sequence[str], columns: Sequence[str], beyond: int = 0) -> DataFrame:
-    """One row for each event ``pos`` with the ``events`` of the maximal run it lies in, and ``beyond`` more."""
-    runs = reuse(runs)
+def run_ends(runs: DataFrame, keys: Sequence[str], columns: Sequence[str], beyond: int = 0, saved: bool = False) -> DataFrame:
+    """One row for each event ``pos`` with the ``events`` of the maximal run it lies in, and ``beyond`` more.
+
+    ``runs`` is read more than once, so it is saved first, unless it is a ``saved`` table already.
+    """
+    runs = runs if saved else reuse(runs)
     ends = runs.groupBy(*keys, "run_start").agg(F.min("pos").alias("first_end"), F.max("pos").alias("last_end"))
     whole = with_events(ends.withColumn("last", F.col("last_end") + beyond), runs, keys, columns)
     return whole.withColumn("pos", F.explode(F.sequence("first_end", "last_end")))
@@ -106,6 +111,7 @@ def all_runs(
     seq: str | None = None,
     end_ok: str | None = None,
     prefix: str = STATES_PREFIX,
+    saved: bool = False,
 ) -> DataFrame:
     """Every duplicate-free run ``(start_pos, end_pos)``, optionally bounded.
 
@@ -116,7 +122,7 @@ def all_runs(
     added. ``max_len`` keeps runs no longer than it.
     """
     columns = [c for c in (value, seq, end_ok) if c]
-    df = run_ends(runs, keys, columns) if columns else runs
+    df = run_ends(runs, keys, columns, saved=saved) if columns else runs
     if end_ok:
         df = df.where(_event(F.col("pos"))[end_ok])
     start, end = F.col("start_pos"), F.col("pos")
@@ -139,6 +145,7 @@ def followed_runs(
     only_first_state: bool = False,
     next_ok: str | None = None,
     prefix: str = STATES_PREFIX,
+    saved: bool = False,
 ) -> DataFrame:
     """Runs of two or more events that a further event of the key follows.
 
@@ -148,7 +155,7 @@ def followed_runs(
     rendered states ``i..j``, or only state ``i`` when ``only_first_state``.
     """
     start, end = F.col("start_pos"), F.col("pos")
-    df = run_ends(runs, keys, [c for c in (value, seq, next_ok) if c], beyond=1)
+    df = run_ends(runs, keys, [c for c in (value, seq, next_ok) if c], beyond=1, saved=saved)
     df = df.where(_event(end + 1)[next_ok] if next_ok else _event(end + 1).isNotNull())
     out = [*keys, start, end.alias("end_pos")]
     if seq:
@@ -192,7 +199,7 @@ def skip_to_start_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def held_back_runs(
-    runs: DataFrame, keys: Sequence[str], *, value: str, seq: str, ok: str | None = None, prefix: str = STATES_PREFIX
+    runs: DataFrame, keys: Sequence[str], *, value: str, seq: str, ok: str | None = None, prefix: str = STATES_PREFIX, saved: bool = False
 ) -> DataFrame:
     """All runs, each with the event that releases it: the first from its end on with no earlier run open.
 
@@ -203,7 +210,7 @@ def held_back_runs(
     ``end_pos``, ``released_pos``, ``released_seq`` (``seq`` of that event) and the
     rendered ``value``. ``ok`` names a boolean column that the event must have true.
     """
-    runs = reuse(runs)
+    runs = runs if saved else reuse(runs)
     ends = runs.groupBy(*keys, "run_start").agg(F.min("pos").alias("first_end"), F.max("pos").alias("last_end"))
     columns = [value, seq, *([ok] if ok else [])]
     df = with_events(ends.withColumn("last", F.col("last_end") + 1), runs.withColumn("from", F.col("run_start")), keys, [*columns, "from"])

@@ -90,7 +90,7 @@ def sequence_runs(
     keys, order, columns = list(keys), list(order), df.columns
     if not keys:
         df, keys = df.withColumn(_GLOBAL_KEY, F.lit(0)), [_GLOBAL_KEY]
-    same_value = Window.partitionBy(*keys, SLICE, value).orderBy(*order)
+    same_value = Window.partitionBy(value, *keys, SLICE).orderBy("_at")
     x = reuse(in_slices(df, keys, order, slices, distinct).withColumn("_prev", F.lag("_at").over(same_value)))
 
     # Summaries: a row for each key and slice, and for each value in them that earlier slices have too.

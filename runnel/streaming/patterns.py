@@ -60,13 +60,13 @@ TOPIC = Sequences(("topic",), ("batch_no", "timestamp", "partition", "offset"),
 
 
 def released(runs: DataFrame, sequences: Sequences, pattern: str) -> DataFrame:
-    """The matches that the events marked ``fresh`` release, with what is reported of the event that does."""
+    """The matches that the events marked ``fresh`` release, with what is reported of the event that does. ``runs`` is a saved table."""
     keys, value, seq = list(sequences.keys), sequences.value, sequences.reported
     if pattern == FOLLOWED:
-        return P.followed_runs(runs, keys, value=value, seq=seq, next_ok="fresh").withColumnRenamed("next_seq", "released_seq")
+        return P.followed_runs(runs, keys, value=value, seq=seq, next_ok="fresh", saved=True).withColumnRenamed("next_seq", "released_seq")
     if pattern == DISTINCT:
-        return P.all_runs(runs, keys, value=value, seq=seq, end_ok="fresh").withColumnRenamed("end_seq", "released_seq")
-    return P.held_back_runs(runs, keys, value=value, seq=seq, ok="fresh")
+        return P.all_runs(runs, keys, value=value, seq=seq, end_ok="fresh", saved=True).withColumnRenamed("end_seq", "released_seq")
+    return P.held_back_runs(runs, keys, value=value, seq=seq, ok="fresh", saved=True)
 
 
 def advance(
@@ -98,7 +98,9 @@ def advance(
             rows = rows.where(~late)
         rows = rows.select(*columns)
 
-    waiting = known.where("pos IS NULL").select(*columns) if known is not None else None
+    # Without a delay no event waits, and the run engine removes copies by itself.
+    waits = known is not None and sequences.delay_seconds is not None
+    waiting = known.where("pos IS NULL").select(*columns) if waits else None
     waiting = rows if waiting is None else waiting if rows is None else waiting.unionByName(rows).distinct()
     final = F.lit(True)
     if sequences.delay_seconds is not None:

@@ -9,6 +9,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from runnel.operators import patterns as P
 from runnel.operators.patterns import held_back_runs
 from runnel.plans.sequence import sequence_runs
 from runnel.sources.feed import with_watermark_before
@@ -105,3 +106,12 @@ def test_topic_stream_survives_repeated_and_broken_batches(spark, scratch, patte
         want = [(i, j, t, ordered[t - 1][5], text(i, j)) for i, j, t in released_by(values)]
         got = R.topic_matches(spark, scratch, ["start_pos", "end_pos", "released_pos"])
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("pattern", [R.FOLLOWED, R.DISTINCT, R.HELD_BACK])
+def test_saved_runs_are_not_saved_again(spark, monkeypatch, pattern):
+    rows = [("t", pos, value, start, True) for pos, value, start in ((1, "a", 1), (2, "b", 1), (3, "a", 2))]
+    runs = spark.createDataFrame(rows, "topic string, pos long, value string, run_start long, fresh boolean").withColumn("batch_start", F.current_timestamp())
+    saved = []
+    monkeypatch.setattr(P, "reuse", lambda table: saved.append(table) or table)
+    assert R.released(runs, R.TOPIC, pattern).count() and not saved
